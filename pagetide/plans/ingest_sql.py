@@ -58,40 +58,46 @@ ADMIT_EVENTS_SQL = (
     + "\nSELECT seq, data FROM checks WHERE is_message AND is_json_object AND has_domain_key AND performer_ok"
 )
 
-ROUTING_KEYS_SQL = (
-    "WITH" + FRAME_CHECKS_CTE
-    + r""",
+ROUTING_CTE = FRAME_CHECKS_CTE + r""",
 candidates AS (
   SELECT seq, data,
     CASE json_type(d, '$.performer.user_id')
       WHEN 'VARCHAR' THEN nullif(json_extract_string(d, '$.performer.user_id'), '')
       WHEN 'BOOLEAN' THEN CASE WHEN json_extract_string(d, '$.performer.user_id') = 'true' THEN 'True' END
-      ELSE CASE WHEN json_type(d, '$.performer.user_id') IN ('BIGINT', 'UBIGINT')
-                 AND CAST(json_extract_string(d, '$.performer.user_id') AS HUGEINT) <> 0
+      ELSE CASE WHEN json_type(d, '$.performer.user_id') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                 AND CAST(json_extract_string(d, '$.performer.user_id') AS DOUBLE) <> 0
                 THEN json_extract_string(d, '$.performer.user_id') END
     END AS from_user,
     CASE json_type(d, '$.page_id')
       WHEN 'VARCHAR' THEN nullif(json_extract_string(d, '$.page_id'), '')
       WHEN 'BOOLEAN' THEN CASE WHEN json_extract_string(d, '$.page_id') = 'true' THEN 'True' END
-      ELSE CASE WHEN json_type(d, '$.page_id') IN ('BIGINT', 'UBIGINT')
-                 AND CAST(json_extract_string(d, '$.page_id') AS HUGEINT) <> 0
+      ELSE CASE WHEN json_type(d, '$.page_id') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                 AND CAST(json_extract_string(d, '$.page_id') AS DOUBLE) <> 0
                 THEN json_extract_string(d, '$.page_id') END
     END AS from_page,
     CASE json_type(d, '$.meta.id')
       WHEN 'VARCHAR' THEN nullif(json_extract_string(d, '$.meta.id'), '')
       WHEN 'BOOLEAN' THEN CASE WHEN json_extract_string(d, '$.meta.id') = 'true' THEN 'True' END
-      ELSE CASE WHEN json_type(d, '$.meta.id') IN ('BIGINT', 'UBIGINT')
-                 AND CAST(json_extract_string(d, '$.meta.id') AS HUGEINT) <> 0
+      ELSE CASE WHEN json_type(d, '$.meta.id') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                 AND CAST(json_extract_string(d, '$.meta.id') AS DOUBLE) <> 0
                 THEN json_extract_string(d, '$.meta.id') END
     END AS from_meta
   FROM checks WHERE is_message AND is_json_object AND has_domain_key AND performer_ok
 )
-SELECT seq, coalesce(from_user, from_page, from_meta, sha256(data)) AS key,
+"""
+
+ROUTED_KEY = """coalesce(from_user, from_page, from_meta, sha256(data))"""
+
+ROUTING_KEYS_SQL = (
+    "WITH" + ROUTING_CTE
+    + "SELECT seq, " + ROUTED_KEY + """ AS key,
        CASE WHEN from_user IS NOT NULL THEN 'user_id' WHEN from_page IS NOT NULL THEN 'page_id'
             WHEN from_meta IS NOT NULL THEN 'meta_id' ELSE 'hash' END AS source
 FROM candidates"""
 )
 
+FEED_TO_INPUT_TOPIC_SQL = "WITH" + ROUTING_CTE + "SELECT seq, " + ROUTED_KEY + " AS key, data AS value FROM candidates"
+
 REJECTED_RECORDS_SQL = (
     "WITH" + FRAME_CHECKS_CTE
     + """

@@ -136,3 +136,78 @@ FROM decoded
 WHERE regexp_full_match(date_hour, '\d{{4}}-\d{{2}}-\d{{2}}-\d{{2}}') AND try_strptime(date_hour, '%Y-%m-%d-%H') IS NOT NULL
 GROUP BY date_hour"""
 )
+
+CLEAN_INPUT_TOPIC_SQL = (
+    "WITH" + RAW_EVENTS_CTE
+    + "\nSELECT topic_partition, topic_offset, page_id, page_title, user_name, user_id, is_bot, domain, created_at,"
+    + " strftime(created_ts AT TIME ZONE 'UTC', '%Y-%m-%d-%H') AS date_hour,"
+    + " sha256(CAST(user_id AS VARCHAR)) AS key FROM complete"
+)
+
+ACCEPTED_RECORDS_CTE = CLEAN_DECODE_CTE + """,
+accepted AS (
+  SELECT topic_partition, topic_offset, log_time, page_id, user_id, user_name, domain, page_title,
+         """ + _iso("created_at") + """ AS created_at, date_hour, is_bot
+  FROM decoded
+),
+pages AS (
+  SELECT * FROM accepted
+  WHERE page_id IS NOT NULL AND user_id IS NOT NULL AND domain IS NOT NULL AND date_hour IS NOT NULL
+    AND created_at IS NOT NULL
+)"""
+
+STORE_PROCESSED_RECORDS_SQL = (
+    "WITH" + ACCEPTED_RECORDS_CTE
+    + """
+SELECT 'pages_by_id' AS table_name, page_id, user_id, user_name, domain, page_title, created_at,
+       NULL::VARCHAR AS date_hour, NULL::BOOLEAN AS is_bot FROM pages
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY log_time DESC, topic_partition DESC, topic_offset DESC) = 1
+UNION ALL
+SELECT 'pages_by_user', page_id, user_id, user_name, domain, page_title, created_at, NULL, NULL FROM pages
+QUALIFY row_number() OVER (PARTITION BY user_id, created_at, page_id ORDER BY log_time DESC, topic_partition DESC, topic_offset DESC) = 1
+UNION ALL
+SELECT 'pages_by_domain', page_id, user_id, user_name, domain, page_title, created_at, NULL, NULL FROM pages
+QUALIFY row_number() OVER (PARTITION BY domain, created_at, page_id ORDER BY log_time DESC, topic_partition DESC, topic_offset DESC) = 1
+UNION ALL
+SELECT 'pages_by_time', page_id, user_id, user_name, domain, page_title, created_at, date_hour, is_bot FROM pages
+QUALIFY row_number() OVER (PARTITION BY date_hour, user_id, created_at, page_id ORDER BY log_time DESC, topic_partition DESC, topic_offset DESC) = 1"""
+)
+
+STREAM_DOMAIN_HOUR_COUNTS_SQL = (
+    "WITH" + ACCEPTED_RECORDS_CTE
+    + """,
+stored AS (
+  SELECT * FROM pages
+  QUALIFY row_number() OVER (PARTITION BY date_hour, user_id, created_at, page_id
+                             ORDER BY log_time DESC, topic_partition DESC, topic_offset DESC) = 1
+)
+SELECT date_hour, domain, count(*) AS count_pages FROM stored GROUP BY date_hour, domain"""
+)
+
+_UPSERT_TEMPLATE = (
+    "WITH" + ACCEPTED_RECORDS_CTE
+    + """,
+merged AS (
+  SELECT page_id, user_id, user_name, domain, page_title, created_at, date_hour, is_bot,
+         0 AS tier, NULL::TIMESTAMPTZ AS log_time, NULL::INTEGER AS topic_partition, NULL::BIGINT AS topic_offset,
+         write_seq AS seq
+  FROM page_store
+  QUALIFY row_number() OVER (PARTITION BY {{keys}} ORDER BY write_seq DESC) = 1
+  UNION ALL
+  SELECT page_id, user_id, user_name, domain, page_title, created_at, date_hour, is_bot,
+         1, log_time, topic_partition, topic_offset, NULL
+  FROM pages
+)
+SELECT {{columns}} FROM merged
+QUALIFY row_number() OVER (PARTITION BY {{keys}}
+                           ORDER BY tier DESC, log_time DESC NULLS LAST, topic_partition DESC NULLS LAST,
+                                    topic_offset DESC NULLS LAST, seq DESC NULLS LAST) = 1"""
+)
+
+_SIX = "page_id, user_id, user_name, domain, page_title, created_at"
+
+UPSERT_PAGES_BY_ID_SQL = _UPSERT_TEMPLATE.replace("{{keys}}", "page_id").replace("{{columns}}", _SIX)
+UPSERT_PAGES_BY_USER_SQL = _UPSERT_TEMPLATE.replace("{{keys}}", "user_id, created_at, page_id").replace("{{columns}}", _SIX)
+UPSERT_PAGES_BY_DOMAIN_SQL = _UPSERT_TEMPLATE.replace("{{keys}}", "domain, created_at, page_id").replace("{{columns}}", _SIX)
+UPSERT_PAGES_BY_TIME_SQL = _UPSERT_TEMPLATE.replace(
+    "{{keys}}", "date_hour, user_id, created_at, page_id").replace("{{columns}}", _SIX + ", date_hour, is_bot")
