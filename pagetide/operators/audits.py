@@ -87,8 +87,11 @@ def valid_pages(checks: DataFrame) -> DataFrame:
 STAGES = ["frames", "message", "admitted", "complete", "valid_time"]
 
 
-def stage_counts(checks: DataFrame) -> DataFrame:
-    """Rows left after each stage of the ingest chain, then rows of each page table."""
+def stage_counts(checks: DataFrame, tables: list[str] | None = None) -> DataFrame:
+    """Rows left after each stage of the ingest chain, then rows of each page table.
+
+    ``tables`` picks the page tables to count (all four by default).
+    """
     flags = {
         "message": passed_through(checks, "is_message"),
         "admitted": passed_through(checks, "performer_ok"),
@@ -106,6 +109,7 @@ def stage_counts(checks: DataFrame) -> DataFrame:
     table_rows = [
         pages.select(*keys).distinct().agg(F.count(F.lit(1)).alias("rows")).select(F.lit(table).alias("stage"), "rows")
         for table, keys in PAGE_TABLE_KEYS.items()
+        if tables is None or table in tables
     ]
     return reduce(DataFrame.unionByName, [stage_rows, *table_rows])
 

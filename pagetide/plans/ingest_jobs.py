@@ -61,20 +61,31 @@ def rejected_records(spark: SparkSession, tables_dir: str, quarantine_dir: str |
     return logtables.read_log(spark, target, "seq BIGINT, reason STRING").select("seq", "reason")
 
 
-def frame_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid frames as stored-page rows with their seq."""
-    return audits.valid_pages(audits.frame_checks(ingest.message_frames(_frames(spark, tables_dir))))
+def stored_frame_pages(frames: DataFrame, as_of=None) -> DataFrame:
+    """The hour-keyed table the frames leave (highest seq per key), optionally for one window.
 
+    created_at is part of the key, so the window is applied before the key
+    resolution and only window frames are shuffled.
+    """
+    pages = audits.valid_pages(audits.frame_checks(ingest.message_frames(frames)))
+    if as_of is not None:
+        pages = reports.window_filter(pages, as_of)
+    return tables.page_table(pages, "pages_by_time", newest_frame_first())
 
-def frames_to_domain_hour_counts(spark: SparkSession, tables_dir: str, as_of) -> DataFrame:
-    """Frames through admission, cleaning and the hour-keyed table to counts per domain and hour.
 
-    created_at is part of the hour-keyed table's key, so the window is applied
-    before the key resolution and only window frames are shuffled.
-    """
-    pages = reports.window_filter(frame_pages(spark, tables_dir), as_of)
-    stored = tables.page_table(pages, "pages_by_time", newest_frame_first())
-    return reports.domain_hour_counts(stored)
+def domain_hour_counts_from_frames(frames: DataFrame, as_of) -> DataFrame:
+    """Pages per domain and hour in the report window, from frames through keyed storage."""
+    return reports.domain_hour_counts(stored_frame_pages(frames, as_of))
+
+
+def top_users_from_frames(frames: DataFrame, as_of) -> DataFrame:
+    """The report window's top 20 users, from frames through keyed storage."""
+    return reports.top_users(stored_frame_pages(frames, as_of), as_of)
+
+
+def frames_to_domain_hour_counts(spark: SparkSession, tables_dir: str, as_of) -> DataFrame:
+    """Recorded frames through admission, cleaning and the hour-keyed table to counts per domain and hour."""
+    return domain_hour_counts_from_frames(_frames(spark, tables_dir), as_of)
 
 
 def frames_to_page_tables(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -127,3 +127,27 @@ TABLE_PREVIEW_TIME_SQL = (
 SELECT page_id, user_id, user_name, domain, page_title, created_at, date_hour, is_bot
 FROM stored ORDER BY date_hour, user_id, created_at, page_id LIMIT 10"""
 )
+
+PAGE_STORE_COMPACTION_SQL = """
+SELECT write_seq, date_hour, user_id, user_name, page_id, domain, page_title, created_at, is_bot FROM page_store
+QUALIFY row_number() OVER (PARTITION BY date_hour, user_id, created_at, page_id ORDER BY write_seq DESC) = 1"""
+
+PAGE_ID_COLLISIONS_SQL = (
+    "WITH" + STORED_PAGES_CTE
+    + """,
+per_id AS (
+  SELECT page_id, count(*) AS n, count(DISTINCT domain) AS domains FROM stored GROUP BY page_id HAVING count(*) > 1
+),
+kept AS (
+  SELECT page_id, domain AS kept_domain, created_at AS kept_created_at FROM page_store
+  QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY write_seq DESC) = 1
+)
+SELECT page_id, n AS "rows", domains, kept_domain, kept_created_at FROM per_id JOIN kept USING (page_id)"""
+)
+
+USER_NAME_VARIANTS_SQL = (
+    "WITH" + STORED_PAGES_CTE
+    + """
+SELECT user_id, list(DISTINCT user_name ORDER BY user_name) AS names, count(*) AS pages
+FROM stored GROUP BY user_id HAVING count(DISTINCT user_name) >= 2"""
+)
