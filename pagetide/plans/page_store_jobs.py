@@ -2,8 +2,9 @@
 
 Each page table is an append-only log partitioned by its access key: hash
 buckets of page_id, user_id and domain for the first three (a lookup's bucket
-is a constant, so reads prune to one folder), and date_hour for the
-hour-keyed table.  Every row carries its arrival order; the latest arrival per
+is a constant, so reads prune to one folder), and the day of date_hour for the
+hour-keyed table, whose files are range-sorted by date_hour so an hour lookup
+reads one day folder and skips row groups of other hours.  Every row carries its arrival order; the latest arrival per
 key is the stored row.  Arrival order is (tier, log_time, topic_partition,
 topic_offset, seq): rows taken over from an existing table have tier 0 and
 always lose to newly merged records, which have tier 1.
@@ -60,17 +61,29 @@ def arrival(tier: int, log_time=None, partition=None, offset=None, seq=None) ->
 
 
 def write_page_tables(rows: DataFrame, target: str, commit: str | None = None) -> str:
-    """Append stored-page rows with their arrival to all four tables under ``target``."""
+    """Append stored-page rows with their arrival to all four tables under ``target``.
+
+    The rows are computed once and reused by the four writes.
+    """
     commit = commit or logtables.new_commit_id()
-    for table in PAGE_TABLE_KEYS:
-        write_page_table(rows, target, table, commit)
+    cached = rows.select(*PAGE_COLUMNS, "date_hour", "is_bot", "arrival").persist()
+    try:
+        for table in PAGE_TABLE_KEYS:
+            write_page_table(cached, target, table, commit)
+    finally:
+        cached.unpersist()
     return commit
 
 
+def day_of(date_hour) -> F.Column:
+    """Folder partition of the hour-keyed table: the 'yyyy-MM-dd' day of an hour bucket."""
+    return F.substring(date_hour, 1, 10)
+
+
 def page_table_log(spark: SparkSession, target: str, table: str) -> DataFrame:
     """Every row appended to one page table."""
-    schema = PAGE_LOG_SCHEMA if table == "pages_by_time" else PAGE_LOG_SCHEMA + ", bucket INT"
-    return logtables.read_log(spark, f"{target}/{table}", schema)
+    folder = "day STRING" if table == "pages_by_time" else "bucket INT"
+    return logtables.read_log(spark, f"{target}/{table}", f"{PAGE_LOG_SCHEMA}, {folder}")
 
 
 def resolve_page_table(log: DataFrame, table: str) -> DataFrame:
@@ -87,7 +100,7 @@ def read_page_table(spark: SparkSession, target: str, table: str, lookup=None) -
     log = page_table_log(spark, target, table)
     if lookup is not None:
         if table == "pages_by_time":
-            log = log.where(F.col("date_hour") == F.lit(lookup))
+            log = log.where((F.col("day") == day_of(F.lit(lookup))) & (F.col("date_hour") == F.lit(lookup)))
         else:
             key = PARTITION_COLUMN[table]
             log = log.where((F.col("bucket") == bucket_of(F.lit(lookup))) & (F.col(key) == F.lit(lookup)))
@@ -177,12 +190,21 @@ def upsert_pages(spark: SparkSession, tables_dir: str, table: str, store_dir: st
 
 
 def write_page_table(rows: DataFrame, target: str, table: str, commit: str | None = None) -> str:
-    """Append rows to one page table under ``target``, in its folder partitions."""
+    """Append rows to one page table under ``target``, in its folder partitions.
+
+    Rows are range-partitioned on (folder column, key) before the write, so each
+    task writes a few folders and a large hour or bucket is split evenly across
+    tasks instead of every task writing a sliver of every folder.
+    """
     base = rows.select(*PAGE_COLUMNS, "date_hour", "is_bot", "arrival")
     if table == "pages_by_time":
-        return logtables.append(base, f"{target}/{table}", ["date_hour"], commit)
-    bucketed = base.withColumn("bucket", bucket_of(F.col(PARTITION_COLUMN[table])))
-    return logtables.append(bucketed, f"{target}/{table}", ["bucket"], commit)
+        folder = "day"
+        base = base.withColumn("day", day_of(F.col("date_hour")))
+    else:
+        folder = "bucket"
+        base = base.withColumn("bucket", bucket_of(F.col(PARTITION_COLUMN[table])))
+    ranged = base.repartitionByRange(folder, *PAGE_TABLE_KEYS[table])
+    return logtables.append(ranged, f"{target}/{table}", [folder], commit, task_commit=True)
 
 
 # ----- maintenance and audits of the page store ---------------------------------------------

@@ -29,10 +29,20 @@ def new_commit_id() -> str:
     return f"{time.time_ns() // 1000:020d}-{uuid.uuid4().hex[:8]}"
 
 
-def append(df: DataFrame, path: str, partition_by: list[str] | None = None, commit: str | None = None) -> str:
-    """Append rows to a log table, tagged with the write's commit id; returns it."""
+def append(
+    df: DataFrame, path: str, partition_by: list[str] | None = None, commit: str | None = None,
+    task_commit: bool = False,
+) -> str:
+    """Append rows to a log table, tagged with the write's commit id; returns it.
+
+    ``task_commit`` lets each task publish its own files instead of the job
+    moving them all at the end.  Use it only for tables whose readers resolve
+    keys, where files of a failed attempt hold the same rows its retry writes.
+    """
     commit = commit or new_commit_id()
     writer = df.withColumn("commit", F.lit(commit)).write.mode("append")
+    if task_commit:
+        writer = writer.option("mapreduce.fileoutputcommitter.algorithm.version", "2")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -29,14 +29,15 @@ HOUR_COUNTS_SCHEMA = "date_hour STRING, domain STRING, count_pages BIGINT"
 def refresh_hour_counts(spark: SparkSession, store_dir: str, hours: DataFrame, commit: str) -> None:
     """Recount stored pages per domain for the given hours and append them as one commit.
 
-    Only the touched hours' folders of the hour-keyed table are read: the hours
-    reach the scan as a dynamic partition filter.
+    Only the touched days' folders of the hour-keyed table are read: the hours
+    reach the scan as a dynamic partition filter on the day.
     """
     log = page_store_jobs.page_table_log(spark, store_dir, "pages_by_time")
-    touched = log.join(F.broadcast(hours), "date_hour", "left_semi")
+    touched_hours = F.broadcast(hours.withColumn("day", page_store_jobs.day_of(F.col("date_hour"))))
+    touched = log.join(touched_hours, ["day", "date_hour"], "left_semi")
     stored = page_store_jobs.resolve_page_table(touched, "pages_by_time")
     counts = stored.groupBy("date_hour", "domain").agg(F.count(F.lit(1)).alias("count_pages"))
-    logtables.append(counts, f"{store_dir}/domain_hour_counts", ["date_hour"], commit)
+    logtables.append(counts, f"{store_dir}/domain_hour_counts", commit=commit)
 
 
 def hour_counts(spark: SparkSession, store_dir: str) -> DataFrame:
