@@ -27,6 +27,17 @@ def parse_once(df: DataFrame, text: Column, name: str = "doc") -> DataFrame:
     return df.select("*", F.inline(F.array(parsed)))
 
 
+def materialize(df: DataFrame, keep: list, columns: dict[str, Column]) -> DataFrame:
+    """``keep`` plus ``columns``, each computed once per row behind a generator.
+
+    Filters on derived columns are otherwise rewritten into their defining
+    expressions, so a field read (or a time parse) would run once per
+    predicate that mentions it.
+    """
+    derived = F.struct(*[value.alias(name) for name, value in columns.items()])
+    return df.select(*keep, F.inline(F.array(derived)))
+
+
 def node(doc: Column, path: str) -> Column:
     """The variant at ``path``: SQL null when absent, a variant null for JSON null."""
     return F.try_variant_get(doc, path, "variant")

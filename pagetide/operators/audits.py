@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.functions.json_fields import parse_once
+from pagetide.functions.json_fields import materialize, parse_once
 from pagetide.functions.keys import valid_text
 from pagetide.functions.times import hour_bucket, hour_bucket_start, iso_timestamp
 from pagetide.operators.clean import REQUIRED_FIELDS, event_fields
@@ -29,27 +29,31 @@ FRAME_CHECKS = [
     ("valid_time", "bad_time"),
 ]
 
+# Stages counted before the page tables, each keeping the frames that passed it.
+STAGES = ["frames", "message", "admitted", "complete", "valid_time"]
+
 
 def frame_checks(frames: DataFrame) -> DataFrame:
-    """Frames with the seven event fields, each check as a boolean, and page columns."""
+    """Frames with the seven event fields, each check as a boolean, and the parsed time.
+
+    The payload is parsed once and every field and check is computed once per
+    frame, so filters on checks do not repeat the extraction.
+    """
     parsed = parse_once(frames, F.col("data"), "doc")
     doc = F.col("doc")
-    fields = event_fields(doc)
-    with_fields = parsed.select(
-        "seq", "event", "data", doc,
-        *[value.alias(name) for name, value in fields.items()],
-    )
+    fields = materialize(parsed, ["seq", "event", "data", "doc"], {
+        **event_fields(doc),
+        "is_json_object": doc.isNotNull() & F.col("data").rlike(r"^\s*\{"),
+        "has_domain_key": has_domain_key(doc),
+        "performer_ok": has_usable_performer(doc),
+    })
     complete: Column = reduce(lambda a, b: a & b, [F.col(n).isNotNull() for n in REQUIRED_FIELDS])
-    created = iso_timestamp(F.col("created_at"))
-    return with_fields.select(
-        "*",
-        (F.col("event") == "message").alias("is_message"),
-        (doc.isNotNull() & F.col("data").rlike(r"^\s*\{")).alias("is_json_object"),
-        has_domain_key(doc).alias("has_domain_key"),
-        has_usable_performer(doc).alias("performer_ok"),
-        complete.alias("is_complete"),
-        created.alias("created_ts"),
-    ).withColumn("valid_time", F.col("created_ts").isNotNull())
+    checked = materialize(fields, [F.col(c) for c in fields.columns], {
+        "is_message": F.col("event") == "message",
+        "is_complete": complete,
+        "created_ts": iso_timestamp(F.col("created_at")),
+    })
+    return checked.withColumn("valid_time", F.col("created_ts").isNotNull())
 
 
 def passed_through(checks: DataFrame, upto: str) -> Column:
@@ -84,13 +88,26 @@ def valid_pages(checks: DataFrame) -> DataFrame:
     )
 
 
-STAGES = ["frames", "message", "admitted", "complete", "valid_time"]
+def frame_outcomes(checks: DataFrame) -> DataFrame:
+    """Every frame with its first failed check (null if none) and its stored-page columns."""
+    return checks.select(
+        "seq",
+        first_failure(checks).alias("reason"),
+        F.col("page_id").cast("string").alias("page_id"),
+        F.col("user_id").cast("string").alias("user_id"),
+        "user_name", "domain", "page_title",
+        F.col("created_ts").alias("created_at"),
+        hour_bucket(F.col("created_ts")).alias("date_hour"),
+        "is_bot",
+    )
 
 
 def stage_counts(checks: DataFrame, tables: list[str] | None = None) -> DataFrame:
     """Rows left after each stage of the ingest chain, then rows of each page table.
 
-    ``tables`` picks the page tables to count (all four by default).
+    One aggregate over one scan: page-table rows are distinct keys among valid
+    frames, counted as conditional distinct counts.  ``tables`` picks the page
+    tables to count (all four by default).
     """
     flags = {
         "message": passed_through(checks, "is_message"),
@@ -98,20 +115,26 @@ def stage_counts(checks: DataFrame, tables: list[str] | None = None) -> DataFram
         "complete": passed_through(checks, "is_complete"),
         "valid_time": passed_through(checks, "valid_time"),
     }
-    counted = checks.agg(
+    pages = checks.select(
+        *[flag.alias(name) for name, flag in flags.items()],
+        F.col("page_id").cast("string").alias("page_id"),
+        F.col("user_id").cast("string").alias("user_id"),
+        "domain",
+        F.col("created_ts").alias("created_at"),
+        hour_bucket(F.col("created_ts")).alias("date_hour"),
+    )
+    chosen = [t for t in PAGE_TABLE_KEYS if tables is None or t in tables]
+    names = STAGES + chosen
+    counted = pages.agg(
         F.count(F.lit(1)).alias("frames"),
-        *[F.count_if(flag).alias(name) for name, flag in flags.items()],
+        *[F.count_if(F.col(name)).alias(name) for name in flags],
+        *[
+            F.count_distinct(F.when(F.col("valid_time"), F.struct(*PAGE_TABLE_KEYS[t]))).alias(t)
+            for t in chosen
+        ],
     )
-    stage_rows = counted.select(
-        F.explode(F.array(*[F.struct(F.lit(s).alias("stage"), F.col(s).alias("rows")) for s in STAGES])).alias("s")
-    ).select("s.stage", "s.rows")
-    pages = valid_pages(checks)
-    table_rows = [
-        pages.select(*keys).distinct().agg(F.count(F.lit(1)).alias("rows")).select(F.lit(table).alias("stage"), "rows")
-        for table, keys in PAGE_TABLE_KEYS.items()
-        if tables is None or table in tables
-    ]
-    return reduce(DataFrame.unionByName, [stage_rows, *table_rows])
+    rows = F.array(*[F.struct(F.lit(n).alias("stage"), F.col(n).cast("bigint").alias("rows")) for n in names])
+    return counted.select(F.inline(rows))
 
 
 def duplicate_deliveries(topics: dict[str, DataFrame]) -> DataFrame:

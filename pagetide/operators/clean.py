@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.functions.json_fields import boolean_at, id_text_at, long_at, parse_once, string_at
+from pagetide.functions.json_fields import boolean_at, id_text_at, long_at, materialize, parse_once, string_at
 from pagetide.functions.keys import user_hash, valid_text
 from pagetide.functions.times import hour_bucket, iso_timestamp
 from pagetide.schemas import CLEAN_RECORD_FIELDS
@@ -42,7 +42,7 @@ def event_fields(doc: Column) -> dict[str, Column]:
 def parse_event_text(df: DataFrame, text: Column, keep: list[str]) -> DataFrame:
     """``keep`` columns plus the seven typed event fields parsed from ``text``."""
     parsed = parse_once(df, text, "doc")
-    return parsed.select(*keep, *[value.alias(name) for name, value in event_fields(F.col("doc")).items()])
+    return materialize(parsed, keep, event_fields(F.col("doc")))
 
 
 def parse_page_events(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -57,7 +57,9 @@ def drop_incomplete(events: DataFrame) -> DataFrame:
 
 def with_hour_bucket(events: DataFrame) -> DataFrame:
     """Add date_hour, the UTC hour of the event-time text, or null if it is not a time."""
-    return events.withColumn("date_hour", hour_bucket(iso_timestamp(F.col("created_at"))))
+    return materialize(events, [F.col(c) for c in events.columns], {
+        "date_hour": hour_bucket(iso_timestamp(F.col("created_at")))
+    })
 
 
 def with_user_hash(events: DataFrame) -> DataFrame:
@@ -93,15 +95,15 @@ def decoded_fields(doc: Column) -> dict[str, Column]:
 def decode_clean_records(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Clean-topic records as eight columns; nothing is filtered, repeats stay."""
     parsed = parse_once(records, valid_text(F.col("value")), "doc")
-    fields = decoded_fields(F.col("doc"))
-    return parsed.select(*(keep if keep is not None else POSITION), *[v.alias(k) for k, v in fields.items()])
+    return materialize(parsed, keep if keep is not None else POSITION, decoded_fields(F.col("doc")))
 
 
 def parse_created_at(decoded: DataFrame) -> DataFrame:
     """Replace created_at text by its UTC timestamp (ms), keeping the text as created_text."""
-    return decoded.withColumnRenamed("created_at", "created_text").withColumn(
-        "created_at", iso_timestamp(F.col("created_text"))
-    )
+    renamed = decoded.withColumnRenamed("created_at", "created_text")
+    return materialize(renamed, [F.col(c) for c in renamed.columns], {
+        "created_at": iso_timestamp(F.col("created_text"))
+    })
 
 
 def storable(decoded_with_time: DataFrame) -> Column:
@@ -115,10 +117,10 @@ def storable(decoded_with_time: DataFrame) -> Column:
 def pages_from_events(events: DataFrame) -> DataFrame:
     """Complete raw events with a valid time as stored pages: ids as text,
     created_at a UTC timestamp in milliseconds, date_hour its hour."""
-    created = iso_timestamp(F.col("created_at"))
+    complete = drop_incomplete(events)
+    others = [F.col(c) for c in complete.columns if c != "created_at"]
     return (
-        drop_incomplete(events)
-        .withColumn("created_at", created)
+        materialize(complete, others, {"created_at": iso_timestamp(F.col("created_at"))})
         .where(F.col("created_at").isNotNull())
         .withColumns({
             "page_id": F.col("page_id").cast("string"),

@@ -38,6 +38,13 @@ def pages_of_user(pages_by_user: DataFrame, user_id: str) -> DataFrame:
     )
 
 
+def pages_of_domain(pages_by_domain: DataFrame, domain: str) -> DataFrame:
+    """Every page of one domain (exact text), newest first, then by page_id as text."""
+    return pages_by_domain.where(F.col("domain") == F.lit(domain)).orderBy(
+        F.col("created_at").desc(), F.col("page_id").asc()
+    )
+
+
 def pages_in_hour(pages_by_time: DataFrame, date_hour: str) -> DataFrame:
     """Pages of one hour in the store's order: user_id as text, newest first, page_id."""
     return pages_by_time.where(F.col("date_hour") == F.lit(date_hour)).orderBy(

@@ -98,8 +98,13 @@ def frames_to_page_tables(spark: SparkSession, tables_dir: str, store_dir: str |
 
     target = store_dir or session.new_run_dir(spark, "frames_to_page_tables")
     checks = audits.frame_checks(_frames(spark, tables_dir))
-    rejected = audits.rejected_frames(checks).groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
-    logtables.append(rejected, f"{target}/rejections")
-    arrivals = audits.valid_pages(checks).withColumn("arrival", F.struct(F.lit(1).alias("tier"), F.col("seq")))
-    page_store_jobs.write_page_tables(arrivals, target)
+    outcome = audits.frame_outcomes(checks).persist()
+    try:
+        rejected = outcome.where(F.col("reason").isNotNull()).groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
+        logtables.append(rejected, f"{target}/rejections")
+        arrivals = outcome.where(F.col("reason").isNull()).withColumn(
+            "arrival", F.struct(F.lit(1).alias("tier"), F.col("seq")))
+        page_store_jobs.write_page_tables(arrivals, target)
+    finally:
+        outcome.unpersist()
     return page_store_jobs.read_page_tables_long(spark, target)

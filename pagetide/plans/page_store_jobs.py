@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide import session
+from pagetide.functions.json_fields import materialize
 from pagetide.functions.times import iso_timestamp
 from pagetide.operators import audits, clean, tables
 from pagetide.schemas import PAGE_COLUMNS, PAGE_TABLE_KEYS, STORED_PAGE_COLUMNS, TOPIC_ARRIVAL
@@ -118,7 +119,8 @@ def read_page_tables_long(spark: SparkSession, target: str) -> DataFrame:
 def accepted_records(records: DataFrame) -> DataFrame:
     """Decoded clean-topic records with a parsed time, and whether each can be stored."""
     decoded = clean.decode_clean_records(records, keep=TOPIC_ARRIVAL)
-    timed = decoded.withColumn("created_at", iso_timestamp(F.col("created_at")))
+    others = [F.col(c) for c in decoded.columns if c != "created_at"]
+    timed = materialize(decoded, others, {"created_at": iso_timestamp(F.col("created_at"))})
     return timed.withColumn("accepted", clean.storable(timed))
 
 

@@ -113,6 +113,12 @@ def domain_page_count(spark: SparkSession, tables_dir: str, domain: str) -> Data
     return lookups.domain_page_count(page_table_from_store(writes, "pages_by_domain"), domain)
 
 
+def domain_pages(spark: SparkSession, tables_dir: str, domain: str) -> DataFrame:
+    """Every stored page of one domain, newest first, from the domain-keyed table."""
+    writes = _writes(spark, tables_dir).where(F.col("domain") == F.lit(domain))
+    return lookups.pages_of_domain(page_table_from_store(writes, "pages_by_domain"), domain)
+
+
 def user_activity(spark: SparkSession, tables_dir: str, from_hour: str, to_hour: str) -> DataFrame:
     """Pages per user over an inclusive hour range, echoing the range."""
     writes = lookups.hour_range(_writes(spark, tables_dir), from_hour, to_hour)

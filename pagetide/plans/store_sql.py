@@ -151,3 +151,9 @@ USER_NAME_VARIANTS_SQL = (
 SELECT user_id, list(DISTINCT user_name ORDER BY user_name) AS names, count(*) AS pages
 FROM stored GROUP BY user_id HAVING count(DISTINCT user_name) >= 2"""
 )
+
+DOMAIN_PAGES_SQL = """
+SELECT page_id, user_id, user_name, domain, page_title, created_at FROM page_store
+WHERE domain = '{domain}'
+QUALIFY row_number() OVER (PARTITION BY domain, created_at, page_id ORDER BY write_seq DESC) = 1
+ORDER BY created_at DESC, page_id"""

@@ -34,6 +34,7 @@ CASES = [
     ("page_by_id", lambda s, d: q.page_by_id(s, d, "40000955"), sql.PAGE_BY_ID_SQL, False),
     ("pages_by_user", lambda s, d: q.pages_by_user(s, d, "7300002"), sql.PAGES_BY_USER_SQL, True),
     ("pages_in_hour", lambda s, d: q.pages_in_hour(s, d, "2026-03-10-14"), sql.PAGES_IN_HOUR_SQL, True),
+    ("domain_pages", lambda s, d: q.domain_pages(s, d, "en.wikiverse.example"), sql.DOMAIN_PAGES_SQL, True),
     ("distinct_domains", lambda s, d: q.distinct_domains(s, d), sql.DISTINCT_DOMAINS_SQL, False),
     ("domain_page_count", lambda s, d: q.domain_page_count(s, d, "en.wikiverse.example"), sql.DOMAIN_PAGE_COUNT_SQL, False),
     ("user_activity", lambda s, d: q.user_activity(s, d, "2026-03-10-05", "2026-3-10-10"), sql.USER_ACTIVITY_SQL, False),
