@@ -114,17 +114,23 @@ def storable(decoded_with_time: DataFrame) -> Column:
     return condition
 
 
+def timed_events(events: DataFrame) -> DataFrame:
+    """Complete raw events with created_at parsed to a UTC timestamp (null if not a time)."""
+    complete = drop_incomplete(events)
+    others = [F.col(c) for c in complete.columns if c != "created_at"]
+    return materialize(complete, others, {"created_at": iso_timestamp(F.col("created_at"))})
+
+
+def stored_page_rows(timed: DataFrame) -> DataFrame:
+    """Timed events with a valid time as stored pages: ids as text, date_hour added."""
+    return timed.where(F.col("created_at").isNotNull()).withColumns({
+        "page_id": F.col("page_id").cast("string"),
+        "user_id": F.col("user_id").cast("string"),
+        "date_hour": hour_bucket(F.col("created_at")),
+    })
+
+
 def pages_from_events(events: DataFrame) -> DataFrame:
     """Complete raw events with a valid time as stored pages: ids as text,
     created_at a UTC timestamp in milliseconds, date_hour its hour."""
-    complete = drop_incomplete(events)
-    others = [F.col(c) for c in complete.columns if c != "created_at"]
-    return (
-        materialize(complete, others, {"created_at": iso_timestamp(F.col("created_at"))})
-        .where(F.col("created_at").isNotNull())
-        .withColumns({
-            "page_id": F.col("page_id").cast("string"),
-            "user_id": F.col("user_id").cast("string"),
-            "date_hour": hour_bucket(F.col("created_at")),
-        })
-    )
+    return stored_page_rows(timed_events(events))

@@ -132,12 +132,13 @@ def record_rows(accepted: DataFrame) -> DataFrame:
     )
 
 
-def store_records(records: DataFrame, target: str, batch_id: int = 0) -> dict:
+def store_records(records: DataFrame, target: str, batch_id: int = 0, after_write=None) -> dict:
     """Store one batch of clean-topic records into the four tables under ``target``.
 
     Rows offered to each table and records rejected (null id, domain, hour or
-    time) are counted and logged per batch.  The batch is persisted so the
-    four writes and the counts share one decode.
+    time) are counted and logged per batch.  The batch is decoded once and
+    kept for the four writes, the counts and ``after_write``, which receives
+    the accepted records once they are stored.
     """
     decoded = accepted_records(records).persist()
     try:
@@ -152,6 +153,8 @@ def store_records(records: DataFrame, target: str, batch_id: int = 0) -> dict:
             spark.createDataFrame(stats, "table_name STRING, batch_id BIGINT, rows BIGINT"),
             f"{target}/batch_row_counts", commit=commit,
         )
+        if after_write is not None:
+            after_write(decoded.where(F.col("accepted")))
         return {name: rows for name, _, rows in stats}
     finally:
         decoded.unpersist()

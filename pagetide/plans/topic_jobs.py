@@ -75,34 +75,27 @@ def parse_created_at(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def raw_topic_pages(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(pages, rejected): raw-topic records cleaned into stored-page rows with their
-    arrival, and the complete records whose time is not a time."""
-    events = clean.drop_incomplete(clean.parse_page_events(records, keep=TOPIC_ARRIVAL))
-    pages = clean.pages_from_events(events).select(
-        *[c for c in ("page_id", "user_id", "user_name", "domain", "page_title", "created_at", "date_hour", "is_bot")],
-        page_store_jobs.arrival(1, F.col("log_time"), F.col("topic_partition"), F.col("topic_offset")).alias("arrival"),
-    )
-    return pages, events
-
-
 def raw_topic_to_page_tables(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Raw-topic events cleaned and upserted straight into the four page tables.
 
-    Records whose time is not a time are counted as rejected; the count is
-    logged next to the tables.
+    Complete records whose time is not a time are counted as rejected and the
+    count is logged next to the tables.  The topic is parsed once: the timed
+    records are kept for both the count and the four writes.
     """
     target = store_dir or session.new_run_dir(spark, "raw_topic_to_page_tables")
     records = _topic(spark, tables_dir, "input")
-    pages, events = raw_topic_pages(records)
-    complete = events.count()
-    page_store_jobs.write_page_tables(pages, target)
-    stored = page_store_jobs.read_page_tables_long(spark, target)
-    kept = page_store_jobs.page_table_log(spark, target, "pages_by_time").count()
-    logtables.append(
-        spark.createDataFrame([("rejected", complete - kept)], "reason STRING, rows BIGINT"), f"{target}/rejections"
-    )
-    return stored
+    timed = clean.timed_events(clean.parse_page_events(records, keep=TOPIC_ARRIVAL)).persist()
+    try:
+        rejected = timed.where(F.col("created_at").isNull()).agg(F.count(F.lit(1)).alias("rows"))
+        logtables.append(rejected.select(F.lit("bad_time").alias("reason"), "rows"), f"{target}/rejections")
+        pages = clean.stored_page_rows(timed).select(
+            "page_id", "user_id", "user_name", "domain", "page_title", "created_at", "date_hour", "is_bot",
+            page_store_jobs.arrival(1, F.col("log_time"), F.col("topic_partition"), F.col("topic_offset")).alias("arrival"),
+        )
+        page_store_jobs.write_page_tables(pages, target)
+    finally:
+        timed.unpersist()
+    return page_store_jobs.read_page_tables_long(spark, target)
 
 
 def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:

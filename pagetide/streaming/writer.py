@@ -49,13 +49,14 @@ def hour_counts(spark: SparkSession, store_dir: str) -> DataFrame:
 
 def process_batch(batch: DataFrame, batch_id: int, store_dir: str, keep_hour_counts: bool) -> None:
     spark = batch.sparkSession
-    stats = page_store_jobs.store_records(batch, store_dir, batch_id)
-    LOG.info("batch %s: %s", batch_id, stats)
-    if keep_hour_counts:
-        decoded = page_store_jobs.accepted_records(batch).where(F.col("accepted"))
-        hours = decoded.select("date_hour").distinct()
+
+    def recount(accepted: DataFrame) -> None:
+        hours = accepted.select("date_hour").distinct()
         refresh_hour_counts(spark, store_dir, hours, logtables.new_commit_id())
 
+    stats = page_store_jobs.store_records(batch, store_dir, batch_id, recount if keep_hour_counts else None)
+    LOG.info("batch %s: %s", batch_id, stats)
+
 
 def start_writer(
     spark: SparkSession, topic_path: str, store_dir: str, checkpoint: str,
