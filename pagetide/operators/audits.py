@@ -138,19 +138,22 @@ def stage_counts(checks: DataFrame, tables: list[str] | None = None) -> DataFram
 
 
 def duplicate_deliveries(topics: dict[str, DataFrame]) -> DataFrame:
-    """Sets of records whose key and value bytes are identical within one topic."""
+    """Sets of records whose key and value bytes are identical within one topic.
+
+    Copies are grouped on the key and the SHA-256 of the value, so the shuffle
+    carries 32-byte digests rather than payloads; counts combine map-side.
+    """
     parts = []
     for name, records in topics.items():
-        grouped = records.groupBy("key", "value").agg(
+        digested = records.select("key", F.sha2(F.col("value"), 256).alias("value_sha256"), "log_time")
+        grouped = digested.groupBy("key", "value_sha256").agg(
             F.count(F.lit(1)).alias("copies"),
             F.min("log_time").alias("first_log_time"),
             F.max("log_time").alias("last_log_time"),
         ).where(F.col("copies") >= 2)
         parts.append(grouped.select(
-            F.lit(name).alias("topic"),
-            valid_text(F.col("key")).alias("key"),
-            F.sha2(F.col("value"), 256).alias("value_sha256"),
-            "copies", "first_log_time", "last_log_time",
+            F.lit(name).alias("topic"), valid_text(F.col("key")).alias("key"),
+            "value_sha256", "copies", "first_log_time", "last_log_time",
         ))
     return reduce(DataFrame.unionByName, parts)
 
@@ -158,16 +161,18 @@ def duplicate_deliveries(topics: dict[str, DataFrame]) -> DataFrame:
 def late_records_by_hour(decoded: DataFrame, lateness_hours: int = 2) -> DataFrame:
     """Clean records per hour bucket and those that arrived too late for its first report.
 
-    Identical values count once, at their earliest append time.  The first run
-    whose window includes an hour starts two hours after the hour begins, so a
-    record appended at least that late was missed by it.
+    ``decoded`` holds each record's date_hour, log_time and value_sha256.
+    Identical values count once, at their earliest append time: records are
+    first reduced per (value digest, date_hour), which shuffles digests only.
+    The first run whose window includes an hour starts two hours after the hour
+    begins, so a record appended at least that late was missed by it.
     """
     hour_start = hour_bucket_start(F.col("date_hour"))
-    late = F.col("log_time") >= hour_start + F.make_interval(hours=F.lit(lateness_hours))
-    return (
-        decoded.where(hour_start.isNotNull())
-        .groupBy("date_hour")
-        .agg(F.count(F.lit(1)).alias("records"), F.count_if(late).alias("late_records"))
+    valid = decoded.where(hour_start.isNotNull())
+    first_seen = valid.groupBy("value_sha256", "date_hour").agg(F.min("log_time").alias("log_time"))
+    late = F.col("log_time") >= hour_bucket_start(F.col("date_hour")) + F.make_interval(hours=F.lit(lateness_hours))
+    return first_seen.groupBy("date_hour").agg(
+        F.count(F.lit(1)).alias("records"), F.count_if(late).alias("late_records")
     )
 
 

@@ -178,6 +178,23 @@ def _store_writes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_page_store(spark, session.table_path(tables_dir, "page_store"))
 
 
+def seed_from_store(spark: SparkSession, tables_dir: str, target: str, table: str) -> str:
+    """Start a page table from the page store's writes, as rows that any merged record replaces.
+
+    The raw writes are appended as they are, ordered by write_seq; readers
+    resolve keys, so seeding needs no shuffle.
+    """
+    writes = _store_writes(spark, tables_dir).select(
+        *PAGE_COLUMNS, "date_hour", "is_bot", arrival(0, seq=F.col("write_seq")).alias("arrival")
+    )
+    return write_page_table(writes, target, table)
+
+
+def merge_records(records: DataFrame, target: str, table: str) -> str:
+    """Merge a batch of clean-topic records into one stored page table: an append."""
+    return write_page_table(record_rows(accepted_records(records)), target, table)
+
+
 def upsert_pages(spark: SparkSession, tables_dir: str, table: str, store_dir: str | None = None) -> DataFrame:
     """Merge the clean topic, as one batch, into a page table seeded from the page store.
 
@@ -185,12 +202,8 @@ def upsert_pages(spark: SparkSession, tables_dir: str, table: str, store_dir: st
     records replace existing rows, and among themselves the latest arrival wins.
     """
     target = store_dir or session.new_run_dir(spark, f"upsert_{table}")
-    existing = resolve_store(_store_writes(spark, tables_dir), PAGE_TABLE_KEYS[table]).select(
-        *PAGE_COLUMNS, "date_hour", "is_bot", arrival(0, seq=F.col("write_seq")).alias("arrival")
-    )
-    write_page_table(existing, target, table)
-    batch = record_rows(accepted_records(_processed(spark, tables_dir)))
-    write_page_table(batch, target, table)
+    seed_from_store(spark, tables_dir, target, table)
+    merge_records(_processed(spark, tables_dir), target, table)
     return read_page_table(spark, target, table)
 
 

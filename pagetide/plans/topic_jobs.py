@@ -107,6 +107,6 @@ def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_records_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean records per hour bucket and those appended too late for its first report."""
-    first_seen = _topic(spark, tables_dir, "processed").groupBy("value").agg(F.min("log_time").alias("log_time"))
-    decoded = clean.decode_clean_records(first_seen, keep=["log_time"])
+    records = _topic(spark, tables_dir, "processed").withColumn("value_sha256", F.sha2(F.col("value"), 256))
+    decoded = clean.decode_clean_records(records, keep=["log_time", "value_sha256"])
     return audits.late_records_by_hour(decoded)

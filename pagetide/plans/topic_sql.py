@@ -128,13 +128,16 @@ SELECT 'processed', decode(key), sha256(value), count(*), min(log_time), max(log
 FROM processed_topic GROUP BY key, value HAVING count(*) >= 2"""
 
 LATE_RECORDS_BY_HOUR_SQL = (
-    "WITH" + CLEAN_DECODE_CTE.replace("FROM processed_topic", "FROM (SELECT value, min(log_time) AS log_time, 0 AS topic_partition, 0 AS topic_offset FROM processed_topic GROUP BY value)")
-    + r"""
+    "WITH" + CLEAN_DECODE_CTE
+    + r""",
+first_seen AS (
+  SELECT value, date_hour, min(log_time) AS log_time FROM decoded
+  WHERE regexp_full_match(date_hour, '\d{{4}}-\d{{2}}-\d{{2}}-\d{{2}}') AND try_strptime(date_hour, '%Y-%m-%d-%H') IS NOT NULL
+  GROUP BY value, date_hour
+)
 SELECT date_hour, count(*) AS records,
        count(*) FILTER (WHERE log_time >= strptime(date_hour, '%Y-%m-%d-%H')::TIMESTAMP AT TIME ZONE 'UTC' + INTERVAL 2 HOUR) AS late_records
-FROM decoded
-WHERE regexp_full_match(date_hour, '\d{{4}}-\d{{2}}-\d{{2}}-\d{{2}}') AND try_strptime(date_hour, '%Y-%m-%d-%H') IS NOT NULL
-GROUP BY date_hour"""
+FROM first_seen GROUP BY date_hour"""
 )
 
 CLEAN_INPUT_TOPIC_SQL = (
