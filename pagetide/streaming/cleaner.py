@@ -30,19 +30,19 @@ CLEAN_RECORD_SCHEMA = (
 )
 
 
-def cleaned_stream(spark: SparkSession, topic_path: str) -> DataFrame:
+def cleaned_stream(spark: SparkSession, topic_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The raw topic as a stream of clean records with their source position."""
     session.configure(spark)
-    return clean.clean_events(read_topic(spark, topic_path, streaming=True))
+    return clean.clean_events(read_topic(spark, topic_path, streaming=True, max_files_per_trigger=max_files_per_trigger))
 
 
 def start_cleaner(
     spark: SparkSession, topic_path: str, out_topic_dir: str, checkpoint: str,
     available_now: bool = True, interval: str | None = None,
-    kafka_servers: str | None = None, kafka_topic: str = "processed",
+    kafka_servers: str | None = None, kafka_topic: str = "processed", max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Publish clean records of the raw topic to the clean topic."""
-    encoded = clean.encode_clean_records(cleaned_stream(spark, topic_path))
+    encoded = clean.encode_clean_records(cleaned_stream(spark, topic_path, max_files_per_trigger))
     records = encoded.select(
         F.col("key").cast("binary").alias("key"),
         F.col("value").cast("binary").alias("value"),

@@ -74,10 +74,10 @@ def test_writer_stores_four_tables(spark, request, folder):
     assert_same(got, duck(tables_dir), topic_sql.STORE_PROCESSED_RECORDS_SQL.format())
 
 
-def split_topic(spark, tables_dir: str, parts: int) -> str:
-    """The clean topic rewritten as several files, so a stream reads it in several batches."""
+def split_topic(spark, tables_dir: str, parts: int, name: str = "processed_topic") -> str:
+    """A topic's records rewritten as several files, so a stream reads them in several batches."""
     folder = fresh(spark) + "/topic"
-    table = pq.read_table(os.path.join(tables_dir, "processed_topic.parquet"))
+    table = pq.read_table(os.path.join(tables_dir, f"{name}.parquet"))
     os.makedirs(folder)
     step = (table.num_rows + parts - 1) // parts
     for i in range(parts):
@@ -130,3 +130,28 @@ def test_upserts_match_reference_and_are_idempotent(spark, sf_dir, table, query)
     )
     page_store_jobs.write_page_table(batch, run, table)
     assert_same(page_store_jobs.read_page_table(spark, run, table), con, query.format())
+
+
+def test_frames_read_as_a_stream_equal_the_batch_read(spark, sf_dir):
+    from pagetide.sources.frames import read_feed_frames
+
+    path = os.path.join(sf_dir, "feed_frames.parquet")
+    query = (read_feed_frames(spark, path, streaming=True).select("seq", "event", "data")
+             .writeStream.format("memory").queryName("frames_stream").trigger(availableNow=True).start())
+    query.awaitTermination()
+    streamed = sorted(tuple(r) for r in spark.sql("SELECT * FROM frames_stream").collect())
+    batch = sorted(tuple(r) for r in read_feed_frames(spark, path).select("seq", "event", "data").collect())
+    assert streamed == batch
+
+
+def test_cleaner_output_does_not_depend_on_batching_and_resumes(spark, sf_dir):
+    topic = split_topic(spark, sf_dir, 3, "input_topic")
+    run = fresh(spark)
+    query = cleaner.start_cleaner(spark, topic, f"{run}/out", f"{run}/checkpoint", max_files_per_trigger=1)
+    query.awaitTermination()
+    assert len(query.recentProgress) >= 3
+    got = cleaner.clean_topic_records(spark, f"{run}/out")
+    assert_same(got, duck(sf_dir), topic_sql.CLEAN_INPUT_TOPIC_SQL.format())
+    before = got.count()
+    cleaner.start_cleaner(spark, topic, f"{run}/out", f"{run}/checkpoint").awaitTermination()
+    assert cleaner.clean_topic_records(spark, f"{run}/out").count() == before
