@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pagetide.functions.json_fields import json_type, node
+from pagetide.functions.json_fields import json_type
 
 
 def _truthy_text(doc: Column, path: str) -> Column:
@@ -54,5 +54,3 @@ def valid_text(binary: Column) -> Column:
     """Bytes decoded as UTF-8, invalid sequences replaced by U+FFFD."""
     return F.make_valid_utf8(binary.cast("string"))
 
-
-__all__ = ["routing_key", "user_hash", "valid_text", "node", "ROUTING_FIELDS"]

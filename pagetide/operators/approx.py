@@ -22,9 +22,13 @@ def approx_distinct_users(stored: DataFrame, rsd: float = DISTINCT_USERS_RSD) ->
     )
 
 
-def heavy_users(stored: DataFrame, total_pages: int, share: float = HEAVY_SHARE) -> DataFrame:
-    """User ids creating at least ``share`` of all stored pages, with their page counts."""
-    counts = stored.groupBy("user_id").agg(F.count(F.lit(1)).alias("pages"))
+def user_page_counts(stored: DataFrame) -> DataFrame:
+    """Stored pages per user id (one row per user)."""
+    return stored.groupBy("user_id").agg(F.count(F.lit(1)).alias("pages"))
+
+
+def heavy_users(counts: DataFrame, total_pages: int, share: float = HEAVY_SHARE) -> DataFrame:
+    """User ids creating at least ``share`` of ``total_pages``, from per-user counts."""
     threshold = share * total_pages
     return counts.where(F.col("pages") >= F.lit(threshold)).select(
         "user_id", F.col("pages").cast("double").alias("approx_pages")

@@ -85,14 +85,17 @@ def predict(model: PipelineModel, features: DataFrame) -> DataFrame:
 
 
 def impute_bot_flags(stored: DataFrame) -> DataFrame:
-    """Pages without a flag, with the flag the model predicts for them."""
-    features = page_features(stored).persist()
+    """Pages without a flag, with the flag the model predicts for them.
+
+    Features are cached only while the model iterates over them.
+    """
+    features = page_features(stored)
+    labelled = features.where(F.col("label").isNotNull()).persist()
     try:
-        model = train(features)
-        unflagged = features.where(F.col("label").isNull())
-        return predict(model, unflagged).drop("is_bot").persist()
+        model = train(labelled)
     finally:
-        features.unpersist()
+        labelled.unpersist()
+    return predict(model, features.where(F.col("label").isNull())).drop("is_bot")
 
 
 def held_out_accuracy(stored: DataFrame, test_share: float = 0.2) -> tuple[float, float]:

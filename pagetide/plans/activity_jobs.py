@@ -3,32 +3,25 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pagetide import session
 from pagetide.operators import approx, imputation
-from pagetide.sources.store import read_page_store, stored_pages
-
-
-def _stored(spark: SparkSession, tables_dir: str) -> DataFrame:
-    session.configure(spark)
-    return stored_pages(read_page_store(spark, session.table_path(tables_dir, "page_store")))
+from pagetide.plans import inputs
 
 
 def approx_distinct_users_by_domain_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct users per hour bucket and domain, over all stored hours."""
-    return approx.approx_distinct_users(_stored(spark, tables_dir))
+    return approx.approx_distinct_users(inputs.stored(spark, tables_dir))
 
 
 def approx_top_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """User ids creating at least 1% of all stored pages, with their page counts."""
-    stored = _stored(spark, tables_dir).select("user_id").persist()
-    try:
-        total = stored.count()
-        return approx.heavy_users(stored, total).persist()
-    finally:
-        stored.unpersist()
+    counts = session.checkpointed(approx.user_page_counts(inputs.stored(spark, tables_dir)))
+    total = counts.agg(F.sum("pages")).first()[0] or 0
+    return approx.heavy_users(counts, total)
 
 
 def bot_flag_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored pages lacking a bot flag, with a predicted flag and its probability."""
-    return imputation.impute_bot_flags(_stored(spark, tables_dir))
+    return imputation.impute_bot_flags(inputs.stored(spark, tables_dir))

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from pagetide import session
 from pagetide.operators import audits, ingest, reports, tables
+from pagetide.plans import page_store_jobs
+from pagetide.plans.inputs import feed_frames
 from pagetide.sources import logtables
-from pagetide.sources.frames import read_feed_frames
 
 
 
@@ -23,40 +24,35 @@ def newest_frame_first() -> list:
     return [F.col("seq").desc()]
 
 
-def _frames(spark: SparkSession, tables_dir: str, streaming: bool = False) -> DataFrame:
-    session.configure(spark)
-    return read_feed_frames(spark, session.table_path(tables_dir, "feed_frames"), streaming)
-
-
 def feed_frame_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every recorded frame as stored: (seq, event, data)."""
-    return _frames(spark, tables_dir).select("seq", "event", "data")
+    return feed_frames(spark, tables_dir).select("seq", "event", "data")
 
 
 def message_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Frames of type 'message', all columns."""
-    return ingest.message_frames(_frames(spark, tables_dir))
+    return ingest.message_frames(feed_frames(spark, tables_dir))
 
 
 def admit_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(seq, data) of frames the producer admits."""
-    return ingest.admit_events(_frames(spark, tables_dir))
+    return ingest.admit_events(feed_frames(spark, tables_dir))
 
 
 def routing_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(seq, key, source) of every admitted frame."""
-    return ingest.routing_keys(_frames(spark, tables_dir))
+    return ingest.routing_keys(feed_frames(spark, tables_dir))
 
 
 def ingest_stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows surviving each ingest stage, then rows of each page table."""
-    return audits.stage_counts(audits.frame_checks(_frames(spark, tables_dir)))
+    return audits.stage_counts(audits.frame_checks(feed_frames(spark, tables_dir)))
 
 
 def rejected_records(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Frames that never reach storage with the first check they fail, written to a quarantine table."""
     target = quarantine_dir or session.new_run_dir(spark, "quarantine")
-    rejected = audits.rejected_frames(audits.frame_checks(_frames(spark, tables_dir)))
+    rejected = audits.rejected_frames(audits.frame_checks(feed_frames(spark, tables_dir)))
     logtables.append(rejected, target, partition_by=["reason"])
     return logtables.read_log(spark, target, "seq BIGINT, reason STRING").select("seq", "reason")
 
@@ -85,7 +81,7 @@ def top_users_from_frames(frames: DataFrame, as_of) -> DataFrame:
 
 def frames_to_domain_hour_counts(spark: SparkSession, tables_dir: str, as_of) -> DataFrame:
     """Recorded frames through admission, cleaning and the hour-keyed table to counts per domain and hour."""
-    return domain_hour_counts_from_frames(_frames(spark, tables_dir), as_of)
+    return domain_hour_counts_from_frames(feed_frames(spark, tables_dir), as_of)
 
 
 def frames_to_page_tables(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -94,10 +90,8 @@ def frames_to_page_tables(spark: SparkSession, tables_dir: str, store_dir: str |
     The tables and the per-stage rejection counts are written under
     ``store_dir`` (a fresh folder under the shared checkpoint folder by default).
     """
-    from pagetide.plans import page_store_jobs
-
     target = store_dir or session.new_run_dir(spark, "frames_to_page_tables")
-    checks = audits.frame_checks(_frames(spark, tables_dir))
+    checks = audits.frame_checks(feed_frames(spark, tables_dir))
     outcome = audits.frame_outcomes(checks).persist()
     try:
         rejected = outcome.where(F.col("reason").isNotNull()).groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))

@@ -21,10 +21,10 @@ from pagetide import session
 from pagetide.functions.json_fields import materialize
 from pagetide.functions.times import iso_timestamp
 from pagetide.operators import audits, clean, tables
+from pagetide.plans import inputs
 from pagetide.schemas import PAGE_COLUMNS, PAGE_TABLE_KEYS, STORED_PAGE_COLUMNS, TOPIC_ARRIVAL
 from pagetide.sources import logtables
-from pagetide.sources.store import latest_per_key, read_page_store, resolve_store, stored_pages
-from pagetide.sources.topics import read_topic
+from pagetide.sources.store import latest_per_key, resolve_store, stored_pages
 
 BUCKETS = 16
 
@@ -168,23 +168,13 @@ def batch_row_counts(spark: SparkSession, target: str) -> DataFrame:
     )
 
 
-def _processed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    session.configure(spark)
-    return read_topic(spark, session.table_path(tables_dir, "processed_topic"))
-
-
-def _store_writes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    session.configure(spark)
-    return read_page_store(spark, session.table_path(tables_dir, "page_store"))
-
-
 def seed_from_store(spark: SparkSession, tables_dir: str, target: str, table: str) -> str:
     """Start a page table from the page store's writes, as rows that any merged record replaces.
 
     The raw writes are appended as they are, ordered by write_seq; readers
     resolve keys, so seeding needs no shuffle.
     """
-    writes = _store_writes(spark, tables_dir).select(
+    writes = inputs.store_writes(spark, tables_dir).select(
         *PAGE_COLUMNS, "date_hour", "is_bot", arrival(0, seq=F.col("write_seq")).alias("arrival")
     )
     return write_page_table(writes, target, table)
@@ -203,7 +193,7 @@ def upsert_pages(spark: SparkSession, tables_dir: str, table: str, store_dir: st
     """
     target = store_dir or session.new_run_dir(spark, f"upsert_{table}")
     seed_from_store(spark, tables_dir, target, table)
-    merge_records(_processed(spark, tables_dir), target, table)
+    merge_records(inputs.topic(spark, tables_dir, "processed"), target, table)
     return read_page_table(spark, target, table)
 
 
@@ -234,7 +224,7 @@ def page_store_compaction(spark: SparkSession, tables_dir: str, out_dir: str | N
     their folders; the input is left as it is.
     """
     target = out_dir or session.new_run_dir(spark, "page_store_compaction")
-    compacted = resolve_store(_store_writes(spark, tables_dir))
+    compacted = resolve_store(inputs.store_writes(spark, tables_dir))
     compacted.write.partitionBy("date_hour").parquet(target)
     schema = "write_seq BIGINT, user_id STRING, user_name STRING, page_id STRING, domain STRING, " \
              "page_title STRING, created_at TIMESTAMP, is_bot BOOLEAN, date_hour STRING"
@@ -243,10 +233,10 @@ def page_store_compaction(spark: SparkSession, tables_dir: str, out_dir: str | N
 
 def page_id_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Page ids with several stored pages and the one the id-keyed table keeps."""
-    writes = _store_writes(spark, tables_dir)
+    writes = inputs.store_writes(spark, tables_dir)
     return audits.page_id_collisions(stored_pages(writes), writes)
 
 
 def user_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """User ids stored under two or more names."""
-    return audits.user_name_variants(stored_pages(_store_writes(spark, tables_dir)))
+    return audits.user_name_variants(stored_pages(inputs.store_writes(spark, tables_dir)))

@@ -20,11 +20,9 @@ from pyspark.sql import functions as F
 from pagetide import session
 from pagetide.functions.times import format_bound, hour_bucket, report_window, to_utc
 from pagetide.operators import reports
-from pagetide.plans import page_store_jobs
-from pagetide.schemas import REPORT_RUNS_SCHEMA
+from pagetide.plans import inputs, page_store_jobs
 from pagetide.sources import logtables
-from pagetide.sources.files import read_table
-from pagetide.sources.store import read_page_store, stored_pages
+from pagetide.sources.store import stored_pages
 
 RUN_ORDER = "run_order STRUCT<as_of: TIMESTAMP, run_id: BIGINT>"
 DOMAIN_HOUR_SCHEMA = f"date_hour STRING, domain STRING, count_pages BIGINT, is_marker BOOLEAN, {RUN_ORDER}"
@@ -123,7 +121,7 @@ def page_reports(spark: SparkSession, tables_dir: str, as_of, store_dir: str | N
     """The report job over the page store: compute, store and return the three reports."""
     session.configure(spark)
     store = store_dir or session.new_run_dir(spark, "page_reports")
-    writes = read_page_store(spark, session.table_path(tables_dir, "page_store"))
+    writes = inputs.store_writes(spark, tables_dir)
     window_pages = stored_pages(reports.window_filter(writes, as_of)).persist()
     try:
         store_report_run(spark, window_pages, as_of, store)
@@ -136,7 +134,7 @@ def clean_topic_to_reports(spark: SparkSession, tables_dir: str, as_of, run_dir:
     """The writer over the clean topic into the hour-keyed table, then the report job over it."""
     session.configure(spark)
     target = run_dir or session.new_run_dir(spark, "clean_topic_to_reports")
-    records = page_store_jobs._processed(spark, tables_dir)
+    records = inputs.topic(spark, tables_dir, "processed")
     page_store_jobs.store_records(records, f"{target}/pages")
     start, end = report_window(as_of)
     log = page_store_jobs.page_table_log(spark, f"{target}/pages", "pages_by_time").where(
@@ -165,9 +163,8 @@ def run_windows(runs: DataFrame) -> DataFrame:
 
 
 def _inputs(spark: SparkSession, tables_dir: str):
-    session.configure(spark)
-    runs = read_table(spark, session.table_path(tables_dir, "report_runs"), REPORT_RUNS_SCHEMA)
-    pages = stored_pages(read_page_store(spark, session.table_path(tables_dir, "page_store")))
+    runs = inputs.report_runs(spark, tables_dir)
+    pages = inputs.stored(spark, tables_dir)
     pages = pages.withColumn("hour_start", F.date_trunc("hour", F.col("created_at")))
     return _with_size_checked_broadcast(run_windows(runs)), pages
 

@@ -9,24 +9,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetide import session
+from pagetide.plans.inputs import store_writes
 from pagetide.operators import lookups, reports
-from pagetide.sources.store import page_table_from_store, read_page_store, stored_pages
-
-
-def _writes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    session.configure(spark)
-    return read_page_store(spark, session.table_path(tables_dir, "page_store"))
+from pagetide.sources.store import page_table_from_store, stored_pages
 
 
 def page_store_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hour-keyed table as the store returns it: one row per key, its latest write."""
-    return stored_pages(_writes(spark, tables_dir))
+    return stored_pages(store_writes(spark, tables_dir))
 
 
 def report_window_pages(spark: SparkSession, tables_dir: str, as_of) -> DataFrame:
     """Stored pages in the report window of as_of."""
-    return stored_pages(reports.window_filter(_writes(spark, tables_dir), as_of))
+    return stored_pages(reports.window_filter(store_writes(spark, tables_dir), as_of))
 
 
 def window_stored_pages(spark: SparkSession, tables_dir: str, as_of) -> DataFrame:
@@ -40,7 +35,7 @@ def bot_pages(spark: SparkSession, tables_dir: str, as_of) -> DataFrame:
 
 def hour_range_pages(spark: SparkSession, tables_dir: str, from_hour: str, to_hour: str) -> DataFrame:
     """Stored pages whose hour bucket lies in an inclusive range."""
-    return stored_pages(lookups.hour_range(_writes(spark, tables_dir), from_hour, to_hour))
+    return stored_pages(lookups.hour_range(store_writes(spark, tables_dir), from_hour, to_hour))
 
 
 def domain_hour_counts(spark: SparkSession, tables_dir: str, as_of) -> DataFrame:
@@ -85,49 +80,49 @@ def top_users_report(spark: SparkSession, tables_dir: str, as_of) -> DataFrame:
 
 def page_by_id(spark: SparkSession, tables_dir: str, page_id: str) -> DataFrame:
     """The page the id-keyed table holds for this id (its latest write), if any."""
-    writes = _writes(spark, tables_dir).where(F.col("page_id") == F.lit(page_id))
+    writes = store_writes(spark, tables_dir).where(F.col("page_id") == F.lit(page_id))
     return lookups.page_by_id(page_table_from_store(writes, "pages_by_id"), page_id)
 
 
 def pages_by_user(spark: SparkSession, tables_dir: str, user_id: str) -> DataFrame:
     """All stored pages of one user, newest first."""
-    writes = _writes(spark, tables_dir).where(F.col("user_id") == F.lit(user_id))
+    writes = store_writes(spark, tables_dir).where(F.col("user_id") == F.lit(user_id))
     return lookups.pages_of_user(page_table_from_store(writes, "pages_by_user"), user_id)
 
 
 def pages_in_hour(spark: SparkSession, tables_dir: str, date_hour: str) -> DataFrame:
     """All stored pages of one hour bucket, in the store's order."""
-    writes = _writes(spark, tables_dir).where(F.col("date_hour") == F.lit(date_hour))
+    writes = store_writes(spark, tables_dir).where(F.col("date_hour") == F.lit(date_hour))
     return lookups.pages_in_hour(stored_pages(writes), date_hour)
 
 
 def distinct_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every domain with a stored page."""
-    writes = _writes(spark, tables_dir).select("domain", "created_at", "page_id", "write_seq")
+    writes = store_writes(spark, tables_dir).select("domain", "created_at", "page_id", "write_seq")
     return lookups.distinct_domains(writes)
 
 
 def domain_page_count(spark: SparkSession, tables_dir: str, domain: str) -> DataFrame:
     """Stored pages of one domain over all time; always one row."""
-    writes = _writes(spark, tables_dir).where(F.col("domain") == F.lit(domain))
+    writes = store_writes(spark, tables_dir).where(F.col("domain") == F.lit(domain))
     return lookups.domain_page_count(page_table_from_store(writes, "pages_by_domain"), domain)
 
 
 def domain_pages(spark: SparkSession, tables_dir: str, domain: str) -> DataFrame:
     """Every stored page of one domain, newest first, from the domain-keyed table."""
-    writes = _writes(spark, tables_dir).where(F.col("domain") == F.lit(domain))
+    writes = store_writes(spark, tables_dir).where(F.col("domain") == F.lit(domain))
     return lookups.pages_of_domain(page_table_from_store(writes, "pages_by_domain"), domain)
 
 
 def user_activity(spark: SparkSession, tables_dir: str, from_hour: str, to_hour: str) -> DataFrame:
     """Pages per user over an inclusive hour range, echoing the range."""
-    writes = lookups.hour_range(_writes(spark, tables_dir), from_hour, to_hour)
+    writes = lookups.hour_range(store_writes(spark, tables_dir), from_hour, to_hour)
     return lookups.user_activity(stored_pages(writes), from_hour, to_hour)
 
 
 def table_preview(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     """First ten rows of one page table in key order."""
-    rows = page_table_from_store(_writes(spark, tables_dir), table)
+    rows = page_table_from_store(store_writes(spark, tables_dir), table)
     if table != "pages_by_time":
         rows = rows.withColumns({"date_hour": F.lit(None).cast("string"), "is_bot": F.lit(None).cast("boolean")})
     return lookups.table_preview(rows, table).select(

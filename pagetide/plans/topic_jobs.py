@@ -15,25 +15,21 @@ from pagetide.operators import audits, clean
 from pagetide.plans import page_store_jobs
 from pagetide.schemas import TOPIC_ARRIVAL
 from pagetide.sources import logtables
-from pagetide.sources.topics import decode_topic, read_topic
+from pagetide.plans.inputs import topic as read_topic_table
+from pagetide.sources.topics import decode_topic
 
-TOPIC_TABLES = {"input": "input_topic", "processed": "processed_topic"}
+from pagetide.plans.inputs import TOPIC_TABLES
 POSITION = clean.POSITION
 
 
-def _topic(spark: SparkSession, tables_dir: str, topic: str) -> DataFrame:
-    session.configure(spark)
-    return read_topic(spark, session.table_path(tables_dir, TOPIC_TABLES[topic]))
-
-
 def topic_replay(spark: SparkSession, tables_dir: str, topic: str = "input") -> DataFrame:
     """A whole topic from its first record, key and value as text."""
-    return decode_topic(_topic(spark, tables_dir, topic))
+    return decode_topic(read_topic_table(spark, tables_dir, topic))
 
 
 def parse_page_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw-topic records as typed, flat events; nothing filtered."""
-    return clean.parse_page_events(_topic(spark, tables_dir, "input"))
+    return clean.parse_page_events(read_topic_table(spark, tables_dir, "input"))
 
 
 def drop_incomplete_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,7 +51,7 @@ def user_hash_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clean_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cleaner over the whole raw topic: complete records with hour bucket and key."""
-    return clean.clean_events(_topic(spark, tables_dir, "input"))
+    return clean.clean_events(read_topic_table(spark, tables_dir, "input"))
 
 
 def encode_clean_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,7 +61,7 @@ def encode_clean_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def decode_clean_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean-topic records as eight columns, ids as text; nothing filtered."""
-    return clean.decode_clean_records(_topic(spark, tables_dir, "processed"))
+    return clean.decode_clean_records(read_topic_table(spark, tables_dir, "processed"))
 
 
 def parse_created_at(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,7 +79,7 @@ def raw_topic_to_page_tables(spark: SparkSession, tables_dir: str, store_dir: st
     records are kept for both the count and the four writes.
     """
     target = store_dir or session.new_run_dir(spark, "raw_topic_to_page_tables")
-    records = _topic(spark, tables_dir, "input")
+    records = read_topic_table(spark, tables_dir, "input")
     timed = clean.timed_events(clean.parse_page_events(records, keep=TOPIC_ARRIVAL)).persist()
     try:
         rejected = timed.where(F.col("created_at").isNull()).agg(F.count(F.lit(1)).alias("rows"))
@@ -101,12 +97,12 @@ def raw_topic_to_page_tables(spark: SparkSession, tables_dir: str, store_dir: st
 def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records delivered more than once on either topic, with copies and first/last times."""
     return audits.duplicate_deliveries(
-        {name: _topic(spark, tables_dir, name) for name in TOPIC_TABLES}
+        {name: read_topic_table(spark, tables_dir, name) for name in TOPIC_TABLES}
     )
 
 
 def late_records_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean records per hour bucket and those appended too late for its first report."""
-    records = _topic(spark, tables_dir, "processed").withColumn("value_sha256", F.sha2(F.col("value"), 256))
+    records = read_topic_table(spark, tables_dir, "processed").withColumn("value_sha256", F.sha2(F.col("value"), 256))
     decoded = clean.decode_clean_records(records, keep=["log_time", "value_sha256"])
     return audits.late_records_by_hour(decoded)

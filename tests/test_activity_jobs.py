@@ -6,6 +6,7 @@ import pytest
 
 from pagetide.operators import imputation
 from pagetide.plans import activity_jobs as a
+from pagetide.plans import inputs
 from pagetide.plans.store_sql import STORED_PAGES_CTE
 from tests.conftest import duck
 
@@ -38,13 +39,13 @@ def test_heavy_users_bounds(spark, request, folder):
 
 
 def test_flag_model_beats_majority_on_held_out_pages(spark, sf_dir):
-    stored = a._stored(spark, sf_dir)
+    stored = inputs.stored(spark, sf_dir)
     accuracy, majority = imputation.held_out_accuracy(stored)
     assert accuracy >= 0.95 and accuracy > majority
 
 
 def test_imputation_covers_every_unflagged_page(spark, sf_dir):
     predicted = a.bot_flag_imputation(spark, sf_dir)
-    unflagged = a._stored(spark, sf_dir).where("is_bot IS NULL").count()
+    unflagged = inputs.stored(spark, sf_dir).where("is_bot IS NULL").count()
     assert predicted.count() == unflagged
     assert predicted.where("bot_probability < 0 OR bot_probability > 1").count() == 0

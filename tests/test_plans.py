@@ -7,7 +7,7 @@ import tempfile
 
 import pytest
 from pagetide.operators import audits
-from pagetide.plans import ingest_jobs, page_store_jobs, store_queries, topic_jobs
+from pagetide.plans import ingest_jobs, inputs, page_store_jobs, store_queries, topic_jobs
 
 AS_OF = "2026-03-17 12:34:56"
 
@@ -38,7 +38,7 @@ def test_key_resolution_limits_before_the_shuffle(spark, sf_dir):
 
 def test_stored_table_lookup_prunes_to_one_folder(spark, sf_dir):
     store = tempfile.mkdtemp(prefix="run-", dir=spark.conf.get("spark.checkpoint.dir"))
-    rows = page_store_jobs.record_rows(page_store_jobs.accepted_records(page_store_jobs._processed(spark, sf_dir)))
+    rows = page_store_jobs.record_rows(page_store_jobs.accepted_records(inputs.topic(spark, sf_dir, "processed")))
     page_store_jobs.write_page_tables(rows, store)
     for table, value in [("pages_by_id", "40000955"), ("pages_by_user", "7300002"), ("pages_by_time", "2026-03-10-14")]:
         df = page_store_jobs.read_page_table(spark, store, table, lookup=value)
@@ -55,7 +55,7 @@ def test_stored_table_lookup_prunes_to_one_folder(spark, sf_dir):
     lambda s, d: ingest_jobs.routing_keys(s, d),
     lambda s, d: topic_jobs.drop_incomplete_records(s, d),
     lambda s, d: topic_jobs.parse_created_at(s, d),
-    lambda s, d: audits.rejected_frames(audits.frame_checks(ingest_jobs._frames(s, d))),
+    lambda s, d: audits.rejected_frames(audits.frame_checks(inputs.feed_frames(s, d))),
 ])
 def test_each_payload_is_parsed_once(spark, sf_dir, job):
     plan = plan_text(job(spark, sf_dir))

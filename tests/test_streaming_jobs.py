@@ -8,7 +8,7 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
-from pagetide.plans import ingest_sql, page_store_jobs, topic_sql
+from pagetide.plans import ingest_sql, inputs, page_store_jobs, topic_sql
 from pagetide.streaming import cleaner, producer, topic_reader, writer
 from tests.compare import assert_same, norm, sort_key
 from tests.conftest import duck
@@ -126,7 +126,7 @@ def test_upserts_match_reference_and_are_idempotent(spark, sf_dir, table, query)
     con = duck(sf_dir)
     assert_same(got, con, query.format())
     batch = page_store_jobs.record_rows(
-        page_store_jobs.accepted_records(page_store_jobs._processed(spark, sf_dir))
+        page_store_jobs.accepted_records(inputs.topic(spark, sf_dir, "processed"))
     )
     page_store_jobs.write_page_table(batch, run, table)
     assert_same(page_store_jobs.read_page_table(spark, run, table), con, query.format())
