@@ -26,16 +26,19 @@ LOG = logging.getLogger("pagetide.writer")
 HOUR_COUNTS_SCHEMA = "date_hour STRING, domain STRING, count_pages BIGINT"
 
 
-def refresh_hour_counts(spark: SparkSession, store_dir: str, hours: DataFrame, commit: str) -> None:
+def refresh_hour_counts(spark: SparkSession, store_dir: str, hours: list[str], commit: str) -> None:
     """Recount stored pages per domain for the given hours and append them as one commit.
 
-    Only the touched days' folders of the hour-keyed table are read: the hours
-    reach the scan as a dynamic partition filter on the day.
+    The hours a micro-batch touches are few, so they are passed as literals:
+    the scan of the hour-keyed table prunes to their day folders.
     """
-    log = page_store_jobs.page_table_log(spark, store_dir, "pages_by_time")
-    touched_hours = F.broadcast(hours.withColumn("day", page_store_jobs.day_of(F.col("date_hour"))))
-    touched = log.join(touched_hours, ["day", "date_hour"], "left_semi")
-    stored = page_store_jobs.resolve_page_table(touched, "pages_by_time")
+    if not hours:
+        return
+    days = sorted({hour[:10] for hour in hours})
+    log = page_store_jobs.page_table_log(spark, store_dir, "pages_by_time").where(
+        F.col("day").isin(days) & F.col("date_hour").isin(hours)
+    )
+    stored = page_store_jobs.resolve_page_table(log, "pages_by_time")
     counts = stored.groupBy("date_hour", "domain").agg(F.count(F.lit(1)).alias("count_pages"))
     logtables.append(counts, f"{store_dir}/domain_hour_counts", commit=commit)
 
@@ -51,7 +54,7 @@ def process_batch(batch: DataFrame, batch_id: int, store_dir: str, keep_hour_cou
     spark = batch.sparkSession
 
     def recount(accepted: DataFrame) -> None:
-        hours = accepted.select("date_hour").distinct()
+        hours = [row.date_hour for row in accepted.select("date_hour").distinct().collect()]
         refresh_hour_counts(spark, store_dir, hours, logtables.new_commit_id())
 
     stats = page_store_jobs.store_records(batch, store_dir, batch_id, recount if keep_hour_counts else None)
