@@ -22,7 +22,7 @@ from pagetide.functions.json_fields import materialize
 from pagetide.functions.times import iso_timestamp
 from pagetide.operators import audits, clean, tables
 from pagetide.plans import inputs
-from pagetide.schemas import PAGE_COLUMNS, PAGE_TABLE_KEYS, STORED_PAGE_COLUMNS, TOPIC_ARRIVAL
+from pagetide.schemas import PAGE_COLUMNS, PAGE_TABLE_KEYS, PAGE_TIME_KEY, STORED_PAGE_COLUMNS, TOPIC_ARRIVAL
 from pagetide.sources import logtables
 from pagetide.sources.store import latest_per_key, resolve_store, stored_pages
 
@@ -220,14 +220,15 @@ def write_page_table(rows: DataFrame, target: str, table: str, commit: str | Non
 def page_store_compaction(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the store's latest row per key, write_seq included, to a new location.
 
-    The output is partitioned by date_hour so hour and window reads prune to
-    their folders; the input is left as it is.
+    The output is laid out like the hour-keyed table: day folders, files
+    range-sorted by (date_hour, key), so hour and window reads prune to their
+    folders and row groups.  The input is left as it is.
     """
     target = out_dir or session.new_run_dir(spark, "page_store_compaction")
-    compacted = resolve_store(inputs.store_writes(spark, tables_dir))
-    compacted.write.partitionBy("date_hour").parquet(target)
-    schema = "write_seq BIGINT, user_id STRING, user_name STRING, page_id STRING, domain STRING, " \
-             "page_title STRING, created_at TIMESTAMP, is_bot BOOLEAN, date_hour STRING"
+    compacted = resolve_store(inputs.store_writes(spark, tables_dir)).withColumn("day", day_of(F.col("date_hour")))
+    compacted.repartitionByRange("day", *PAGE_TIME_KEY).write.partitionBy("day").parquet(target)
+    schema = "write_seq BIGINT, date_hour STRING, user_id STRING, user_name STRING, page_id STRING, domain STRING, " \
+             "page_title STRING, created_at TIMESTAMP, is_bot BOOLEAN, day STRING"
     return spark.read.schema(schema).parquet(target).select("write_seq", *STORED_PAGE_COLUMNS)
 
 

@@ -155,3 +155,10 @@ def test_cleaner_output_does_not_depend_on_batching_and_resumes(spark, sf_dir):
     before = got.count()
     cleaner.start_cleaner(spark, topic, f"{run}/out", f"{run}/checkpoint").awaitTermination()
     assert cleaner.clean_topic_records(spark, f"{run}/out").count() == before
+
+
+def test_kafka_reader_names_the_missing_connector(spark):
+    from pagetide.sources.topics import read_kafka_topic
+
+    with pytest.raises(Exception, match="(?i)kafka"):
+        read_kafka_topic(spark, "localhost:9", "input", streaming=False).schema
