@@ -128,9 +128,3 @@ def stored_page_rows(timed: DataFrame) -> DataFrame:
         "user_id": F.col("user_id").cast("string"),
         "date_hour": hour_bucket(F.col("created_at")),
     })
-
-
-def pages_from_events(events: DataFrame) -> DataFrame:
-    """Complete raw events with a valid time as stored pages: ids as text,
-    created_at a UTC timestamp in milliseconds, date_hour its hour."""
-    return stored_page_rows(timed_events(events))

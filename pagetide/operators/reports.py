@@ -148,26 +148,3 @@ def top_users_report(window_pages: DataFrame, as_of, k: int = TOP_USERS) -> Data
         ),
     )
     return listed.select("time_start", "time_end", users.alias("top_users"))
-
-
-def report_rows(window_pages: DataFrame, as_of) -> DataFrame:
-    """The three window reports as one frame of rows tagged by report name."""
-    bounds = window_bounds(as_of)
-    null_text = F.lit(None).cast("string")
-    null_titles = F.lit(None).cast("array<string>")
-    hourly = domain_hour_counts(window_pages).select(
-        F.lit("domain_hour").alias("report"), *[v.alias(k) for k, v in bounds.items()],
-        "date_hour", "domain", null_text.alias("user_id"), null_text.alias("user_name"),
-        null_titles.alias("page_titles"), F.col("count_pages").alias("count"),
-    )
-    bots = bot_domain_counts(window_pages, as_of).select(
-        F.lit("bot_domain").alias("report"), "time_start", "time_end",
-        null_text.alias("date_hour"), "domain", null_text.alias("user_id"), null_text.alias("user_name"),
-        null_titles.alias("page_titles"), F.col("count_bots").alias("count"),
-    )
-    top = top_users(window_pages, as_of).select(
-        F.lit("top_users").alias("report"), "time_start", "time_end",
-        null_text.alias("date_hour"), null_text.alias("domain"), "user_id", "user_name",
-        "page_titles", F.col("page_count").alias("count"),
-    )
-    return hourly.unionByName(bots).unionByName(top)

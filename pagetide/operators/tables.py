@@ -9,7 +9,6 @@ whole key, so a dominant domain or user does not pile up in one task.
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,9 +32,3 @@ def as_long_rows(table: str, rows: DataFrame) -> DataFrame:
     else:
         extra = [F.lit(None).cast("string").alias("date_hour"), F.lit(None).cast("boolean").alias("is_bot")]
     return rows.select(F.lit(table).alias("table_name"), *PAGE_COLUMNS, *extra).select(*PAGE_TABLES_LONG_COLUMNS)
-
-
-def page_tables_long(pages: DataFrame, latest_first: list[Column]) -> DataFrame:
-    """All four tables' rows in one frame: table_name plus the page columns."""
-    parts = [as_long_rows(table, page_table(pages, table, latest_first)) for table in PAGE_TABLE_KEYS]
-    return reduce(DataFrame.unionByName, parts)
