@@ -136,15 +136,25 @@ def clean_topic_to_reports(spark: SparkSession, tables_dir: str, as_of, run_dir:
     target = run_dir or session.new_run_dir(spark, "clean_topic_to_reports")
     records = inputs.topic(spark, tables_dir, "processed")
     page_store_jobs.store_records(records, f"{target}/pages")
+    return report_on_store(spark, f"{target}/pages", as_of, f"{target}/reports")
+
+
+def report_on_store(spark: SparkSession, store_dir: str, as_of, reports_dir: str) -> DataFrame:
+    """The report job over a writer's stored hour-keyed table: compute, store, return.
+
+    This is the hourly step of a running pipeline: the writer keeps ``store_dir``
+    current and a scheduler calls this a few minutes past each hour.
+    """
+    session.configure(spark)
     start, end = report_window(as_of)
-    log = page_store_jobs.page_table_log(spark, f"{target}/pages", "pages_by_time").where(
+    log = page_store_jobs.page_table_log(spark, store_dir, "pages_by_time").where(
         (F.col("created_at") >= F.lit(start)) & (F.col("created_at") < F.lit(end)))
     window_pages = page_store_jobs.resolve_page_table(log, "pages_by_time").persist()
     try:
-        store_report_run(spark, window_pages, as_of, f"{target}/reports")
+        store_report_run(spark, window_pages, as_of, reports_dir)
     finally:
         window_pages.unpersist()
-    return stored_report_rows(spark, f"{target}/reports", as_of)
+    return stored_report_rows(spark, reports_dir, as_of)
 
 
 # ----- replaying past runs ----------------------------------------------------------------------

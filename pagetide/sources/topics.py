@@ -52,6 +52,17 @@ def read_kafka_topic(
     )
 
 
+def topic_stream(
+    spark: SparkSession, location: str, kafka_servers: str | None = None, starting: str = "earliest",
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """A topic as a stream in the recorded-topic shape: a Kafka topic named
+    ``location`` when ``kafka_servers`` is given, else the file topic at ``location``."""
+    if kafka_servers:
+        return read_kafka_topic(spark, kafka_servers, location, streaming=True, starting=starting)
+    return read_topic(spark, location, streaming=True, max_files_per_trigger=max_files_per_trigger)
+
+
 def decode_topic(records: DataFrame) -> DataFrame:
     """Key and value as UTF-8 text (invalid bytes become U+FFFD), position kept."""
     return records.select(

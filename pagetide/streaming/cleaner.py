@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pagetide import session
 from pagetide.operators import clean
 from pagetide.sources import logtables
-from pagetide.sources.topics import read_topic
+from pagetide.sources.topics import read_topic, topic_stream
 from pagetide.streaming.common import start_topic_sink, with_trigger
 
 LOG = logging.getLogger("pagetide.cleaner")
@@ -30,10 +30,14 @@ CLEAN_RECORD_SCHEMA = (
 )
 
 
-def cleaned_stream(spark: SparkSession, topic_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The raw topic as a stream of clean records with their source position."""
+def cleaned_stream(
+    spark: SparkSession, topic_path: str, max_files_per_trigger: int | None = None, kafka_servers: str | None = None,
+) -> DataFrame:
+    """The raw topic (a file topic, or a Kafka topic of that name) as a stream of
+    clean records with their source position."""
     session.configure(spark)
-    return clean.clean_events(read_topic(spark, topic_path, streaming=True, max_files_per_trigger=max_files_per_trigger))
+    source = topic_stream(spark, topic_path, kafka_servers, max_files_per_trigger=max_files_per_trigger)
+    return clean.clean_events(source)
 
 
 def start_cleaner(
@@ -41,8 +45,12 @@ def start_cleaner(
     available_now: bool = True, interval: str | None = None,
     kafka_servers: str | None = None, kafka_topic: str = "processed", max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Publish clean records of the raw topic to the clean topic."""
-    encoded = clean.encode_clean_records(cleaned_stream(spark, topic_path, max_files_per_trigger))
+    """Publish clean records of the raw topic to the clean topic.
+
+    With ``kafka_servers`` both topics are Kafka topics: ``topic_path`` names the
+    raw one and ``kafka_topic`` the clean one.
+    """
+    encoded = clean.encode_clean_records(cleaned_stream(spark, topic_path, max_files_per_trigger, kafka_servers))
     records = encoded.select(
         F.col("key").cast("binary").alias("key"),
         F.col("value").cast("binary").alias("value"),

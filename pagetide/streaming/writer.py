@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pagetide import session
 from pagetide.plans import page_store_jobs
 from pagetide.sources import logtables
-from pagetide.sources.topics import read_topic
+from pagetide.sources.topics import topic_stream
 from pagetide.streaming.common import with_trigger
 
 LOG = logging.getLogger("pagetide.writer")
@@ -64,11 +64,12 @@ def process_batch(batch: DataFrame, batch_id: int, store_dir: str, keep_hour_cou
 def start_writer(
     spark: SparkSession, topic_path: str, store_dir: str, checkpoint: str,
     available_now: bool = True, interval: str | None = None,
-    keep_hour_counts: bool = False, max_files_per_trigger: int | None = None,
+    keep_hour_counts: bool = False, max_files_per_trigger: int | None = None, kafka_servers: str | None = None,
 ) -> StreamingQuery:
-    """Stream the clean topic at ``topic_path`` into the page tables under ``store_dir``."""
+    """Stream the clean topic at ``topic_path`` (or the Kafka topic of that name)
+    into the page tables under ``store_dir``."""
     session.configure(spark)
-    records = read_topic(spark, topic_path, streaming=True, max_files_per_trigger=max_files_per_trigger)
+    records = topic_stream(spark, topic_path, kafka_servers, max_files_per_trigger=max_files_per_trigger)
     writer = records.writeStream.foreachBatch(
         lambda batch, batch_id: process_batch(batch, batch_id, store_dir, keep_hour_counts)
     ).option("checkpointLocation", checkpoint)

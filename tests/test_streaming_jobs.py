@@ -162,3 +162,16 @@ def test_kafka_reader_names_the_missing_connector(spark):
 
     with pytest.raises(Exception, match="(?i)kafka"):
         read_kafka_topic(spark, "localhost:9", "input", streaming=False).schema
+
+
+def test_hourly_report_over_the_writers_store(spark, sf_dir):
+    from pagetide.functions.times import format_bound, report_window
+    from pagetide.plans import report_jobs, report_sql
+
+    as_of = "2026-03-17 12:34:56"
+    start, end = (format_bound(b) for b in report_window(as_of))
+    topic = split_topic(spark, sf_dir, 3)
+    run = fresh(spark)
+    writer.start_writer(spark, topic, f"{run}/store", f"{run}/checkpoint", max_files_per_trigger=1).awaitTermination()
+    got = report_jobs.report_on_store(spark, f"{run}/store", as_of, f"{run}/reports")
+    assert_same(got, duck(sf_dir), report_sql.CLEAN_TOPIC_TO_REPORTS_SQL.format(start=start, end=end))
