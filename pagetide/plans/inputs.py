@@ -1,5 +1,8 @@
 """The input tables of a folder, read with their declared schemas.
 
+Frames and topics, whose payloads are parsed, are spread over the cluster's
+cores when their files give fewer partitions than that.
+
 Every reader first applies the session settings the pipeline relies on (UTC,
 last-wins duplicate JSON keys), so jobs can be called on any session.
 """
@@ -10,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pagetide import session
 from pagetide.schemas import REPORT_RUNS_SCHEMA
-from pagetide.sources.files import read_table
+from pagetide.sources.files import read_table, spread
 from pagetide.sources.frames import read_feed_frames
 from pagetide.sources.store import read_page_store, stored_pages
 from pagetide.sources.topics import read_topic
@@ -21,13 +24,13 @@ TOPIC_TABLES = {"input": "input_topic", "processed": "processed_topic"}
 def feed_frames(spark: SparkSession, tables_dir: str, streaming: bool = False) -> DataFrame:
     """Recorded feed frames."""
     session.configure(spark)
-    return read_feed_frames(spark, session.table_path(tables_dir, "feed_frames"), streaming)
+    return spread(read_feed_frames(spark, session.table_path(tables_dir, "feed_frames"), streaming))
 
 
 def topic(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A recorded topic, 'input' (raw events) or 'processed' (clean records)."""
     session.configure(spark)
-    return read_topic(spark, session.table_path(tables_dir, TOPIC_TABLES[name]))
+    return spread(read_topic(spark, session.table_path(tables_dir, TOPIC_TABLES[name])))
 
 
 def store_writes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ from pagetide.operators import audits, clean, tables
 from pagetide.plans import inputs
 from pagetide.schemas import PAGE_COLUMNS, PAGE_TABLE_KEYS, PAGE_TIME_KEY, STORED_PAGE_COLUMNS, TOPIC_ARRIVAL
 from pagetide.sources import logtables
+from pagetide.sources.files import spread
 from pagetide.sources.store import latest_per_key, resolve_store, stored_pages
 
 BUCKETS = 16
@@ -140,7 +141,7 @@ def store_records(records: DataFrame, target: str, batch_id: int = 0, after_writ
     kept for the four writes, the counts and ``after_write``, which receives
     the accepted records once they are stored.
     """
-    decoded = accepted_records(records).persist()
+    decoded = accepted_records(spread(records)).persist()
     try:
         counts = decoded.agg(
             F.count_if(F.col("accepted")).alias("offered"), F.count_if(~F.col("accepted")).alias("rejected")

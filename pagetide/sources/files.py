@@ -32,3 +32,18 @@ def stream_table(
         folder, name = os.path.split(path)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """A batch scan with fewer partitions than the cluster has cores, spread over them.
+
+    Payload parsing is CPU-bound; a table stored as a few large row groups would
+    otherwise be parsed by a few tasks.  Scans that already have enough
+    partitions (any large table) are left as they are, so no shuffle is added.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
