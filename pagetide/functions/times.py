@@ -27,8 +27,10 @@ def iso_timestamp(text: Column) -> Column:
     """UTC timestamp of ISO-8601 text, truncated to milliseconds; null otherwise."""
     shaped = text.rlike(ISO_DATETIME_REGEX)
     with_t = F.translate(text, " ", "T")
+    # Longer than 'yyyy-MM-ddTHH:mm:ss.fffffffff' (29 characters): may hold more
+    # fraction digits than the parser reads, so keep the first nine.
     nine_digits = F.when(
-        F.length(with_t) > 33, F.regexp_replace(with_t, _LONG_FRACTION_REGEX, "$1")
+        F.length(with_t) > 29, F.regexp_replace(with_t, _LONG_FRACTION_REGEX, "$1")
     ).otherwise(with_t)
     zoned = F.when(nine_digits.rlike(_HAS_ZONE_REGEX), nine_digits).otherwise(
         F.concat(nine_digits, F.lit("Z"))
@@ -77,7 +79,7 @@ def format_bound(moment: datetime) -> str:
     return to_utc(moment).strftime(BOUND_FORMAT)
 
 
-_HOUR_PARAM = re.compile(r"^\s*(\d{4})-(\d{1,2})-(\d{1,2})-(\d{1,2})\s*$")
+_HOUR_PARAM = re.compile(r"^(\d{4})-(\d{1,2})-(\d{1,2})-(\d{1,2})$")
 
 
 def normalize_hour(text: str) -> str:
