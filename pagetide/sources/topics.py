@@ -32,8 +32,13 @@ def read_kafka_topic(
     streaming: bool = True,
     starting: str = "earliest",
     max_offsets_per_trigger: int | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
-    """A Kafka topic in the recorded-topic shape (requires the Kafka connector)."""
+    """A Kafka topic in the recorded-topic shape (requires the Kafka connector).
+
+    ``min_partitions`` splits the offset ranges of a topic with few partitions
+    over more tasks, so parsing is spread without a shuffle.
+    """
     reader = spark.readStream if streaming else spark.read
     reader = (
         reader.format("kafka")
@@ -43,6 +48,8 @@ def read_kafka_topic(
     )
     if streaming and max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+    if min_partitions:
+        reader = reader.option("minPartitions", min_partitions)
     return reader.load().select(
         "key",
         "value",
@@ -59,7 +66,8 @@ def topic_stream(
     """A topic as a stream in the recorded-topic shape: a Kafka topic named
     ``location`` when ``kafka_servers`` is given, else the file topic at ``location``."""
     if kafka_servers:
-        return read_kafka_topic(spark, kafka_servers, location, streaming=True, starting=starting)
+        cores = spark.sparkContext.defaultParallelism
+        return read_kafka_topic(spark, kafka_servers, location, streaming=True, starting=starting, min_partitions=cores)
     return read_topic(spark, location, streaming=True, max_files_per_trigger=max_files_per_trigger)
 
 
