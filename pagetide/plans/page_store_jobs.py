@@ -223,9 +223,11 @@ def page_store_compaction(spark: SparkSession, tables_dir: str, out_dir: str | N
 
     The output is laid out like the hour-keyed table: day folders, files
     range-sorted by (date_hour, key), so hour and window reads prune to their
-    folders and row groups.  The input is left as it is.
+    folders and row groups.  It is written as ``page_store.parquet`` inside
+    ``out_dir``, so every job can take ``out_dir`` as its tables folder.  The
+    input is left as it is.
     """
-    target = out_dir or session.new_run_dir(spark, "page_store_compaction")
+    target = session.table_path(out_dir or session.new_run_dir(spark, "page_store_compaction"), "page_store")
     compacted = resolve_store(inputs.store_writes(spark, tables_dir)).withColumn("day", day_of(F.col("date_hour")))
     compacted.repartitionByRange("day", *PAGE_TIME_KEY).write.partitionBy("day").parquet(target)
     schema = "write_seq BIGINT, date_hour STRING, user_id STRING, user_name STRING, page_id STRING, domain STRING, " \

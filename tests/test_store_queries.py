@@ -62,3 +62,18 @@ def test_inverted_range_is_empty_and_bad_bound_raises(spark, sf_dir):
     with pytest.raises(ValueError):
         q.user_activity(spark, sf_dir, "2026-03-xx", "2026-03-10-05")
     assert normalize_hour("2026-3-1-5") == "2026-03-01-05"
+
+
+def test_queries_over_a_compacted_store_match(spark, sf_dir):
+    import os
+    import tempfile
+
+    from pagetide.plans import page_store_jobs
+    from tests.compare import spark_rows, sort_key
+
+    out = tempfile.mkdtemp(prefix="run-", dir=spark.conf.get("spark.checkpoint.dir"))
+    page_store_jobs.page_store_compaction(spark, sf_dir, out).count()
+    assert os.path.isdir(os.path.join(out, "page_store.parquet"))
+    for job in [lambda d: q.page_store_scan(spark, d), lambda d: q.top_users(spark, d, AS_OF),
+                lambda d: q.pages_in_hour(spark, d, "2026-03-10-14"), lambda d: q.page_by_id(spark, d, "40000955")]:
+        assert sorted(spark_rows(job(out)), key=sort_key) == sorted(spark_rows(job(sf_dir)), key=sort_key)
