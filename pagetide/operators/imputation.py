@@ -6,7 +6,8 @@ whether their name reads like a bot's.  The share of the user's other flagged
 pages that are bots is included leave-one-out, so a page's own flag never
 feeds its prediction.  A logistic regression is trained on pages that carry a
 flag and applied to those that do not.  User statistics are aggregates joined
-back on user_id; adaptive execution splits a dominant user's pages across tasks.
+back on user_id: adaptive execution measures the per-user table once it is
+aggregated and broadcasts it when small, else splits skewed join partitions.
 """
 
 from __future__ import annotations

@@ -1,0 +1,18 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Hint ``df`` for broadcast only after counting it.
+
+    A side within ``max_rows`` is sent to every task, so the other side is not
+    shuffled and a dominant key costs nothing extra.  A larger side is left to
+    a shuffle join, where adaptive execution splits skewed partitions.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pagetide import session
 from pagetide.functions.times import format_bound, hour_bucket, report_window, to_utc
 from pagetide.operators import reports
+from pagetide.operators.joins import MAX_BROADCAST_ROWS
 from pagetide.plans import inputs, page_store_jobs
 from pagetide.sources import logtables
 from pagetide.sources.store import stored_pages
@@ -34,7 +35,6 @@ TOP_USERS_SCHEMA = (
     f"page_count BIGINT, is_marker BOOLEAN, {RUN_ORDER}"
 )
 WINDOW_HOURS = 6
-MAX_BROADCAST_ROWS = 2_000_000
 
 
 def _run_order(as_of_col, run_id_col) -> F.Column:
@@ -61,11 +61,6 @@ def read_top_users_stats(spark: SparkSession, store: str) -> DataFrame:
     return _latest(logtables.read_log(spark, f"{store}/top_users_stats", TOP_USERS_SCHEMA), "time_start")
 
 
-def _with_size_checked_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast a side only after counting it; larger sides are left to a shuffle join."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 # ----- one run --------------------------------------------------------------------------------
 
 def store_report_run(spark: SparkSession, window_pages: DataFrame, as_of, store: str, run_id: int = 0) -> None:
@@ -173,16 +168,19 @@ def run_windows(runs: DataFrame) -> DataFrame:
 
 
 def _inputs(spark: SparkSession, tables_dir: str):
+    """(run windows, their row count, stored pages with their hour)."""
     runs = inputs.report_runs(spark, tables_dir)
     pages = inputs.stored(spark, tables_dir)
     pages = pages.withColumn("hour_start", F.date_trunc("hour", F.col("created_at")))
-    return _with_size_checked_broadcast(run_windows(runs)), pages
+    windows = run_windows(runs)
+    rows = windows.count()
+    return (F.broadcast(windows) if rows <= MAX_BROADCAST_ROWS else windows), rows, pages
 
 
 def domain_hour_stats_backfill(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Replay every report run into the hourly domain table; returns the table as left."""
     store = store_dir or session.new_run_dir(spark, "domain_hour_stats_backfill")
-    windows, pages = _inputs(spark, tables_dir)
+    windows, _, pages = _inputs(spark, tables_dir)
     per_hour = pages.groupBy("hour_start", "date_hour", "domain").agg(F.count(F.lit(1)).alias("count_pages"))
     rows = per_hour.join(windows, "hour_start").select(
         "date_hour", "domain", "count_pages", F.lit(False).alias("is_marker"), "run_order")
@@ -196,7 +194,7 @@ def domain_hour_stats_backfill(spark: SparkSession, tables_dir: str, store_dir:
 def bot_stats_backfill(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Replay every report run into the bot table; one row per window and domain with bots."""
     store = store_dir or session.new_run_dir(spark, "bot_stats_backfill")
-    windows, pages = _inputs(spark, tables_dir)
+    windows, _, pages = _inputs(spark, tables_dir)
     per_hour = reports.bot_pages(pages).groupBy("hour_start", "domain").agg(F.count(F.lit(1)).alias("n"))
     rows = per_hour.join(windows, "hour_start").groupBy("run_order", "time_start", "time_end", "domain").agg(
         F.sum("n").alias("count_bots")).withColumn("is_marker", F.lit(False))
@@ -212,19 +210,23 @@ def top_users_backfill(spark: SparkSession, tables_dir: str, store_dir: str | No
 
     Users are ranked per run on counts alone (a top-k per run partition, which
     Spark limits before the shuffle); titles are then gathered only for the
-    winners, whose (hour, user) pairs are bounded by k times six hours per run.
+    winners, whose (hour, user) pairs number at most k per run-window hour, a
+    bound known from the run table before anything is computed.
     """
     store = store_dir or session.new_run_dir(spark, "top_users_backfill")
-    windows, pages = _inputs(spark, tables_dir)
+    windows, window_rows, pages = _inputs(spark, tables_dir)
     per_hour = pages.groupBy("hour_start", "user_id", "user_name").agg(F.count(F.lit(1)).alias("n"))
     per_run = per_hour.join(windows, "hour_start").groupBy("run_order", "time_start", "time_end", "user_id", "user_name").agg(
         F.sum("n").alias("page_count"))
     rank = F.row_number().over(Window.partitionBy("run_order").orderBy(*reports.rank_order()))
     winners = per_run.withColumn("rank", rank).where(F.col("rank") <= k).drop("rank")
     winner_hours = winners.join(windows.select("run_order", "hour_start"), "run_order")
-    picks = _with_size_checked_broadcast(winner_hours.select(
+    # At most k winners per run, each over its run's window hours: k rows per window row.
+    picks = winner_hours.select(
         F.col("hour_start").alias("w_hour"), F.col("user_id").alias("w_id"),
-        F.col("user_name").alias("w_name"), "run_order"))
+        F.col("user_name").alias("w_name"), "run_order")
+    if k * window_rows <= MAX_BROADCAST_ROWS:
+        picks = F.broadcast(picks)
     chosen = pages.join(
         picks,
         (F.col("hour_start") == F.col("w_hour")) & F.col("user_id").eqNullSafe(F.col("w_id"))
