@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from pagetide import session
 from pagetide.functions.times import format_bound, hour_bucket, report_window, to_utc
 from pagetide.operators import reports
-from pagetide.operators.joins import MAX_BROADCAST_ROWS
 from pagetide.plans import inputs, page_store_jobs
 from pagetide.sources import logtables
 from pagetide.sources.store import stored_pages
@@ -35,6 +34,8 @@ TOP_USERS_SCHEMA = (
     f"page_count BIGINT, is_marker BOOLEAN, {RUN_ORDER}"
 )
 WINDOW_HOURS = 6
+# Largest side sent whole to every task; the run tables stay far below it.
+MAX_BROADCAST_ROWS = 2_000_000
 
 
 def _run_order(as_of_col, run_id_col) -> F.Column:
