@@ -77,3 +77,11 @@ def test_no_python_udfs(spark, sf_dir, job):
 def test_top_users_broadcasts_only_the_winners(spark, sf_dir):
     plan = plan_text(store_queries.top_users(spark, sf_dir, AS_OF))
     assert "TakeOrderedAndProject" in plan and "LeftSemi" in plan
+
+
+def test_parse_and_checks_run_in_generated_code(spark, sf_dir):
+    df = ingest_jobs.frames_to_domain_hour_counts(spark, sf_dir, AS_OF)
+    df.collect()
+    plan = plan_text(df)
+    assert plan.count(") Generate") == 3
+    assert "BatchEvalPython" not in plan
