@@ -4,10 +4,12 @@ Each page table is an append-only log partitioned by its access key: hash
 buckets of page_id, user_id and domain for the first three (a lookup's bucket
 is a constant, so reads prune to one folder), and the day of date_hour for the
 hour-keyed table, whose files are range-sorted by date_hour so an hour lookup
-reads one day folder and skips row groups of other hours.  Every row carries its arrival order; the latest arrival per
-key is the stored row.  Arrival order is (tier, log_time, topic_partition,
-topic_offset, seq): rows taken over from an existing table have tier 0 and
-always lose to newly merged records, which have tier 1.
+reads one day folder and skips row groups of other hours.
+
+Every row carries its arrival order; the latest arrival per key is the stored
+row.  Arrival order is (tier, log_time, topic_partition, topic_offset, seq):
+rows taken over from an existing table have tier 0 and always lose to newly
+merged records, which have tier 1.
 """
 
 from __future__ import annotations
@@ -35,7 +37,8 @@ PAGE_LOG_SCHEMA = (
     "arrival STRUCT<tier: INT, log_time: TIMESTAMP, topic_partition: INT, topic_offset: BIGINT, seq: BIGINT>"
 )
 
-# Folder partition of each table: a hash bucket of its lookup key, or the hour.
+# Lookup key whose hash bucket partitions each table into folders (the
+# hour-keyed table is partitioned by day instead).
 PARTITION_COLUMN = {
     "pages_by_id": "page_id",
     "pages_by_user": "user_id",
