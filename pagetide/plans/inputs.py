@@ -15,7 +15,7 @@ from pagetide import session
 from pagetide.schemas import REPORT_RUNS_SCHEMA
 from pagetide.sources.files import read_table, spread
 from pagetide.sources.frames import read_feed_frames
-from pagetide.sources.store import read_page_store, stored_pages
+from pagetide.sources.store import read_page_store, stored_pages, stored_pages_since
 from pagetide.sources.topics import read_topic
 
 TOPIC_TABLES = {"input": "input_topic", "processed": "processed_topic"}
@@ -39,9 +39,17 @@ def store_writes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_page_store(spark, session.table_path(tables_dir, "page_store"))
 
 
-def stored(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored pages: the latest write per (date_hour, user_id, created_at, page_id)."""
-    return stored_pages(store_writes(spark, tables_dir))
+def stored(spark: SparkSession, tables_dir: str, snapshot_dir: str | None = None) -> DataFrame:
+    """Stored pages: the latest write per (date_hour, user_id, created_at, page_id).
+
+    With ``snapshot_dir`` (a folder written by ``page_store_compaction``), only
+    the writes made after the snapshot are resolved.
+    """
+    writes = store_writes(spark, tables_dir)
+    if snapshot_dir is None:
+        return stored_pages(writes)
+    snapshot = read_page_store(spark, session.table_path(snapshot_dir, "page_store"))
+    return stored_pages_since(snapshot, writes)
 
 
 def report_runs(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -244,6 +244,6 @@ def page_id_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.page_id_collisions(stored_pages(writes), writes)
 
 
-def user_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+def user_name_variants(spark: SparkSession, tables_dir: str, snapshot_dir: str | None = None) -> DataFrame:
     """User ids stored under two or more names."""
-    return audits.user_name_variants(stored_pages(inputs.store_writes(spark, tables_dir)))
+    return audits.user_name_variants(inputs.stored(spark, tables_dir, snapshot_dir))

@@ -168,20 +168,22 @@ def run_windows(runs: DataFrame) -> DataFrame:
     )
 
 
-def _inputs(spark: SparkSession, tables_dir: str):
+def _inputs(spark: SparkSession, tables_dir: str, snapshot_dir: str | None):
     """(run windows, their row count, stored pages with their hour)."""
     runs = inputs.report_runs(spark, tables_dir)
-    pages = inputs.stored(spark, tables_dir)
+    pages = inputs.stored(spark, tables_dir, snapshot_dir)
     pages = pages.withColumn("hour_start", F.date_trunc("hour", F.col("created_at")))
     windows = run_windows(runs)
     rows = windows.count()
     return (F.broadcast(windows) if rows <= MAX_BROADCAST_ROWS else windows), rows, pages
 
 
-def domain_hour_stats_backfill(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+def domain_hour_stats_backfill(
+    spark: SparkSession, tables_dir: str, store_dir: str | None = None, snapshot_dir: str | None = None,
+) -> DataFrame:
     """Replay every report run into the hourly domain table; returns the table as left."""
     store = store_dir or session.new_run_dir(spark, "domain_hour_stats_backfill")
-    windows, _, pages = _inputs(spark, tables_dir)
+    windows, _, pages = _inputs(spark, tables_dir, snapshot_dir)
     per_hour = pages.groupBy("hour_start", "date_hour", "domain").agg(F.count(F.lit(1)).alias("count_pages"))
     rows = per_hour.join(windows, "hour_start").select(
         "date_hour", "domain", "count_pages", F.lit(False).alias("is_marker"), "run_order")
@@ -192,10 +194,12 @@ def domain_hour_stats_backfill(spark: SparkSession, tables_dir: str, store_dir:
     return read_domain_hour_stats(spark, store)
 
 
-def bot_stats_backfill(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+def bot_stats_backfill(
+    spark: SparkSession, tables_dir: str, store_dir: str | None = None, snapshot_dir: str | None = None,
+) -> DataFrame:
     """Replay every report run into the bot table; one row per window and domain with bots."""
     store = store_dir or session.new_run_dir(spark, "bot_stats_backfill")
-    windows, _, pages = _inputs(spark, tables_dir)
+    windows, _, pages = _inputs(spark, tables_dir, snapshot_dir)
     per_hour = reports.bot_pages(pages).groupBy("hour_start", "domain").agg(F.count(F.lit(1)).alias("n"))
     rows = per_hour.join(windows, "hour_start").groupBy("run_order", "time_start", "time_end", "domain").agg(
         F.sum("n").alias("count_bots")).withColumn("is_marker", F.lit(False))
@@ -206,7 +210,10 @@ def bot_stats_backfill(spark: SparkSession, tables_dir: str, store_dir: str | No
     return read_bot_domain_stats(spark, store)
 
 
-def top_users_backfill(spark: SparkSession, tables_dir: str, store_dir: str | None = None, k: int = 20) -> DataFrame:
+def top_users_backfill(
+    spark: SparkSession, tables_dir: str, store_dir: str | None = None, k: int = 20,
+    snapshot_dir: str | None = None,
+) -> DataFrame:
     """Replay every report run into the top-user table; the top k per distinct window.
 
     Users are ranked per run on counts alone (a top-k per run partition, which
@@ -215,7 +222,7 @@ def top_users_backfill(spark: SparkSession, tables_dir: str, store_dir: str | No
     bound known from the run table before anything is computed.
     """
     store = store_dir or session.new_run_dir(spark, "top_users_backfill")
-    windows, window_rows, pages = _inputs(spark, tables_dir)
+    windows, window_rows, pages = _inputs(spark, tables_dir, snapshot_dir)
     per_hour = pages.groupBy("hour_start", "user_id", "user_name").agg(F.count(F.lit(1)).alias("n"))
     per_run = per_hour.join(windows, "hour_start").groupBy("run_order", "time_start", "time_end", "user_id", "user_name").agg(
         F.sum("n").alias("page_count"))

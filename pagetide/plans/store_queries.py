@@ -9,14 +9,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagetide.plans import inputs
 from pagetide.plans.inputs import store_writes
 from pagetide.operators import lookups, reports
 from pagetide.sources.store import page_table_from_store, stored_pages
 
 
-def page_store_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The hour-keyed table as the store returns it: one row per key, its latest write."""
-    return stored_pages(store_writes(spark, tables_dir))
+def page_store_scan(spark: SparkSession, tables_dir: str, snapshot_dir: str | None = None) -> DataFrame:
+    """The hour-keyed table as the store returns it: one row per key, its latest write.
+
+    ``snapshot_dir``, a compaction's output, limits key resolution to newer writes.
+    """
+    return inputs.stored(spark, tables_dir, snapshot_dir)
 
 
 def report_window_pages(spark: SparkSession, tables_dir: str, as_of) -> DataFrame:
@@ -63,9 +67,9 @@ def top_users(spark: SparkSession, tables_dir: str, as_of) -> DataFrame:
     return reports.top_users(window_stored_pages(spark, tables_dir, as_of), as_of)
 
 
-def domains_by_hour_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def domains_by_hour_report(spark: SparkSession, tables_dir: str, snapshot_dir: str | None = None) -> DataFrame:
     """Hourly report document over every stored hour."""
-    return reports.domains_by_hour_report(page_store_scan(spark, tables_dir))
+    return reports.domains_by_hour_report(page_store_scan(spark, tables_dir, snapshot_dir))
 
 
 def bots_report(spark: SparkSession, tables_dir: str, as_of) -> DataFrame:

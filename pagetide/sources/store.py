@@ -37,6 +37,23 @@ def stored_pages(writes: DataFrame) -> DataFrame:
     return resolve_store(writes).select(*STORED_PAGE_COLUMNS)
 
 
+def stored_pages_since(snapshot: DataFrame, writes: DataFrame) -> DataFrame:
+    """Stored pages from a compacted snapshot plus the writes made after it.
+
+    ``snapshot`` holds one row per key with its write_seq (the output of a
+    compaction); ``writes`` is the write log, of which only rows newer than the
+    snapshot's last write are resolved.  Snapshot rows whose key was written
+    again are dropped by an anti-join on the key, which adaptive execution
+    turns into a broadcast when the new writes are few, so the snapshot itself
+    is read without a shuffle.
+    """
+    last = snapshot.agg(F.max("write_seq")).first()[0]
+    tail = writes if last is None else writes.where(F.col("write_seq") > F.lit(last))
+    rewritten = resolve_store(tail)
+    kept = snapshot.join(rewritten.select(*PAGE_TIME_KEY), PAGE_TIME_KEY, "left_anti")
+    return kept.select(*STORED_PAGE_COLUMNS).unionByName(rewritten.select(*STORED_PAGE_COLUMNS))
+
+
 def page_table_from_store(writes: DataFrame, table: str) -> DataFrame:
     """One of the four page tables as the store's writes leave it.
 

@@ -85,3 +85,12 @@ def test_parse_and_checks_run_in_generated_code(spark, sf_dir):
     plan = plan_text(df)
     assert plan.count(") Generate") == 3
     assert "BatchEvalPython" not in plan
+
+
+def test_snapshot_is_read_without_a_shuffle(spark, sf_dir):
+    out = tempfile.mkdtemp(prefix="run-", dir=spark.conf.get("spark.checkpoint.dir"))
+    page_store_jobs.page_store_compaction(spark, sf_dir, out).count()
+    df = inputs.stored(spark, sf_dir, snapshot_dir=out)
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("\n   Union")[0]
+    assert final.count("Exchange") == 1

@@ -77,3 +77,23 @@ def test_queries_over_a_compacted_store_match(spark, sf_dir):
     for job in [lambda d: q.page_store_scan(spark, d), lambda d: q.top_users(spark, d, AS_OF),
                 lambda d: q.pages_in_hour(spark, d, "2026-03-10-14"), lambda d: q.page_by_id(spark, d, "40000955")]:
         assert sorted(spark_rows(job(out)), key=sort_key) == sorted(spark_rows(job(sf_dir)), key=sort_key)
+
+
+def test_snapshot_plus_newer_writes_equals_full_resolution(spark, sf_dir, odd_dir):
+    import tempfile
+
+    from pagetide.plans import inputs
+    from pagetide.sources.store import resolve_store, stored_pages, stored_pages_since
+    from tests.compare import spark_rows, sort_key
+
+    for folder in (sf_dir, odd_dir):
+        writes = inputs.store_writes(spark, folder)
+        middle = writes.approxQuantile("write_seq", [0.5], 0.0)[0]
+        out = tempfile.mkdtemp(prefix="run-", dir=spark.conf.get("spark.checkpoint.dir"))
+        resolve_store(writes.where(f"write_seq <= {middle}")).write.parquet(f"{out}/page_store.parquet")
+        snapshot = spark.read.parquet(f"{out}/page_store.parquet")
+        got = sorted(spark_rows(stored_pages_since(snapshot, writes)), key=sort_key)
+        assert got == sorted(spark_rows(stored_pages(writes)), key=sort_key)
+        assert sorted(spark_rows(inputs.stored(spark, folder, snapshot_dir=out)), key=sort_key) == got
+        with_snapshot = q.domains_by_hour_report(spark, folder, snapshot_dir=out)
+        assert spark_rows(with_snapshot) == spark_rows(q.domains_by_hour_report(spark, folder))
