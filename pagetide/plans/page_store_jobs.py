@@ -91,25 +91,99 @@ def page_table_log(spark: SparkSession, target: str, table: str) -> DataFrame:
     return logtables.read_log(spark, f"{target}/{table}", f"{PAGE_LOG_SCHEMA}, {folder}")
 
 
+def _latest_first() -> list:
+    return [F.col("arrival").desc(), F.col("commit").desc()]
+
+
+def _table_columns(table: str) -> list[str]:
+    return [*PAGE_COLUMNS, "date_hour", "is_bot"] if table == "pages_by_time" else list(PAGE_COLUMNS)
+
+
 def resolve_page_table(log: DataFrame, table: str) -> DataFrame:
     """The latest arrival per key of a page table's log."""
-    order = [F.col("arrival").desc(), F.col("commit").desc()]
-    resolved = latest_per_key(log, PAGE_TABLE_KEYS[table], order)
-    if table == "pages_by_time":
-        return resolved.select(*PAGE_COLUMNS, "date_hour", "is_bot")
-    return resolved.select(*PAGE_COLUMNS)
+    return latest_per_key(log, PAGE_TABLE_KEYS[table], _latest_first()).select(*_table_columns(table))
+
+
+# ----- snapshots: resolved copies of the page tables, so reads resolve only newer writes -----
+
+SNAPSHOTS = "snapshots"
+
+
+def compact_page_tables(spark: SparkSession, store_dir: str) -> str | None:
+    """Write a resolved snapshot of all four tables, covering every commit so far.
+
+    The snapshot keeps each row's arrival, so later reads can still settle a key
+    against writes that arrive after it with older arrival times.  It lands in
+    ``snapshots/<last commit>/`` and counts only once its completion marker is
+    written; nothing is deleted.  Returns the last commit covered, or None for
+    an empty store.
+    """
+    logs = {table: page_table_log(spark, store_dir, table) for table in PAGE_TABLE_KEYS}
+    upto = max((log.agg(F.max("commit")).first()[0] or "" for log in logs.values()), default="")
+    if not upto:
+        return None
+    base = f"{store_dir}/{SNAPSHOTS}/{upto}"
+    for table, log in logs.items():
+        folder = "day" if table == "pages_by_time" else "bucket"
+        keys = PAGE_TABLE_KEYS[table]
+        resolved = latest_per_key(log.where(F.col("commit") <= F.lit(upto)), keys, _latest_first())
+        resolved.repartitionByRange(folder, *keys).write.partitionBy(folder).parquet(f"{base}/{table}")
+    spark.createDataFrame([(upto,)], "upto STRING").write.parquet(f"{base}/_complete")
+    return upto
+
+
+def latest_snapshot(spark: SparkSession, store_dir: str) -> str | None:
+    """The last commit covered by the newest complete snapshot, if any."""
+    root = f"{store_dir}/{SNAPSHOTS}"
+    if not logtables.path_exists(spark, root):
+        return None
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [status.getPath().getName() for status in fs.listStatus(path) if status.isDirectory()]
+    complete = [n for n in names if logtables.path_exists(spark, f"{root}/{n}/_complete/_SUCCESS")]
+    return max(complete) if complete else None
+
+
+def current_rows(spark: SparkSession, target: str, table: str, condition=None) -> DataFrame:
+    """A stored page table's current rows, optionally only those matching ``condition``.
+
+    Without a snapshot the whole log is resolved.  With one, only newer commits
+    are resolved; snapshot rows whose key was not written again pass through an
+    anti-join (broadcast by adaptive execution when the new writes are few), and
+    the few contested keys are settled by arrival.
+    """
+    log = page_table_log(spark, target, table)
+    if condition is not None:
+        log = log.where(condition)
+    upto = latest_snapshot(spark, target)
+    if upto is None:
+        return resolve_page_table(log, table)
+    folder = "day STRING" if table == "pages_by_time" else "bucket INT"
+    snapshot = spark.read.schema(f"{PAGE_LOG_SCHEMA}, commit STRING, {folder}").parquet(
+        f"{target}/{SNAPSHOTS}/{upto}/{table}")
+    if condition is not None:
+        snapshot = snapshot.where(condition)
+    keys = PAGE_TABLE_KEYS[table]
+    newer = latest_per_key(log.where(F.col("commit") > F.lit(upto)), keys, _latest_first())
+    newer_keys = newer.select(*keys)
+    untouched = snapshot.join(newer_keys, keys, "left_anti")
+    contested = snapshot.join(newer_keys, keys, "left_semi").unionByName(newer)
+    settled = latest_per_key(contested, keys, _latest_first())
+    columns = _table_columns(table)
+    return untouched.select(*columns).unionByName(settled.select(*columns))
 
 
 def read_page_table(spark: SparkSession, target: str, table: str, lookup=None) -> DataFrame:
     """One stored page table; ``lookup`` (a value of its partition key) prunes to one folder."""
-    log = page_table_log(spark, target, table)
+    condition = None
     if lookup is not None:
         if table == "pages_by_time":
-            log = log.where((F.col("day") == day_of(F.lit(lookup))) & (F.col("date_hour") == F.lit(lookup)))
+            condition = (F.col("day") == day_of(F.lit(lookup))) & (F.col("date_hour") == F.lit(lookup))
         else:
             key = PARTITION_COLUMN[table]
-            log = log.where((F.col("bucket") == bucket_of(F.lit(lookup))) & (F.col(key) == F.lit(lookup)))
-    return resolve_page_table(log, table)
+            condition = (F.col("bucket") == bucket_of(F.lit(lookup))) & (F.col(key) == F.lit(lookup))
+    return current_rows(spark, target, table, condition)
 
 
 def read_page_tables_long(spark: SparkSession, target: str) -> DataFrame:

@@ -143,9 +143,8 @@ def report_on_store(spark: SparkSession, store_dir: str, as_of, reports_dir: str
     """
     session.configure(spark)
     start, end = report_window(as_of)
-    log = page_store_jobs.page_table_log(spark, store_dir, "pages_by_time").where(
-        (F.col("created_at") >= F.lit(start)) & (F.col("created_at") < F.lit(end)))
-    window_pages = page_store_jobs.resolve_page_table(log, "pages_by_time").persist()
+    in_window = (F.col("created_at") >= F.lit(start)) & (F.col("created_at") < F.lit(end))
+    window_pages = page_store_jobs.current_rows(spark, store_dir, "pages_by_time", in_window).persist()
     try:
         store_report_run(spark, window_pages, as_of, reports_dir)
     finally:

@@ -5,7 +5,8 @@ one callback, so the tables advance together; a replayed batch appends an
 identical copy that resolves to the same tables.  Records without a page id,
 user id, domain, hour or parsable time are counted as rejected, not stored.
 Rows offered to each table are logged per batch.  Optionally, running page
-counts per hour and domain are refreshed for the hours each batch touched.
+counts per hour and domain are refreshed for the hours each batch touched, and
+a resolved snapshot of the tables is written every few batches.
 """
 
 from __future__ import annotations
@@ -35,10 +36,8 @@ def refresh_hour_counts(spark: SparkSession, store_dir: str, hours: list[str], c
     if not hours:
         return
     days = sorted({hour[:10] for hour in hours})
-    log = page_store_jobs.page_table_log(spark, store_dir, "pages_by_time").where(
-        F.col("day").isin(days) & F.col("date_hour").isin(hours)
-    )
-    stored = page_store_jobs.resolve_page_table(log, "pages_by_time")
+    touched = F.col("day").isin(days) & F.col("date_hour").isin(hours)
+    stored = page_store_jobs.current_rows(spark, store_dir, "pages_by_time", touched)
     counts = stored.groupBy("date_hour", "domain").agg(F.count(F.lit(1)).alias("count_pages"))
     logtables.append(counts, f"{store_dir}/domain_hour_counts", commit=commit)
 
@@ -50,7 +49,9 @@ def hour_counts(spark: SparkSession, store_dir: str) -> DataFrame:
     return log.join(latest, ["date_hour", "commit"]).select("date_hour", "domain", "count_pages")
 
 
-def process_batch(batch: DataFrame, batch_id: int, store_dir: str, keep_hour_counts: bool) -> None:
+def process_batch(
+    batch: DataFrame, batch_id: int, store_dir: str, keep_hour_counts: bool, compact_every: int | None = None,
+) -> None:
     spark = batch.sparkSession
 
     def recount(accepted: DataFrame) -> None:
@@ -59,19 +60,27 @@ def process_batch(batch: DataFrame, batch_id: int, store_dir: str, keep_hour_cou
 
     stats = page_store_jobs.store_records(batch, store_dir, batch_id, recount if keep_hour_counts else None)
     LOG.info("batch %s: %s", batch_id, stats)
+    if compact_every and (batch_id + 1) % compact_every == 0:
+        upto = page_store_jobs.compact_page_tables(spark, store_dir)
+        LOG.info("batch %s: snapshot up to commit %s", batch_id, upto)
 
 
 def start_writer(
     spark: SparkSession, topic_path: str, store_dir: str, checkpoint: str,
     available_now: bool = True, interval: str | None = None,
     keep_hour_counts: bool = False, max_files_per_trigger: int | None = None, kafka_servers: str | None = None,
+    compact_every: int | None = None,
 ) -> StreamingQuery:
     """Stream the clean topic at ``topic_path`` (or the Kafka topic of that name)
-    into the page tables under ``store_dir``."""
+    into the page tables under ``store_dir``.
+
+    ``compact_every`` writes a resolved snapshot of the tables after every that
+    many micro-batches, so reads keep resolving only recent writes.
+    """
     session.configure(spark)
     records = topic_stream(spark, topic_path, kafka_servers, max_files_per_trigger=max_files_per_trigger)
     writer = records.writeStream.foreachBatch(
-        lambda batch, batch_id: process_batch(batch, batch_id, store_dir, keep_hour_counts)
+        lambda batch, batch_id: process_batch(batch, batch_id, store_dir, keep_hour_counts, compact_every)
     ).option("checkpointLocation", checkpoint)
     return with_trigger(writer, available_now, interval).start()
 

@@ -125,7 +125,7 @@ def test_split_and_reordered_delivery_give_the_same_tables(spark):
 
 def test_consecutive_report_runs(spark):
     _, store = stored(spark, [EVENTS])
-    pages = page_store_jobs.resolve_page_table(page_store_jobs.page_table_log(spark, store, "pages_by_time"), "pages_by_time")
+    pages = page_store_jobs.current_rows(spark, store, "pages_by_time")
     reports_dir = os.path.join(store, "reports")
     for as_of in [AS_OF, "2024-12-01 18:20:00", "2024-12-01 18:20:00"]:
         report_jobs.store_report_run(spark, reports.window_filter(pages, as_of), as_of, reports_dir)
@@ -143,7 +143,7 @@ def test_late_event_replaces_its_users_top_row(spark):
     without, store = stored(spark, [[e for e in EVENTS if e[0] != 8]])
     reports_dir = os.path.join(store, "reports")
     def run():
-        pages = page_store_jobs.resolve_page_table(page_store_jobs.page_table_log(spark, store, "pages_by_time"), "pages_by_time")
+        pages = page_store_jobs.current_rows(spark, store, "pages_by_time")
         report_jobs.store_report_run(spark, reports.window_filter(pages, AS_OF), AS_OF, reports_dir)
         return report_jobs.read_top_users_stats(spark, reports_dir).where("user_id = '9'").collect()
     assert [r.page_count for r in run()] == [1]

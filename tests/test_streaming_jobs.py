@@ -89,10 +89,11 @@ def test_writer_tables_do_not_depend_on_batching_or_replay(spark, sf_dir):
     topic = split_topic(spark, sf_dir, 4)
     run = fresh(spark)
     query = writer.start_writer(spark, topic, f"{run}/store", f"{run}/checkpoint", max_files_per_trigger=1,
-                                keep_hour_counts=True)
+                                keep_hour_counts=True, compact_every=2)
     query.awaitTermination()
     counts = page_store_jobs.batch_row_counts(spark, f"{run}/store").collect()
     assert len({row.batch_id for row in counts}) == 4
+    assert page_store_jobs.latest_snapshot(spark, f"{run}/store") is not None
     con = duck(sf_dir)
     stored = page_store_jobs.read_page_tables_long(spark, f"{run}/store")
     assert_same(stored, con, topic_sql.STORE_PROCESSED_RECORDS_SQL.format())
@@ -175,3 +176,21 @@ def test_hourly_report_over_the_writers_store(spark, sf_dir):
     writer.start_writer(spark, topic, f"{run}/store", f"{run}/checkpoint", max_files_per_trigger=1).awaitTermination()
     got = report_jobs.report_on_store(spark, f"{run}/store", as_of, f"{run}/reports")
     assert_same(got, duck(sf_dir), report_sql.CLEAN_TOPIC_TO_REPORTS_SQL.format(start=start, end=end))
+
+
+def test_snapshots_keep_tables_exact_when_older_arrivals_come_later(spark, sf_dir):
+    records = inputs.topic(spark, sf_dir, "processed")
+    middle = records.approxQuantile("topic_offset", [0.5], 0.0)[0]
+    later, earlier = records.where(f"topic_offset > {middle}"), records.where(f"topic_offset <= {middle}")
+    store = fresh(spark) + "/store"
+    con = duck(sf_dir)
+    want = topic_sql.STORE_PROCESSED_RECORDS_SQL.format()
+    page_store_jobs.store_records(later, store, 0)
+    assert page_store_jobs.compact_page_tables(spark, store) == page_store_jobs.latest_snapshot(spark, store)
+    page_store_jobs.store_records(earlier, store, 1)
+    assert_same(page_store_jobs.read_page_tables_long(spark, store), con, want)
+    page_store_jobs.compact_page_tables(spark, store)
+    page_store_jobs.store_records(earlier, store, 2)
+    assert_same(page_store_jobs.read_page_tables_long(spark, store), con, want)
+    one = page_store_jobs.read_page_table(spark, store, "pages_by_user", lookup="7300002").count()
+    assert one == page_store_jobs.read_page_table(spark, store, "pages_by_user").where("user_id = '7300002'").count()
