@@ -50,7 +50,7 @@ def test_encode_then_decode_preserves_fields(spark, rows):
 
 def test_encoded_values_are_json_objects_in_field_order(spark, sf_dir):
     order = ["page_id", "page_title", "user_name", "user_id", "is_bot", "domain", "created_at", "date_hour", "key"]
-    for row in clean.encode_clean_records(clean.clean_events(inputs.topic(spark, sf_dir, "input"))).limit(200).collect():
+    for row in clean.encode_clean_records(clean.clean_events(inputs.topic(spark, sf_dir, "input"))).collect():
         keys = list(json.loads(row.value))
         assert keys == [k for k in order if k in keys]
 
