@@ -22,7 +22,7 @@ def test_window_filter_reaches_the_scan(spark, sf_dir):
 
 
 @pytest.mark.parametrize("job,column", [
-    (lambda s, d: store_queries.page_by_id(s, d, "40000955"), "page_id"),
+    (lambda s, d: store_queries.page_by_id(s, d, "40000624"), "page_id"),
     (lambda s, d: store_queries.pages_by_user(s, d, "7300002"), "user_id"),
     (lambda s, d: store_queries.pages_in_hour(s, d, "2026-03-10-14"), "date_hour"),
     (lambda s, d: store_queries.domain_page_count(s, d, "en.wikiverse.example"), "domain"),
@@ -40,7 +40,7 @@ def test_stored_table_lookup_prunes_to_one_folder(spark, sf_dir):
     store = tempfile.mkdtemp(prefix="run-", dir=spark.conf.get("spark.checkpoint.dir"))
     rows = page_store_jobs.record_rows(page_store_jobs.accepted_records(inputs.topic(spark, sf_dir, "processed")))
     page_store_jobs.write_page_tables(rows, store)
-    for table, value in [("pages_by_id", "40000955"), ("pages_by_user", "7300002"), ("pages_by_time", "2026-03-10-14")]:
+    for table, value in [("pages_by_id", "40000624"), ("pages_by_user", "7300002"), ("pages_by_time", "2026-03-10-14")]:
         df = page_store_jobs.read_page_table(spark, store, table, lookup=value)
         df.collect()
         text = plan_text(df)

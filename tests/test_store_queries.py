@@ -15,7 +15,7 @@ START, END = (format_bound(b) for b in report_window(AS_OF))
 PARAMS = dict(
     start=START, end=END, low="2026-03-10-05", high="2026-03-10-10",
     from_hour="2026-03-10-05", to_hour="2026-3-10-10",
-    page_id="40000955", user_id="7300002", date_hour="2026-03-10-14", domain="en.wikiverse.example",
+    page_id="40000624", user_id="7300002", date_hour="2026-03-10-14", domain="en.wikiverse.example",
 )
 
 CASES = [
@@ -31,7 +31,7 @@ CASES = [
     ("domains_by_hour_report", lambda s, d: q.domains_by_hour_report(s, d), sql.DOMAINS_BY_HOUR_REPORT_SQL, True),
     ("bots_report", lambda s, d: q.bots_report(s, d, AS_OF), sql.BOTS_REPORT_SQL, True),
     ("top_users_report", lambda s, d: q.top_users_report(s, d, AS_OF), sql.TOP_USERS_REPORT_SQL, True),
-    ("page_by_id", lambda s, d: q.page_by_id(s, d, "40000955"), sql.PAGE_BY_ID_SQL, False),
+    ("page_by_id", lambda s, d: q.page_by_id(s, d, "40000624"), sql.PAGE_BY_ID_SQL, False),
     ("pages_by_user", lambda s, d: q.pages_by_user(s, d, "7300002"), sql.PAGES_BY_USER_SQL, True),
     ("pages_in_hour", lambda s, d: q.pages_in_hour(s, d, "2026-03-10-14"), sql.PAGES_IN_HOUR_SQL, True),
     ("domain_pages", lambda s, d: q.domain_pages(s, d, "en.wikiverse.example"), sql.DOMAIN_PAGES_SQL, True),
@@ -54,7 +54,8 @@ def test_unknown_lookups_are_empty_with_schema(spark, sf_dir):
     assert missing.count() == 0
     assert missing.columns == ["page_id", "user_id", "user_name", "domain", "page_title", "created_at"]
     assert q.domain_page_count(spark, sf_dir, "none.example").collect()[0]["count"] == 0
-    assert q.page_by_id(spark, sf_dir, " 40000955").count() == 0
+    assert q.page_by_id(spark, sf_dir, " 40000624").count() == 0
+    assert q.page_by_id(spark, sf_dir, "40000624").count() == 1
 
 
 def test_inverted_range_is_empty_and_bad_bound_raises(spark, sf_dir):
@@ -75,7 +76,7 @@ def test_queries_over_a_compacted_store_match(spark, sf_dir):
     page_store_jobs.page_store_compaction(spark, sf_dir, out).count()
     assert os.path.isdir(os.path.join(out, "page_store.parquet"))
     for job in [lambda d: q.page_store_scan(spark, d), lambda d: q.top_users(spark, d, AS_OF),
-                lambda d: q.pages_in_hour(spark, d, "2026-03-10-14"), lambda d: q.page_by_id(spark, d, "40000955")]:
+                lambda d: q.pages_in_hour(spark, d, "2026-03-10-14"), lambda d: q.page_by_id(spark, d, "40000624")]:
         assert sorted(spark_rows(job(out)), key=sort_key) == sorted(spark_rows(job(sf_dir)), key=sort_key)
 
 
