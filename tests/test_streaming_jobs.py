@@ -194,3 +194,10 @@ def test_snapshots_keep_tables_exact_when_older_arrivals_come_later(spark, sf_di
     assert_same(page_store_jobs.read_page_tables_long(spark, store), con, want)
     one = page_store_jobs.read_page_table(spark, store, "pages_by_user", lookup="7300002").count()
     assert one == page_store_jobs.read_page_table(spark, store, "pages_by_user").where("user_id = '7300002'").count()
+    from pagetide.functions.times import format_bound, report_window
+    from pagetide.plans import report_jobs, report_sql
+
+    as_of = "2026-03-17 12:34:56"
+    start, end = (format_bound(b) for b in report_window(as_of))
+    reported = report_jobs.report_on_store(spark, store, as_of, fresh(spark) + "/reports")
+    assert_same(reported, con, report_sql.CLEAN_TOPIC_TO_REPORTS_SQL.format(start=start, end=end))
