@@ -201,3 +201,14 @@ def test_snapshots_keep_tables_exact_when_older_arrivals_come_later(spark, sf_di
     start, end = (format_bound(b) for b in report_window(as_of))
     reported = report_jobs.report_on_store(spark, store, as_of, fresh(spark) + "/reports")
     assert_same(reported, con, report_sql.CLEAN_TOPIC_TO_REPORTS_SQL.format(start=start, end=end))
+
+
+def test_writer_recovers_from_a_stop_between_table_writes(spark, sf_dir):
+    run = fresh(spark)
+    store = f"{run}/store"
+    rows = page_store_jobs.record_rows(page_store_jobs.accepted_records(inputs.topic(spark, sf_dir, "processed")))
+    for table in ["pages_by_id", "pages_by_user"]:
+        page_store_jobs.write_page_table(rows, store, table)
+    # The batch stopped after two of its four writes; the restarted stream runs it again.
+    writer.start_writer(spark, os.path.join(sf_dir, "processed_topic.parquet"), store, f"{run}/checkpoint").awaitTermination()
+    assert_same(page_store_jobs.read_page_tables_long(spark, store), duck(sf_dir), topic_sql.STORE_PROCESSED_RECORDS_SQL.format())
