@@ -124,7 +124,10 @@ class WordEncoder:
             return self._known(body.encode()) + self._known(text[len(body):].encode())
         else:
             text = text.lower() if text.isascii() else self.tokenizer.normalizer.normalize_str(text)
-            ids = self.ranked.encode_ordinary(text + "\0")
+            if text.isalpha():
+                ids = self.ranked.encode_ordinary(text + "\0")
+            else:  # some capitals become a letter and an accent
+                ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return array("I", ids).tobytes()
 
     def _known(self, word: bytes) -> bytes:
