@@ -117,17 +117,14 @@ class WordEncoder:
 
     def _word(self, word: bytes) -> bytes:
         text = word.decode()
-        body = text.rstrip(SYMBOLS)
+        lower = text.lower() if text.isascii() else self.tokenizer.normalizer.normalize_str(text)
+        body = lower.rstrip(SYMBOLS)
         if not body.isalpha():
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        elif len(body) < len(text):  # the pre-tokeniser splits symbols from letters
-            return self._known(body.encode()) + self._known(text[len(body):].encode())
+        elif len(body) < len(lower):  # the pre-tokeniser splits symbols from letters
+            return self._known(body.encode()) + self._known(lower[len(body):].encode())
         else:
-            text = text.lower() if text.isascii() else self.tokenizer.normalizer.normalize_str(text)
-            if text.isalpha():
-                ids = self.ranked.encode_ordinary(text + "\0")
-            else:  # some capitals become a letter and an accent
-                ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+            ids = self.ranked.encode_ordinary(lower + "\0")
         return array("I", ids).tobytes()
 
     def _known(self, word: bytes) -> bytes:
