@@ -22,9 +22,16 @@ def parse_once(df: DataFrame, text: Column, name: str = "doc") -> DataFrame:
     projection that parses it, which would parse the text again for every
     predicate.  A generator is a barrier to that rewrite, so parsing through
     ``inline(array(struct(...)))`` keeps one parse per row.
+
+    The parser stops after the first JSON value, so the text is parsed as the
+    first element of an array that must go on with an end mark and nothing else;
+    text with anything after its value reads as null.
     """
-    parsed = F.struct(F.try_parse_json(text).alias(name))
-    return df.select("*", F.inline(F.array(parsed)))
+    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
+    parsed = df.select("*", F.inline(F.array(F.struct(framed.alias("_framed")))))
+    whole = (F.try_variant_get("_framed", "$[1]", "string") == "end") & F.try_variant_get("_framed", "$[2]", "variant").isNull()
+    value = F.when(whole, F.try_variant_get("_framed", "$[0]", "variant"))
+    return parsed.select(*df.columns, F.inline(F.array(F.struct(value.alias(name)))))
 
 
 def materialize(df: DataFrame, keep: list, columns: dict[str, Column]) -> DataFrame:

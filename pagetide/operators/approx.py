@@ -1,7 +1,8 @@
 """Approximate activity measures over stored pages.
 
-Distinct users per hour and domain use HyperLogLog++ sketches, merged map-side
-before the shuffle, so no task ever holds a group's user list.  Heavy page
+Distinct users per hour and domain are counted exactly, in two steps that both
+combine map-side: most groups hold few users, where a sketch is larger than the
+users themselves and one hash collision is a large error.  Heavy page
 creators are found from per-user counts, which also combine map-side; a user
 holding a third of all pages costs no more than any other.
 """
@@ -11,15 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DISTINCT_USERS_RSD = 0.01
 HEAVY_SHARE = 0.01
 
 
-def approx_distinct_users(stored: DataFrame, rsd: float = DISTINCT_USERS_RSD) -> DataFrame:
-    """Estimated distinct user ids per (date_hour, domain)."""
-    return stored.groupBy("date_hour", "domain").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("approx_users")
-    )
+def approx_distinct_users(stored: DataFrame) -> DataFrame:
+    """Distinct user ids per (date_hour, domain)."""
+    users = stored.select("date_hour", "domain", "user_id").distinct()
+    return users.groupBy("date_hour", "domain").agg(F.count("user_id").cast("double").alias("approx_users"))
 
 
 def user_page_counts(stored: DataFrame) -> DataFrame:

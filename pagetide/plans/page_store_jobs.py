@@ -14,6 +14,7 @@ merged records, which have tier 1.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,6 +78,8 @@ def write_page_tables(rows: DataFrame, target: str, commit: str | None = None) -
             write_page_table(cached, target, table, commit)
     finally:
         cached.unpersist()
+    done = rows.sparkSession.range(1).select(F.lit(len(PAGE_TABLE_KEYS)).alias("tables"))
+    logtables.append(done, f"{target}/{FINISHED}", commit=commit)
     return commit
 
 
@@ -107,33 +110,59 @@ def resolve_page_table(log: DataFrame, table: str) -> DataFrame:
 # ----- snapshots: resolved copies of the page tables, so reads resolve only newer writes -----
 
 SNAPSHOTS = "snapshots"
+FINISHED = "finished_commits"
 
 
-def compact_page_tables(spark: SparkSession, store_dir: str) -> str | None:
-    """Write a resolved snapshot of all four tables, covering every commit so far.
+def finished_commits(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Commits whose rows are in all four tables."""
+    return logtables.read_log(spark, f"{store_dir}/{FINISHED}", "tables INT").select("commit").distinct()
+
+
+def snapshot_commits(spark: SparkSession, store_dir: str, snapshot: str) -> DataFrame:
+    """The commits that a snapshot contains."""
+    return spark.read.schema("commit STRING").parquet(f"{store_dir}/{SNAPSHOTS}/{snapshot}/_complete")
+
+
+def _snapshot_rows(spark: SparkSession, store_dir: str, snapshot: str, table: str) -> DataFrame:
+    folder = "day STRING" if table == "pages_by_time" else "bucket INT"
+    return spark.read.schema(f"{PAGE_LOG_SCHEMA}, commit STRING, {folder}").parquet(
+        f"{store_dir}/{SNAPSHOTS}/{snapshot}/{table}")
+
 
-    The snapshot keeps each row's arrival, so later reads can still settle a key
-    against writes that arrive after it with older arrival times.  It lands in
-    ``snapshots/<last commit>/`` and counts only once its completion marker is
-    written; nothing is deleted.  Returns the last commit covered, or None for
-    an empty store.
+def compact_page_tables(spark: SparkSession, store_dir: str) -> str | None:
+    """Write a resolved snapshot of all four tables from the previous one and the commits finished since.
+
+    A snapshot lists the commits it contains, and readers add every other one,
+    so writes that are under way, or that other machines' clocks date earlier,
+    are never lost.  Rows keep their arrival, which settles keys written again.
+    Each attempt has a folder of its own that counts once its list is written;
+    nothing is deleted.  Returns the newest snapshot, or None without a
+    finished commit.
     """
-    logs = {table: page_table_log(spark, store_dir, table) for table in PAGE_TABLE_KEYS}
-    upto = max((log.agg(F.max("commit")).first()[0] or "" for log in logs.values()), default="")
-    if not upto:
-        return None
-    base = f"{store_dir}/{SNAPSHOTS}/{upto}"
-    for table, log in logs.items():
+    before = latest_snapshot(spark, store_dir)
+    finished = finished_commits(spark, store_dir)
+    new = finished if before is None else finished.join(snapshot_commits(spark, store_dir, before), "commit", "left_anti")
+    new = session.checkpointed(new)
+    if new.isEmpty():
+        return before
+    number = 1 + int(before.split("-")[0]) if before else 1
+    name = f"{number:012d}-{uuid.uuid4().hex[:8]}"
+    base = f"{store_dir}/{SNAPSHOTS}/{name}"
+    for table, keys in PAGE_TABLE_KEYS.items():
         folder = "day" if table == "pages_by_time" else "bucket"
-        keys = PAGE_TABLE_KEYS[table]
-        resolved = latest_per_key(log.where(F.col("commit") <= F.lit(upto)), keys, _latest_first())
-        resolved.repartitionByRange(folder, *keys).write.partitionBy(folder).parquet(f"{base}/{table}")
-    spark.createDataFrame([(upto,)], "upto STRING").write.parquet(f"{base}/_complete")
-    return upto
+        rows = page_table_log(spark, store_dir, table).join(new, "commit", "left_semi")
+        if before:
+            rows = rows.unionByName(_snapshot_rows(spark, store_dir, before, table))
+        resolved = latest_per_key(rows, keys, _latest_first())
+        resolved.repartitionByRange(folder, *keys).sortWithinPartitions(folder, *keys).write.partitionBy(folder).parquet(
+            f"{base}/{table}")
+    covered = new.union(snapshot_commits(spark, store_dir, before)) if before else new
+    covered.coalesce(1).write.parquet(f"{base}/_complete")
+    return name
 
 
 def latest_snapshot(spark: SparkSession, store_dir: str) -> str | None:
-    """The last commit covered by the newest complete snapshot, if any."""
+    """The newest complete snapshot, if any."""
     root = f"{store_dir}/{SNAPSHOTS}"
     if not logtables.path_exists(spark, root):
         return None
@@ -148,24 +177,23 @@ def latest_snapshot(spark: SparkSession, store_dir: str) -> str | None:
 def current_rows(spark: SparkSession, target: str, table: str, condition=None) -> DataFrame:
     """A stored page table's current rows, optionally only those matching ``condition``.
 
-    Without a snapshot the whole log is resolved.  With one, only newer commits
-    are resolved; snapshot rows whose key was not written again pass through an
-    anti-join (broadcast by adaptive execution when the new writes are few), and
-    the few contested keys are settled by arrival.
+    Without a snapshot the whole log is resolved.  With one, only commits that it
+    lacks are resolved; snapshot rows whose key was not written again pass
+    through an anti-join (broadcast by adaptive execution when the new writes
+    are few), and the few contested keys are settled by arrival.
     """
     log = page_table_log(spark, target, table)
     if condition is not None:
         log = log.where(condition)
-    upto = latest_snapshot(spark, target)
-    if upto is None:
+    name = latest_snapshot(spark, target)
+    if name is None:
         return resolve_page_table(log, table)
-    folder = "day STRING" if table == "pages_by_time" else "bucket INT"
-    snapshot = spark.read.schema(f"{PAGE_LOG_SCHEMA}, commit STRING, {folder}").parquet(
-        f"{target}/{SNAPSHOTS}/{upto}/{table}")
+    snapshot = _snapshot_rows(spark, target, name, table)
     if condition is not None:
         snapshot = snapshot.where(condition)
     keys = PAGE_TABLE_KEYS[table]
-    newer = latest_per_key(log.where(F.col("commit") > F.lit(upto)), keys, _latest_first())
+    log = log.join(snapshot_commits(spark, target, name), "commit", "left_anti")
+    newer = latest_per_key(log, keys, _latest_first())
     newer_keys = newer.select(*keys)
     untouched = snapshot.join(newer_keys, keys, "left_anti")
     contested = snapshot.join(newer_keys, keys, "left_semi").unionByName(newer)

@@ -43,10 +43,10 @@ def _run_order(as_of_col, run_id_col) -> F.Column:
 
 
 def _latest(log: DataFrame, key: str) -> DataFrame:
-    """Rows of the latest run per key value, markers removed."""
-    order = F.struct("run_order", "commit")
+    """Rows of the last executed run per key value, markers removed; of runs replayed in one commit, the latest."""
+    order = F.struct("commit", "run_order")
     newest = log.groupBy(key).agg(F.max(order).alias("newest"))
-    joined = log.join(newest, key).where(F.struct("run_order", "commit") == F.col("newest"))
+    joined = log.join(newest, key).where(F.struct("commit", "run_order") == F.col("newest"))
     return joined.where(~F.col("is_marker")).drop("newest", "is_marker", "run_order", "commit")
 
 

@@ -20,8 +20,6 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    # Hour-partitioned tables have many folders; list them in batched tasks.
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
 }
 
 

@@ -83,7 +83,8 @@ def test_parse_and_checks_run_in_generated_code(spark, sf_dir):
     df = ingest_jobs.frames_to_domain_hour_counts(spark, sf_dir, AS_OF)
     df.collect()
     plan = plan_text(df)
-    assert plan.count(") Generate") == 3
+    # one generator parses, one takes the value out of its frame
+    assert plan.count(") Generate") == 4
     assert "BatchEvalPython" not in plan
 
 

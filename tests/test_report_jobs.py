@@ -41,7 +41,7 @@ def test_later_run_replaces_overlapping_hours(spark, sf_dir):
     hourly = r.read_domain_hour_stats(spark, store)
     per_key = hourly.groupBy("date_hour", "domain").count().where("count > 1")
     assert per_key.count() == 0
-    assert hourly.where("date_hour = '2026-03-17-11'").count() >= 0
+    assert hourly.where("date_hour = '2026-03-17-11'").count() > 0
     windows = {row.time_start for row in r.read_top_users_stats(spark, store).collect()}
     assert windows <= {"2026-03-17 05:00:00", "2026-03-17 06:00:00"}
 
