@@ -176,15 +176,16 @@ def late_records_by_hour(decoded: DataFrame, lateness_hours: int = 2) -> DataFra
     )
 
 
-def page_id_collisions(stored: DataFrame, writes: DataFrame) -> DataFrame:
-    """Page ids with several stored pages, and which one the id-keyed table keeps."""
-    per_id = stored.groupBy("page_id").agg(
-        F.count(F.lit(1)).alias("rows"), F.count_distinct("domain").alias("domains")
-    ).where(F.col("rows") > 1)
-    kept = writes.groupBy("page_id").agg(
-        F.max_by(F.struct("domain", "created_at"), "write_seq").alias("kept")
-    )
-    return per_id.join(kept, "page_id").select(
+def page_id_collisions(resolved: DataFrame) -> DataFrame:
+    """Page ids with several stored pages, and which one the id-keyed table keeps.
+
+    ``resolved`` holds the stored pages with their write_seq; a page id's newest
+    write is always one of them.
+    """
+    return resolved.groupBy("page_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("domain").alias("domains"),
+        F.max_by(F.struct("domain", "created_at"), "write_seq").alias("kept"),
+    ).where(F.col("rows") > 1).select(
         "page_id", "rows", "domains",
         F.col("kept.domain").alias("kept_domain"), F.col("kept.created_at").alias("kept_created_at"),
     )

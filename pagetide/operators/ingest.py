@@ -61,7 +61,7 @@ def routing_keys(frames: DataFrame) -> DataFrame:
 
 
 def raw_topic_records(frames: DataFrame) -> DataFrame:
-    """What the producer publishes: (seq, key, value) with the payload unchanged."""
+    """What the producer publishes: the unchanged payload as value, its key, and when and in which order it arrived."""
     return with_routing_key(admitted_events(frames)).select(
-        "seq", "key", F.col("data").alias("value")
+        "seq", "received_at", "key", F.col("data").alias("value")
     )

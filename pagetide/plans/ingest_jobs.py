@@ -50,11 +50,12 @@ def ingest_stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rejected_records(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
-    """Frames that never reach storage with the first check they fail, written to a quarantine table."""
+    """Frames that never reach storage with the first check they fail, written to a quarantine table; returns this run's rows."""
     target = quarantine_dir or session.new_run_dir(spark, "quarantine")
     rejected = audits.rejected_frames(audits.frame_checks(feed_frames(spark, tables_dir)))
-    logtables.append(rejected, target, partition_by=["reason"])
-    return logtables.read_log(spark, target, "seq BIGINT, reason STRING").select("seq", "reason")
+    commit = logtables.append(rejected, target, partition_by=["reason"])
+    written = logtables.read_log(spark, target, "seq BIGINT, reason STRING")
+    return written.where(F.col("commit") == commit).select("seq", "reason")
 
 
 def stored_frame_pages(frames: DataFrame, as_of=None) -> DataFrame:

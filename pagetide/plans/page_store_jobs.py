@@ -27,8 +27,7 @@ from pagetide.operators import audits, clean, tables
 from pagetide.plans import inputs
 from pagetide.schemas import PAGE_COLUMNS, PAGE_TABLE_KEYS, PAGE_TIME_KEY, STORED_PAGE_COLUMNS, TOPIC_ARRIVAL
 from pagetide.sources import logtables
-from pagetide.sources.files import spread
-from pagetide.sources.store import latest_per_key, resolve_store, stored_pages
+from pagetide.sources.store import latest_per_key, resolve_store
 
 BUCKETS = 16
 
@@ -246,7 +245,7 @@ def store_records(records: DataFrame, target: str, batch_id: int = 0, after_writ
     kept for the four writes, the counts and ``after_write``, which receives
     the accepted records once they are stored.
     """
-    decoded = accepted_records(spread(records)).persist()
+    decoded = accepted_records(records).persist()
     try:
         counts = decoded.agg(
             F.count_if(F.col("accepted")).alias("offered"), F.count_if(~F.col("accepted")).alias("rejected")
@@ -342,8 +341,7 @@ def page_store_compaction(spark: SparkSession, tables_dir: str, out_dir: str | N
 
 def page_id_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Page ids with several stored pages and the one the id-keyed table keeps."""
-    writes = inputs.store_writes(spark, tables_dir)
-    return audits.page_id_collisions(stored_pages(writes), writes)
+    return audits.page_id_collisions(resolve_store(inputs.store_writes(spark, tables_dir)))
 
 
 def user_name_variants(spark: SparkSession, tables_dir: str, snapshot_dir: str | None = None) -> DataFrame:

@@ -34,8 +34,6 @@ TOP_USERS_SCHEMA = (
     f"page_count BIGINT, is_marker BOOLEAN, {RUN_ORDER}"
 )
 WINDOW_HOURS = 6
-# Largest side sent whole to every task; the run tables stay far below it.
-MAX_BROADCAST_ROWS = 2_000_000
 
 
 def _run_order(as_of_col, run_id_col) -> F.Column:
@@ -167,14 +165,21 @@ def run_windows(runs: DataFrame) -> DataFrame:
     )
 
 
-def _inputs(spark: SparkSession, tables_dir: str, snapshot_dir: str | None):
-    """(run windows, their row count, stored pages with their hour)."""
-    runs = inputs.report_runs(spark, tables_dir)
-    pages = inputs.stored(spark, tables_dir, snapshot_dir)
-    pages = pages.withColumn("hour_start", F.date_trunc("hour", F.col("created_at")))
-    windows = run_windows(runs)
-    rows = windows.count()
-    return (F.broadcast(windows) if rows <= MAX_BROADCAST_ROWS else windows), rows, pages
+def replay_inputs(
+    spark: SparkSession, tables_dir: str, snapshot_dir: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """(run windows, stored pages with their hour).
+
+    Pages outside the runs' first and last hour are left out.  created_at is part
+    of the store's key, so the scan skips them before keys are resolved.
+    """
+    windows = run_windows(inputs.report_runs(spark, tables_dir))
+    first, last = windows.agg(
+        F.min("hour_start").cast("string"), (F.max("hour_start") + F.expr("INTERVAL 1 HOUR")).cast("string")).first()
+    created = F.col("created_at")
+    pages = inputs.stored(spark, tables_dir, snapshot_dir).where(
+        (created >= F.lit(first).cast("timestamp")) & (created < F.lit(last).cast("timestamp")))
+    return windows, pages.withColumn("hour_start", F.date_trunc("hour", created))
 
 
 def domain_hour_stats_backfill(
@@ -182,7 +187,7 @@ def domain_hour_stats_backfill(
 ) -> DataFrame:
     """Replay every report run into the hourly domain table; returns the table as left."""
     store = store_dir or session.new_run_dir(spark, "domain_hour_stats_backfill")
-    windows, _, pages = _inputs(spark, tables_dir, snapshot_dir)
+    windows, pages = replay_inputs(spark, tables_dir, snapshot_dir)
     per_hour = pages.groupBy("hour_start", "date_hour", "domain").agg(F.count(F.lit(1)).alias("count_pages"))
     rows = per_hour.join(windows, "hour_start").select(
         "date_hour", "domain", "count_pages", F.lit(False).alias("is_marker"), "run_order")
@@ -198,7 +203,7 @@ def bot_stats_backfill(
 ) -> DataFrame:
     """Replay every report run into the bot table; one row per window and domain with bots."""
     store = store_dir or session.new_run_dir(spark, "bot_stats_backfill")
-    windows, _, pages = _inputs(spark, tables_dir, snapshot_dir)
+    windows, pages = replay_inputs(spark, tables_dir, snapshot_dir)
     per_hour = reports.bot_pages(pages).groupBy("hour_start", "domain").agg(F.count(F.lit(1)).alias("n"))
     rows = per_hour.join(windows, "hour_start").groupBy("run_order", "time_start", "time_end", "domain").agg(
         F.sum("n").alias("count_bots")).withColumn("is_marker", F.lit(False))
@@ -217,23 +222,19 @@ def top_users_backfill(
 
     Users are ranked per run on counts alone (a top-k per run partition, which
     Spark limits before the shuffle); titles are then gathered only for the
-    winners, whose (hour, user) pairs number at most k per run-window hour, a
-    bound known from the run table before anything is computed.
+    winners, whose (hour, user) pairs number at most k per run-window hour.
     """
     store = store_dir or session.new_run_dir(spark, "top_users_backfill")
-    windows, window_rows, pages = _inputs(spark, tables_dir, snapshot_dir)
+    windows, pages = replay_inputs(spark, tables_dir, snapshot_dir)
     per_hour = pages.groupBy("hour_start", "user_id", "user_name").agg(F.count(F.lit(1)).alias("n"))
     per_run = per_hour.join(windows, "hour_start").groupBy("run_order", "time_start", "time_end", "user_id", "user_name").agg(
         F.sum("n").alias("page_count"))
     rank = F.row_number().over(Window.partitionBy("run_order").orderBy(*reports.rank_order()))
     winners = per_run.withColumn("rank", rank).where(F.col("rank") <= k).drop("rank")
     winner_hours = winners.join(windows.select("run_order", "hour_start"), "run_order")
-    # At most k winners per run, each over its run's window hours: k rows per window row.
     picks = winner_hours.select(
         F.col("hour_start").alias("w_hour"), F.col("user_id").alias("w_id"),
         F.col("user_name").alias("w_name"), "run_order")
-    if k * window_rows <= MAX_BROADCAST_ROWS:
-        picks = F.broadcast(picks)
     chosen = pages.join(
         picks,
         (F.col("hour_start") == F.col("w_hour")) & F.col("user_id").eqNullSafe(F.col("w_id"))

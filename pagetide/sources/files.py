@@ -6,11 +6,18 @@ file is streamed by watching its folder with a glob filter on its name.
 
 from __future__ import annotations
 
-import os
+import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path, in whatever file system Spark finds it, is a single file."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isFile()
+
+
 def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Batch read of a Parquet table (file or folder) with a declared schema."""
     return spark.read.schema(schema).parquet(path)
@@ -27,23 +34,7 @@ def stream_table(
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if path.endswith(".parquet") and os.path.isfile(local):
-        folder, name = os.path.split(path)
+    if is_file(spark, path):
+        folder, name = posixpath.split(path)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """A batch scan with fewer partitions than the cluster has cores, spread over them.
-
-    Payload parsing is CPU-bound; a table stored as a few large row groups would
-    otherwise be parsed by a few tasks.  Scans that already have enough
-    partitions (any large table) are left as they are, so no shuffle is added.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

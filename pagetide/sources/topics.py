@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pagetide.functions.keys import valid_text
 from pagetide.schemas import TOPIC_SCHEMA
+from pagetide.sources import logtables
 from pagetide.sources.files import read_table, stream_table
 
 
@@ -59,16 +60,44 @@ def read_kafka_topic(
     )
 
 
+def newest_file_at_first_start(spark: SparkSession, path: str, checkpoint: str) -> int | None:
+    """When the file topic's newest file was written (microseconds), as of the subscription's first start.
+
+    The value is saved beside the checkpoint, so a restart still delivers what
+    was appended while the subscription was down.  None for a topic that was empty.
+    """
+    saved = f"{checkpoint.rstrip('/')}-start"
+    starts = logtables.read_log(spark, saved, "newest BIGINT")
+    if starts.isEmpty():
+        written = F.unix_micros("_metadata.file_modification_time").alias("written")
+        logtables.append(read_topic(spark, path).select(written).agg(F.max("written").alias("newest")), saved)
+        starts = logtables.read_log(spark, saved, "newest BIGINT")
+    return starts.orderBy("commit").first().newest
+
+
 def topic_stream(
     spark: SparkSession, location: str, kafka_servers: str | None = None, starting: str = "earliest",
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = None, checkpoint: str | None = None,
 ) -> DataFrame:
     """A topic as a stream in the recorded-topic shape: a Kafka topic named
-    ``location`` when ``kafka_servers`` is given, else the file topic at ``location``."""
+    ``location`` when ``kafka_servers`` is given, else the file topic at ``location``.
+
+    ``starting`` is 'earliest' (every record) or 'latest' (records appended after
+    the subscription's first start, which a file topic remembers beside ``checkpoint``).
+    """
+    if starting not in ("earliest", "latest"):
+        raise ValueError(f"starting must be 'earliest' or 'latest', not {starting!r}")
     if kafka_servers:
         cores = spark.sparkContext.defaultParallelism
         return read_kafka_topic(spark, kafka_servers, location, streaming=True, starting=starting, min_partitions=cores)
-    return read_topic(spark, location, streaming=True, max_files_per_trigger=max_files_per_trigger)
+    records = read_topic(spark, location, streaming=True, max_files_per_trigger=max_files_per_trigger)
+    if starting == "latest":
+        if not checkpoint:
+            raise ValueError("a file topic read from 'latest' needs the subscription's checkpoint")
+        newest = newest_file_at_first_start(spark, location, checkpoint)
+        if newest is not None:
+            records = records.where(F.unix_micros("_metadata.file_modification_time") > newest)
+    return records
 
 
 def decode_topic(records: DataFrame) -> DataFrame:

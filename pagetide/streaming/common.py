@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -18,11 +18,12 @@ def with_trigger(writer: DataStreamWriter, available_now: bool, interval: str |
     return writer
 
 
-def as_topic_records(records: DataFrame, position=None) -> DataFrame:
-    """(key, value) text as a file topic's records: bytes, partition, position, append time.
+def as_topic_records(records: DataFrame, position: Column, arrived: Column) -> DataFrame:
+    """(key, value) text as a file topic's records: bytes, partition, position, arrival time.
 
     The partition is a hash of the key, so one key's records stay in one
     partition as a keyed log would keep them; ``position`` orders records.
+    A record that doesn't say when it ``arrived`` takes the time of its micro-batch.
     """
     key = F.col("key").cast("binary")
     return records.select(
@@ -30,7 +31,7 @@ def as_topic_records(records: DataFrame, position=None) -> DataFrame:
         F.col("value").cast("binary").alias("value"),
         F.pmod(F.xxhash64(key), F.lit(TOPIC_PARTITIONS)).cast("int").alias("topic_partition"),
         position.cast("bigint").alias("topic_offset"),
-        F.current_timestamp().alias("log_time"),
+        F.coalesce(arrived, F.current_timestamp()).alias("log_time"),
     )
 
 

@@ -28,7 +28,7 @@ def start_producer(
     session.configure(spark)
     frames = read_feed_frames(spark, frames_path, streaming=True)
     published = ingest.raw_topic_records(frames)
-    records = as_topic_records(published, position=F.col("seq"))
+    records = as_topic_records(published, position=F.col("seq"), arrived=F.col("received_at"))
     return start_topic_sink(records, topic_dir, checkpoint, available_now, interval, kafka_servers, kafka_topic)
 
 

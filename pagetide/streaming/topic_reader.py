@@ -1,36 +1,29 @@
 """Subscribing to a topic as a stream, key and value exposed as text.
 
 From 'earliest' every record is delivered; from 'latest' only records
-appended after the subscription starts (for a file-backed topic: whose append
-time is later than the start).  The checkpoint makes a restart continue after
-the last record read.
+appended after the subscription first starts.  The checkpoint makes a restart
+continue after the last record read, whatever was appended in between.
 """
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pagetide import session
 from pagetide.sources import logtables
-from pagetide.sources.topics import decode_topic, read_topic
+from pagetide.sources.topics import decode_topic, topic_stream
 from pagetide.streaming.common import with_trigger
 
 TEXT_TOPIC_SCHEMA = "key STRING, value STRING, topic_partition INT, topic_offset BIGINT, log_time TIMESTAMP"
 
 
-def subscribe(spark: SparkSession, topic_path: str, starting: str = "earliest") -> DataFrame:
+def subscribe(
+    spark: SparkSession, topic_path: str, starting: str = "earliest", checkpoint: str | None = None
+) -> DataFrame:
     """A streaming view of a file-backed topic with key and value as text."""
     session.configure(spark)
-    records = read_topic(spark, topic_path, streaming=True)
-    if starting == "latest":
-        records = records.where(F.col("log_time") > F.lit(datetime.now(timezone.utc)))
-    elif starting != "earliest":
-        raise ValueError(f"starting must be 'earliest' or 'latest', not {starting!r}")
-    return decode_topic(records)
+    return decode_topic(topic_stream(spark, topic_path, starting=starting, checkpoint=checkpoint))
 
 
 def start_subscription(
@@ -39,7 +32,7 @@ def start_subscription(
 ) -> StreamingQuery:
     """Copy what the subscription delivers into a Parquet folder, exactly once."""
     writer = (
-        subscribe(spark, topic_path, starting).writeStream.format("parquet")
+        subscribe(spark, topic_path, starting, checkpoint).writeStream.format("parquet")
         .option("path", out_dir).option("checkpointLocation", checkpoint)
     )
     return with_trigger(writer, available_now, interval).start()
@@ -53,4 +46,3 @@ def input_topic_stream_read(spark: SparkSession, tables_dir: str, run_dir: str |
     if not logtables.path_exists(spark, f"{target}/records"):
         return spark.createDataFrame([], TEXT_TOPIC_SCHEMA)
     return spark.read.schema(TEXT_TOPIC_SCHEMA).parquet(f"{target}/records")
-

@@ -69,7 +69,7 @@ def start_writer(
     spark: SparkSession, topic_path: str, store_dir: str, checkpoint: str,
     available_now: bool = True, interval: str | None = None,
     keep_hour_counts: bool = False, max_files_per_trigger: int | None = None, kafka_servers: str | None = None,
-    compact_every: int | None = None,
+    compact_every: int | None = None, starting: str = "earliest",
 ) -> StreamingQuery:
     """Stream the clean topic at ``topic_path`` (or the Kafka topic of that name)
     into the page tables under ``store_dir``.
@@ -78,7 +78,7 @@ def start_writer(
     many micro-batches, so reads keep resolving only recent writes.
     """
     session.configure(spark)
-    records = topic_stream(spark, topic_path, kafka_servers, max_files_per_trigger=max_files_per_trigger)
+    records = topic_stream(spark, topic_path, kafka_servers, starting, max_files_per_trigger, checkpoint)
     writer = records.writeStream.foreachBatch(
         lambda batch, batch_id: process_batch(batch, batch_id, store_dir, keep_hour_counts, compact_every)
     ).option("checkpointLocation", checkpoint)

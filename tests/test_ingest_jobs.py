@@ -7,6 +7,7 @@ import pytest
 from pagetide.functions.times import format_bound, report_window
 from pagetide.plans import ingest_jobs as q
 from pagetide.plans import ingest_sql as sql
+from pagetide.session import new_run_dir
 from tests.compare import assert_same
 from tests.conftest import duck
 
@@ -31,3 +32,9 @@ CASES = [
 def test_matches_reference_sql(spark, request, folder, name, job, query):
     tables_dir = request.getfixturevalue(folder)
     assert_same(job(spark, tables_dir), duck(tables_dir), query.format(start=START, end=END))
+
+
+def test_a_retry_returns_each_rejected_frame_once(spark, sf_dir):
+    folder = new_run_dir(spark, "quarantine-test")
+    first = q.rejected_records(spark, sf_dir, folder).count()
+    assert first and q.rejected_records(spark, sf_dir, folder).count() == first

@@ -7,7 +7,7 @@ import tempfile
 
 import pytest
 from pagetide.operators import audits
-from pagetide.plans import ingest_jobs, inputs, page_store_jobs, store_queries, topic_jobs
+from pagetide.plans import ingest_jobs, inputs, page_store_jobs, report_jobs, store_queries, topic_jobs
 
 AS_OF = "2026-03-17 12:34:56"
 
@@ -21,6 +21,16 @@ def test_window_filter_reaches_the_scan(spark, sf_dir):
     assert "GreaterThanOrEqual(created_at" in plan and "LessThan(created_at" in plan
 
 
+def test_replays_skip_pages_outside_their_runs(spark, sf_dir):
+    _, pages = report_jobs.replay_inputs(spark, sf_dir)
+    plan = plan_text(pages)
+    assert "GreaterThanOrEqual(created_at" in plan and "LessThan(created_at" in plan
+
+
+def test_page_id_collisions_scan_the_store_once(spark, sf_dir):
+    assert plan_text(page_store_jobs.page_id_collisions(spark, sf_dir)).count("FileScan") == 1
+
+
 @pytest.mark.parametrize("job,column", [
     (lambda s, d: store_queries.page_by_id(s, d, "40000624"), "page_id"),
     (lambda s, d: store_queries.pages_by_user(s, d, "7300002"), "user_id"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 
 import pyarrow.parquet as pq
 import pytest
@@ -58,13 +59,55 @@ def test_subscription_delivers_every_record(spark, sf_dir):
     assert sorted((tuple(norm(v) for v in row) for row in got.collect()), key=sort_key) == want
 
 
-def test_latest_subscription_skips_existing_records(spark, sf_dir):
+def test_latest_subscription_delivers_what_is_appended_while_it_is_down(spark, sf_dir):
+    topic = split_topic(spark, sf_dir, 1, "input_topic")
     run = fresh(spark)
-    query = topic_reader.start_subscription(
-        spark, os.path.join(sf_dir, "input_topic.parquet"), f"{run}/records", f"{run}/checkpoint", starting="latest"
-    )
-    query.awaitTermination()
-    assert spark.read.schema(topic_reader.TEXT_TOPIC_SCHEMA).parquet(f"{run}/records").count() == 0
+
+    def delivered() -> int:
+        topic_reader.start_subscription(
+            spark, topic, f"{run}/records", f"{run}/checkpoint", starting="latest"
+        ).awaitTermination()
+        return spark.read.schema(topic_reader.TEXT_TOPIC_SCHEMA).parquet(f"{run}/records").count()
+
+    assert delivered() == 0
+    time.sleep(0.05)
+    pq.write_table(pq.read_table(topic).slice(0, 3), f"{topic}/part-later.parquet")
+    assert delivered() == 3
+    assert delivered() == 3
+
+
+def test_latest_cleaner_leaves_out_existing_records(spark, sf_dir):
+    topic = split_topic(spark, sf_dir, 1, "input_topic")
+    run = fresh(spark)
+
+    def published() -> int:
+        cleaner.start_cleaner(spark, topic, f"{run}/out", f"{run}/checkpoint", starting="latest").awaitTermination()
+        return cleaner.clean_topic_records(spark, f"{run}/out").count()
+
+    assert published() == 0
+    time.sleep(0.05)
+    pq.write_table(pq.read_table(topic), f"{topic}/part-later.parquet")
+    everything = published()
+    assert everything > 0
+    assert published() == everything
+
+
+def test_cleaner_job_prints_up_to_twenty_rows_it_keeps(spark, sf_dir, capsys):
+    run = fresh(spark)
+    cleaner.clean_input_topic(spark, sf_dir, run)
+    printed = [line for line in capsys.readouterr().out.splitlines() if line.startswith("|")][1:]
+    kept = spark.read.parquet(f"{run}/preview").collect()
+    assert 0 < len(kept) <= 20 and len(printed) == len(kept)
+    assert {row.key for row in kept} == {line.rstrip("|").rsplit("|", 1)[1].strip() for line in printed}
+
+
+def test_producer_cleaner_and_writer_store_what_the_direct_job_stores(spark, sf_dir):
+    run = fresh(spark)
+    producer.feed_to_input_topic(spark, sf_dir, run)
+    cleaner.start_cleaner(spark, f"{run}/input_topic", f"{run}/clean", f"{run}/cleaner").awaitTermination()
+    writer.start_writer(spark, f"{run}/clean", f"{run}/store", f"{run}/writer").awaitTermination()
+    assert_same(page_store_jobs.read_page_tables_long(spark, f"{run}/store"), duck(sf_dir),
+                ingest_sql.FRAMES_TO_PAGE_TABLES_SQL.format())
 
 
 @pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
