@@ -46,6 +46,9 @@ PARTITION_COLUMN = {
 }
 
 
+ALL_TABLES = tuple(PAGE_TABLE_KEYS)
+
+
 def bucket_of(value) -> F.Column:
     """Hash bucket of a key value; constant-folds for a literal lookup value."""
     return F.pmod(F.xxhash64(value), F.lit(BUCKETS)).cast("int")
@@ -65,19 +68,19 @@ def arrival(tier: int, log_time=None, partition=None, offset=None, seq=None) ->
     )
 
 
-def write_page_tables(rows: DataFrame, target: str, commit: str | None = None) -> str:
-    """Append stored-page rows with their arrival to all four tables under ``target``.
+def write_page_tables(rows: DataFrame, target: str, commit: str | None = None, names: tuple[str, ...] = ALL_TABLES) -> str:
+    """Append stored-page rows with their arrival to the named tables (all four) under ``target``.
 
-    The rows are computed once and reused by the four writes.
+    The rows are computed once and reused by the writes.
     """
     commit = commit or logtables.new_commit_id()
     cached = rows.select(*PAGE_COLUMNS, "date_hour", "is_bot", "arrival").persist()
     try:
-        for table in PAGE_TABLE_KEYS:
+        for table in names:
             write_page_table(cached, target, table, commit)
     finally:
         cached.unpersist()
-    done = rows.sparkSession.range(1).select(F.lit(len(PAGE_TABLE_KEYS)).alias("tables"))
+    done = rows.sparkSession.range(1).select(F.lit(len(names)).alias("tables"))
     logtables.append(done, f"{target}/{FINISHED}", commit=commit)
     return commit
 
@@ -113,7 +116,7 @@ FINISHED = "finished_commits"
 
 
 def finished_commits(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Commits whose rows are in all four tables."""
+    """Commits whose rows are in every table they were meant for."""
     return logtables.read_log(spark, f"{store_dir}/{FINISHED}", "tables INT").select("commit").distinct()
 
 
@@ -237,12 +240,14 @@ def record_rows(accepted: DataFrame) -> DataFrame:
     )
 
 
-def store_records(records: DataFrame, target: str, batch_id: int = 0, after_write=None) -> dict:
-    """Store one batch of clean-topic records into the four tables under ``target``.
+def store_records(
+    records: DataFrame, target: str, batch_id: int = 0, after_write=None, names: tuple[str, ...] = ALL_TABLES,
+) -> dict:
+    """Store one batch of clean-topic records into the named tables (all four) under ``target``.
 
     Rows offered to each table and records rejected (null id, domain, hour or
     time) are counted and logged per batch.  The batch is decoded once and
-    kept for the four writes, the counts and ``after_write``, which receives
+    kept for the writes, the counts and ``after_write``, which receives
     the accepted records once they are stored.
     """
     decoded = accepted_records(records).persist()
@@ -250,9 +255,9 @@ def store_records(records: DataFrame, target: str, batch_id: int = 0, after_writ
         counts = decoded.agg(
             F.count_if(F.col("accepted")).alias("offered"), F.count_if(~F.col("accepted")).alias("rejected")
         ).collect()[0]
-        commit = write_page_tables(record_rows(decoded), target)
+        commit = write_page_tables(record_rows(decoded), target, names=names)
         spark = records.sparkSession
-        stats = [(table, batch_id, int(counts["offered"])) for table in PAGE_TABLE_KEYS]
+        stats = [(table, batch_id, int(counts["offered"])) for table in names]
         stats.append(("rejected", batch_id, int(counts["rejected"])))
         logtables.append(
             spark.createDataFrame(stats, "table_name STRING, batch_id BIGINT, rows BIGINT"),

@@ -129,7 +129,7 @@ def clean_topic_to_reports(spark: SparkSession, tables_dir: str, as_of, run_dir:
     session.configure(spark)
     target = run_dir or session.new_run_dir(spark, "clean_topic_to_reports")
     records = inputs.topic(spark, tables_dir, "processed")
-    page_store_jobs.store_records(records, f"{target}/pages")
+    page_store_jobs.store_records(records, f"{target}/pages", names=("pages_by_time",))
     return report_on_store(spark, f"{target}/pages", as_of, f"{target}/reports")
 
 

@@ -51,6 +51,7 @@ def hour_counts(spark: SparkSession, store_dir: str) -> DataFrame:
 
 def process_batch(
     batch: DataFrame, batch_id: int, store_dir: str, keep_hour_counts: bool, compact_every: int | None = None,
+    names: tuple[str, ...] = page_store_jobs.ALL_TABLES,
 ) -> None:
     spark = batch.sparkSession
 
@@ -58,7 +59,7 @@ def process_batch(
         hours = [row.date_hour for row in accepted.select("date_hour").distinct().collect()]
         refresh_hour_counts(spark, store_dir, hours, logtables.new_commit_id())
 
-    stats = page_store_jobs.store_records(batch, store_dir, batch_id, recount if keep_hour_counts else None)
+    stats = page_store_jobs.store_records(batch, store_dir, batch_id, recount if keep_hour_counts else None, names)
     LOG.info("batch %s: %s", batch_id, stats)
     if compact_every and (batch_id + 1) % compact_every == 0:
         upto = page_store_jobs.compact_page_tables(spark, store_dir)
@@ -70,9 +71,11 @@ def start_writer(
     available_now: bool = True, interval: str | None = None,
     keep_hour_counts: bool = False, max_files_per_trigger: int | None = None, kafka_servers: str | None = None,
     compact_every: int | None = None, starting: str = "earliest",
+    names: tuple[str, ...] = page_store_jobs.ALL_TABLES,
 ) -> StreamingQuery:
     """Stream the clean topic at ``topic_path`` (or the Kafka topic of that name)
-    into the page tables under ``store_dir``.
+    into the page tables under ``store_dir``: all four, or those in ``names``.
+    Hour counts need ``pages_by_time``.
 
     ``compact_every`` writes a resolved snapshot of the tables after every that
     many micro-batches, so reads keep resolving only recent writes.
@@ -80,7 +83,7 @@ def start_writer(
     session.configure(spark)
     records = topic_stream(spark, topic_path, kafka_servers, starting, max_files_per_trigger, checkpoint)
     writer = records.writeStream.foreachBatch(
-        lambda batch, batch_id: process_batch(batch, batch_id, store_dir, keep_hour_counts, compact_every)
+        lambda batch, batch_id: process_batch(batch, batch_id, store_dir, keep_hour_counts, compact_every, names)
     ).option("checkpointLocation", checkpoint)
     return with_trigger(writer, available_now, interval).start()
 
@@ -89,7 +92,7 @@ def _run(spark: SparkSession, tables_dir: str, job: str, run_dir: str | None, ke
     target = run_dir or session.new_run_dir(spark, job)
     query = start_writer(
         spark, session.table_path(tables_dir, "processed_topic"), f"{target}/store", f"{target}/checkpoint",
-        keep_hour_counts=keep_hour_counts,
+        keep_hour_counts=keep_hour_counts, names=("pages_by_time",) if keep_hour_counts else page_store_jobs.ALL_TABLES,
     )
     query.awaitTermination()
     return f"{target}/store"

@@ -60,3 +60,9 @@ def test_clean_topic_to_reports(spark, sf_dir):
 def test_backfills(spark, request, folder, job, query):
     tables_dir = request.getfixturevalue(folder)
     assert_same(job(spark, tables_dir, fresh(spark)), duck(tables_dir), query.format())
+
+
+def test_reports_from_the_clean_topic_store_the_hour_keyed_table_only(spark, sf_dir):
+    run = fresh(spark)
+    r.clean_topic_to_reports(spark, sf_dir, AS_OF, run)
+    assert [name for name in os.listdir(f"{run}/pages") if name.startswith("pages_by_")] == ["pages_by_time"]
