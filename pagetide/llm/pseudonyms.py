@@ -26,8 +26,12 @@ PHONE = (
     r"(?<![\w+(.-])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}"
     r"|\(\d{3}\) ?\d{3}-\d{4}|\d{3}-\d{3}-\d{4}|\d{3}\.\d{3}\.\d{4})(?!\w|[.-]\d)"
 )
-CARD = r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?!\w|-\d)"
-ANY = "|".join([EMAIL, DATE, ADDRESS, PHONE, CARD])
+# A row of numbers long enough for a card; it ends before any other kind of value.
+OTHERS = "|".join([EMAIL, DATE, ADDRESS, PHONE])
+CARDS = rf"(?<![\w.-])(?=\d(?:[ -]?\d){{12}})\d++(?!\w)(?:[ -](?!{OTHERS})\d++(?!\w))*+"
+ANY = f"{OTHERS}|{CARDS}"
+# How cards are usually written, with the separator that may follow.
+USUAL_CARD = r"^[2-6](?:\d{12,18}|\d{3}(?:[ -]\d{4}){3}|\d{3}[ -]\d{6}[ -]\d{4,5})[ -]?$"
 
 DATE_FORMATS = ["yyyy-MM-dd", "yyyy/MM/dd", "dd/MM/yyyy", "MM/dd/yyyy", "dd.MM.yyyy"]
 ROUNDS = 8
@@ -89,6 +93,33 @@ def _refilled(value: str, digits: str) -> str:
     )
 
 
+def _card_parts(row: str) -> str:
+    """SQL: the row of numbers ``row`` cut into (text, card) parts, where ``card`` marks those that are a card.
+
+    The whole row is one card if its checksum holds.  Otherwise cards begin and
+    end at its separators: of overlapping readings that pass, one written in the
+    usual way wins, then the first, then the longest.
+    """
+    digits = "regexp_replace({}, '[^0-9]', '')"
+    passes = f"length(g) between 13 and 19 and if(length(g) between 13 and 19, {_checksum('g')}, 1) % 10 = 0"
+    # slice() would copy the whole array each time
+    joined = "array_join(transform(sequence({0}, {0} + {1} - 1), j -> element_at(numbers, j)), '')"
+    reading = _let("x", joined.format("at", "size"), _let("g", digits.format("x"), (
+        f"if({passes}, named_struct('usual', x rlike r'{USUAL_CARD}', 'digits', length(g), 'size', size), null)")))
+    # a card has at most 19 numbers
+    best = f"array_max(transform(sequence(1, least(19, size(numbers) - at + 1)), size -> {reading}))"
+    card = "named_struct('text', {}, 'card', {})"
+    taken = "y is not null and (y.usual or not exists(sequence(at, at + y.size - 1), j -> coalesce(element_at(found, j).usual, false)))"
+    step = _let("y", "element_at(found, at)", (
+        f"if({taken}, named_struct('next', at + y.size, 'parts', concat(e.parts, array({card.format(joined.format('at', 'y.size'), 'true')}))),"
+        f" named_struct('next', at + 1, 'parts', concat(e.parts, array({card.format('element_at(numbers, at)', 'false')}))))"))
+    none = "cast(array() as array<struct<text: string, card: boolean>>)"
+    scan = (f"aggregate(sequence(1, size(numbers)), named_struct('next', 1, 'parts', {none}),"
+            f" (e, at) -> if(at < e.next, e, {step}), e -> e.parts)")
+    inner = _let("numbers", f"split({row}, '(?<=[ -])')", _let("found", f"transform(sequence(1, size(numbers)), at -> {best})", scan))
+    return _let("g", digits.format(row), f"if({passes}, array({card.format(row, 'true')}), {inner})")
+
+
 def pseudonym(value: str, key: str) -> str:
     """SQL: the pseudonym of one match of ``ANY``; what fails its check stays as it is."""
     name = f"substring_index({value}, '@', 1)"
@@ -110,8 +141,9 @@ def pseudonym(value: str, key: str) -> str:
     # cards keep their first digit and end in a new check digit
     inner = permuted("substr(g, 2, length(g) - 2)", key)
     check = f"cast((10 - {_checksum('concat(b, 0)')} % 10) % 10 as string)"
-    new_card = _let("b", f"concat(substr(g, 1, 1), {inner})", _let("w", f"concat(b, {check})", _refilled(value, "w")))
-    card = f"if({_checksum('g')} % 10 = 0, {new_card}, {value})"
+    new_card = _let("b", f"concat(substr(g, 1, 1), {inner})", _let("w", f"concat(b, {check})", _refilled("q.text", "w")))
+    new_card = _let("g", "regexp_replace(q.text, '[^0-9]', '')", new_card)
+    cards = f"array_join(transform({_card_parts(value)}, q -> if(q.card, {new_card}, q.text)), '')"
     # phones keep the country code and the first digits of area and exchange
     kept = "length(g) - 10"
     area, exchange = f"substr(g, 1, {kept} + 1)", f"substr(g, {kept} + 4, 1)"
@@ -125,7 +157,7 @@ def pseudonym(value: str, key: str) -> str:
         f" when {value} rlike r'^{ADDRESS}$' then {address}"
         f" when {value} rlike r'^{DATE}$' then coalesce({dates}, {value})"
         f" when {value} rlike r'^(?:{PHONE})$' then {_let('g', digits, phone)}"
-        f" else {_let('g', digits, card)} end"
+        f" else {cards} end"
     )
 
 

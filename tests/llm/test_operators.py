@@ -183,6 +183,22 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert many.select("p").distinct().count() == many.select("q").distinct().count() == 3000
 
 
+def test_cards_among_other_numbers(spark):
+    # all values are made up for the test; the card is a well-known test number
+    card = "4111 1111 1111 1111"
+    texts = [card, f"{card} 123", f"7 {card}", f"1 2 3 4 {card}", f"12 34 56 {card} 12/27", f"{card} {card} 9", f"{card} 1b",
+             f"{card} 10.0.200.3", f"{card} 202-555-0143", "7 4111111111111111", "1 2 3 4 5 6 7 8 9 10 11 12 " * 2000]
+    rows = spark.createDataFrame(list(enumerate(texts)), "n int, text string")
+    new = [r.text for r in pseudonyms.pseudonymise(rows, "k").orderBy("n").collect()]
+    other = new[0]
+    assert other != card and re.fullmatch(r"4\d{3} \d{4} \d{4} \d{4}", other)
+    assert new[1:7] == [t.replace(card, other) for t in texts[1:7]]
+    for i, neighbour in ((7, "10.0.200.3"), (8, "202-555-0143")):
+        assert new[i].startswith(other + " ") and neighbour not in new[i]
+    assert new[9] == "7 " + other.replace(" ", "")
+    assert len(new[10]) == len(texts[10])
+
+
 def test_neighbours_are_exact_at_full_reach(spark):
     draw = np.random.default_rng(2)
     vectors = [(i, [float(x) for x in draw.normal(size=6) * (1 + i % 3)]) for i in range(1500)]
