@@ -21,8 +21,8 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps the document with the smallest identifier of each text."""
-    return keep_rows(docs, exact_dedup.exact_duplicates(docs).filter("kept"))
+    """Keeps one row of each text, with the text's smallest identifier."""
+    return exact_dedup.distinct_documents(docs)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

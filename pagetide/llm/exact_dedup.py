@@ -163,26 +163,40 @@ def text_owners(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     return distinct.repartition("length", "digest").sortWithinPartitions("length", "digest").mapInArrow(own, owned)
 
 
+def with_digests(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """``docs`` with one more column, _digest: the SHA-256 by which texts are equal."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [sha256(squeeze(t)).digest() for t in utf8(batch.column(text_col))]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.binary())], names=[*batch.schema.names, "_digest"])
+
+    return docs.mapInArrow(add, T.StructType([*docs.schema, T.StructField("_digest", T.BinaryType())]))
+
+
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: its identifier, keep_id, group_size, kept and text_sha256 (hex).
 
-    Null texts equal empty ones.  Null identifiers own a text only if all of its
-    rows have none.  Rows that repeat an identifier with its text are one
-    document: they count in group_size and are kept or dropped together.  Other
-    columns are ignored; an empty table gives no rows.
+    Exactly one row of each text is kept, also where rows repeat an identifier
+    with its text.  Null texts equal empty ones.  Null identifiers own a text
+    only if all of its rows have none.  Other columns are ignored; an empty
+    table gives no rows.
     """
-    hashed = T.StructType([docs.schema[id_col], T.StructField("digest", T.BinaryType())])
+    owners = text_owners(docs, id_col, text_col).withColumnRenamed("digest", "_digest")
+    # repeated rows are counted where they are read and written out again at the end, so they never pile up
+    rows = with_digests(docs.select(id_col, text_col), text_col).groupBy(id_col, "_digest").agg(F.count("*").alias("_rows"))
+    copies = rows.join(owners, "_digest").withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_rows")))
+    return copies.select(
+        id_col, "keep_id", "group_size", (F.col("keep_id").eqNullSafe(F.col(id_col)) & (F.col("_copy") == 1)).alias("kept"),
+        F.lower(F.hex("_digest")).alias("text_sha256"),
+    )
 
-    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [sha256(squeeze(t)).digest() for t in utf8(batch.column(1))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], names=hashed.names)
 
-    owners = text_owners(docs, id_col, text_col)
-    return docs.select(id_col, text_col).mapInArrow(digests, hashed).join(owners, "digest").select(
-        id_col, "keep_id", "group_size", F.col("keep_id").eqNullSafe(F.col(id_col)).alias("kept"),
-        F.lower(F.hex("digest")).alias("text_sha256"),
-    )
+def distinct_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row of ``docs`` per text, columns unchanged: one with the smallest identifier."""
+    owners = text_owners(docs, id_col, text_col).select(F.struct(F.col("keep_id").alias("id"), "digest").alias("_row"))
+    rows = with_digests(docs, text_col).withColumn("_row", F.struct(F.col(id_col).alias("id"), F.col("_digest").alias("digest")))
+    return rows.dropDuplicates(["_row"]).join(owners, "_row", "left_semi").select(*docs.columns)
 
 
 def document_owners(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -84,6 +84,18 @@ def test_exact_duplicates(docs):
     assert set(map(tuple, exact_dedup.exact_duplicates(docs).collect())) == want
 
 
+def test_repeated_rows_keep_one(docs):
+    loaded_twice = docs.union(docs).union(docs.filter("doc_id < 12").withColumn("doc_id", F.lit(None).cast("long")))
+    rows = exact_dedup.exact_duplicates(loaded_twice).collect()
+    kept = [r.text_sha256 for r in rows if r.kept]
+    assert len(rows) == loaded_twice.count() and len(kept) == len(set(kept)) and set(kept) == {r.text_sha256 for r in rows}
+    left = exact_dedup.distinct_documents(loaded_twice)
+    assert left.columns == docs.columns
+    assert sorted(r.doc_id for r in left.collect()) == sorted(r.doc_id for r in rows if r.kept)
+    unnamed = docs.filter("doc_id = 3").withColumn("doc_id", F.lit(None).cast("long"))
+    assert exact_dedup.distinct_documents(unnamed.union(unnamed)).count() == 1
+
+
 def test_trie_keeps_all_strings():
     trie, want, draw = exact_dedup.PatriciaTrie(), {}, random.Random(3)
     for i in range(2000):
