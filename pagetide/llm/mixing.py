@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from pagetide.llm.texts import stored
 from pagetide.session import table_path
 
-MOST = {"source": 0.25, "lang": 0.5, "topic": 0.8}  # largest share of the tokens for any one value
+MOST = {"source": 0.25, "lang": 0.5, "topic": 1.0}  # largest share of the tokens for any one value
+LEAST_KEPT = 0.8  # share of all tokens that stays even if a value then exceeds its largest share
 ROUNDS = 200
 NAMED = 1000  # values per column with a target of their own; the rest share one
 REST = "\x00rest"
@@ -34,7 +35,10 @@ def token_count(text: Column) -> Column:
 
 
 def text_topic(text: Column) -> Column:
-    """A coarse topic from a text's form: tables, licences, credentials, symbols, or prose."""
+    """A coarse topic from a text's form: tables, licences, credentials, symbols, or prose.
+
+    Forms say nothing about worth, so by default each keeps its observed share.
+    """
     return (
         F.when(text.isNull() | (F.length(text) == 0), "empty")
         .when(text.contains(" | "), "tables")
@@ -45,23 +49,46 @@ def text_topic(text: Column) -> Column:
     )
 
 
-def capped_targets(cells: DataFrame, most: Mapping[str, float]) -> dict[str, dict[str, float]]:
-    """Target shares per column: the observed ones, with none above ``most``.
+def capped_targets(cells: DataFrame, most: Mapping[str, float]) -> tuple[dict[str, dict[str, float]], float]:
+    """Target shares per column, and the share of all tokens to keep.
 
-    What the largest values give up goes to all others in proportion, so small
-    values keep their relative weight.  With too few values to stay below the
-    limit, all get the same share.
+    Values above ``most`` are cut down to it while the others stay whole, as far
+    as ``LEAST_KEPT`` allows.  No target exceeds what its value can supply.
     """
-    targets = {}
-    for column, limit in most.items():
-        totals = cells.groupBy(F.coalesce(F.col(column), F.lit(REST)).alias("v")).agg(F.sum("tokens").alias("n"))
-        totals = totals.filter("n > 0")
-        top = {r.v: float(r.n) for r in totals.orderBy(F.desc("n"), "v").limit(NAMED).collect()}
-        rest = float(totals.agg(F.sum("n")).first()[0] or 0) - sum(top.values())
+    totals = {}
+    for column in most:
+        found = cells.groupBy(F.coalesce(F.col(column), F.lit(REST)).alias("v")).agg(F.sum("tokens").alias("n"))
+        found = found.filter("n > 0")
+        top = {r.v: float(r.n) for r in found.orderBy(F.desc("n"), "v").limit(NAMED).collect()}
+        rest = float(found.agg(F.sum("n")).first()[0] or 0) - sum(top.values())
         if rest > 0:
             top[REST] = top.get(REST, 0.0) + rest
-        targets[column] = dict(zip(top, capped(np.array([*top.values()]), limit).tolist(), strict=True))
-    return targets
+        totals[column] = top
+    weights = {column: np.array([*top.values()]) for column, top in totals.items()}
+    share = max(LEAST_KEPT, min((kept_share(weights[c], limit) for c, limit in most.items()), default=1.0))
+    return {
+        c: dict(zip(totals[c], capped(weights[c], reachable(weights[c], limit, share)).tolist(), strict=True))
+        for c, limit in most.items()
+    }, share
+
+
+def below_largest(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For k = 1, 2, ...: k, and the share of all but the k largest weights."""
+    shares = np.sort(weights)[::-1] / max(weights.sum(), 1)
+    return np.arange(1, len(shares) + 1), np.append(np.cumsum(shares[::-1])[::-1][1:], 0.0)[:len(shares)]
+
+
+def kept_share(weights: np.ndarray, most: float) -> float:
+    """The share left once no value exceeds ``most`` (or an equal share, if larger) and smaller ones stay whole."""
+    k, tail = below_largest(weights)
+    room = 1 - k * max(most, 1 / max(len(k), 1))
+    return float((tail[room > 1e-9] / room[room > 1e-9]).min(initial=1.0))
+
+
+def reachable(weights: np.ndarray, most: float, share: float) -> float:
+    """``most``, or the smallest limit above it at which the values can supply ``share`` of all tokens."""
+    k, tail = below_largest(weights)
+    return float(((1 - tail / share) / k).max(initial=most))
 
 
 def capped(weights: np.ndarray, most: float) -> np.ndarray:
@@ -104,13 +131,15 @@ def calibrated(docs: DataFrame, columns: Mapping[str, Column], tokens: Column, t
     """The keep probability of each document as an expression over ``docs``.
 
     ``columns`` gives the value of each marginal; without ``targets``, observed
-    shares are limited to ``MOST``.  A null value counts with those that have no
+    shares are limited to ``MOST`` as far as ``LEAST_KEPT`` allows.  A null value counts with those that have no
     target.  Cells without tokens keep everything.
     """
     names = list(columns)
     cells = docs.select(*(c.cast("string").alias(n) for n, c in columns.items()), tokens.alias("tokens"))
     cells = stored(cells.groupBy(*names).agg(F.sum("tokens").alias("tokens")), "mixing")
-    targets = targets or capped_targets(cells, {n: MOST[n] for n in names})
+    if not targets:
+        targets, usual = capped_targets(cells, {n: MOST[n] for n in names})
+        share = usual if share is None else share
     values = [list(dict.fromkeys([*targets[n], REST])) for n in names]
     known = [F.when(F.col(n).isin(*v), F.col(n)).otherwise(REST).alias(n) for n, v in zip(names, values, strict=True)]
     table = np.zeros([len(v) for v in values])

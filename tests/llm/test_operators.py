@@ -164,6 +164,26 @@ def test_raking_meets_its_targets():
     assert np.allclose(kept.sum(axis=1) / kept.sum(), margins[0]) and np.allclose(kept.sum(axis=0) / kept.sum(), margins[1])
 
 
+def test_rare_values_stay_whole_and_shrink_nothing(spark):
+    rows = [(i, "word " * 100 + ("###" if i % 100 == 7 else ""), "bb" if i % 500 == 0 else "aa", f"s{i % 4}") for i in range(2000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    chance = mixing.calibrated(table, mixing.marginals(), mixing.token_count(F.col("text")))
+    found = table.select("lang", F.col("text").contains("###").alias("symbols"), chance.alias("p")).collect()
+    assert np.mean([r.p for r in found]) == pytest.approx(mixing.LEAST_KEPT, abs=0.01)
+    assert min(r.p for r in found if r.lang == "bb") > 0.99
+    assert np.mean([r.p for r in found if r.symbols]) == pytest.approx(np.mean([r.p for r in found if not r.symbols]), abs=0.01)
+
+
+def test_default_targets_can_be_supplied():
+    draw = np.random.default_rng(6)
+    for n in (1, 2, 3, 5, 30):
+        weights = draw.pareto(0.7, n) + 0.01
+        for most in (0.25, 0.5, 1.0):
+            share = max(mixing.LEAST_KEPT, mixing.kept_share(weights, most))
+            targets = mixing.capped(weights, mixing.reachable(weights, most, share))
+            assert targets.sum() == pytest.approx(1) and (share * targets <= weights / weights.sum() + 1e-9).all()
+
+
 def test_mixing_keeps_columns_and_repeats(docs):
     first = mixing.mix_documents(docs)
     assert first.columns == docs.columns and 0 < first.count() < docs.count()
