@@ -1,9 +1,8 @@
 """Scores whole documents with a recurrent language model trained on the corpus.
 
 Word counts come from every training document.  The most frequent words form the
-network's vocabulary; it learns from a fixed share of all training documents, so
-what it sees grows with the corpus: every task trains on its own share from a
-common start, and the results are averaged.  The network predicts each word or
+network's vocabulary; it learns from all training documents: every task trains
+on its own share from a common start, and the results are averaged.  The network predicts each word or
 that a rarer one follows; a rare word's own probability is its share of the rare
 words' counts, with room for unseen ones.
 
@@ -28,8 +27,8 @@ from pagetide.llm.shingles import CHUNK, word_hashes
 from pagetide.llm.texts import stored, utf8
 from pagetide.session import table_path
 
-VOCABULARY = 1024  # words the network knows, the end of a text included
-LEARNED_SHARE = 1 / 40  # of the training documents that the network learns from
+VOCABULARY = 32_768  # words the network knows at most, the end of a text included
+CLASS = 256  # words per class of the network's output
 FIRST_DOCS = 300  # expected number of documents for the common start
 BATCH = 3_000_000  # words scored together
 END = np.uint64(1)  # stands for the end of a text
@@ -116,8 +115,8 @@ def word_counts(docs: DataFrame, slices: int, id_col: str, text_col: str) -> Dat
 class Numbering:
     """Numbers of the network's words: 0 ends a text, the rest follow by frequency, and all others share the last."""
 
-    def __init__(self, words: np.ndarray):
-        self.size = VOCABULARY
+    def __init__(self, words: np.ndarray, size: int):
+        self.size = size
         self.order = np.argsort(words)
         self.words = words[self.order]
 
@@ -126,9 +125,9 @@ class Numbering:
         return np.where(self.words[at] == words, self.order[at], self.size)
 
 
-def trained(docs: DataFrame, start: recurrent.Weights, numbering: Numbering, share: float, rate: float,
+def trained(docs: DataFrame, start: recurrent.Weights, numbering: Numbering, rate: float,
             id_col: str, text_col: str) -> recurrent.Weights:
-    """The average of what tasks learn from ``share`` of the documents, weighted by their words."""
+    """The average of what tasks learn from their documents, weighted by words."""
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, seen = start, 0
@@ -136,7 +135,7 @@ def trained(docs: DataFrame, start: recurrent.Weights, numbering: Numbering, sha
             weights = recurrent.learn(weights, numbering.numbers(words), lengths, 0, rate)
             seen += len(words)
         if seen:
-            total = pickle.dumps({k: v * np.float64(seen) for k, v in weights.items()})
+            total = pickle.dumps({k: v * np.float32(seen) for k, v in weights.items()})
             yield pa.RecordBatch.from_pydict({"lot": [TaskContext.get().partitionId() % 16], "words": [seen], "weights": [total]})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,8 +148,7 @@ def trained(docs: DataFrame, start: recurrent.Weights, numbering: Numbering, sha
             yield pa.RecordBatch.from_pydict({"lot": [0], "words": [seen], "weights": [pickle.dumps(total)]})
 
     schema = "lot long, words long, weights binary"
-    chosen = docs.filter(F.pmod(F.xxhash64(F.lit(7), id_col), F.lit(1_000_003)) < share * 1_000_003).select(id_col, text_col)
-    found = chosen.mapInArrow(learn, schema).repartition(16, "lot").mapInArrow(add, schema).collect()
+    found = docs.select(id_col, text_col).mapInArrow(learn, schema).repartition(16, "lot").mapInArrow(add, schema).collect()
     if not found:
         return start
     sums, seen = [pickle.loads(r.weights) for r in found], sum(r.words for r in found)
@@ -174,15 +172,19 @@ def score_documents(docs: DataFrame, training: DataFrame, id_col: str = "doc_id"
     frequent = {np.uint64(r.top % 2**64): r.top_counts for r in top if r.top != int(END)}
     ended = next((r.top_counts for r in top if r.top == int(END)), 0)
     frequent = dict([(END, ended), *frequent.items()][:VOCABULARY])
-    numbers = np.array([*frequent.values(), *[0] * (VOCABULARY - len(frequent))], np.int64)
-    numbering = Numbering(np.array([*frequent], np.uint64))
+    numbers = np.array([*frequent.values(), *[0] * (-len(frequent) % CLASS)], np.int64)
+    numbering = Numbering(np.array([*frequent], np.uint64), len(numbers))
     rare_tokens, rare_kinds = tokens - int(numbers.sum()), kinds - int((numbers > 0).sum())
 
-    weights = recurrent.initial(numbers, rare_tokens)
+    # places without a word get next to no probability
+    held = np.where(np.arange(len(numbers)) < len(frequent), numbers, -0.999)
+    weights = recurrent.initial(held, rare_tokens, size=CLASS)
     if tokens:
         first = FIRST_DOCS / max(ended, 1)
-        weights = trained(training.coalesce(1), weights, numbering, first, RATES[0], id_col, text_col)
-        weights = trained(training, weights, numbering, LEARNED_SHARE, RATES[1], id_col, text_col)
+        drawn = F.pmod(F.xxhash64(F.lit(7), id_col), F.lit(1_000_003)) < first * 1_000_003
+        common = training.select(id_col, text_col).filter(drawn).repartition(1).sortWithinPartitions(id_col, text_col)
+        weights = trained(common, weights, numbering, RATES[0], id_col, text_col)
+        weights = trained(training, weights, numbering, RATES[1], id_col, text_col)
     model = spark.sparkContext.broadcast((weights, numbering, numbers))
 
     kind = T.ArrayType(docs.schema[id_col].dataType)
@@ -203,7 +205,7 @@ def score_documents(docs: DataFrame, training: DataFrame, id_col: str = "doc_id"
         batch = TaskContext.get().partitionId() << 32
         for ids, kind, words, lengths in batches_of_words(batches):
             own = numbering.numbers(words)
-            begin, rare = np.cumsum(lengths) - lengths, own == VOCABULARY
+            begin, rare = np.cumsum(lengths) - lengths, own == numbering.size
             seen = np.append(numbers, 0)[own]
             known = np.array([
                 lengths, np.add.reduceat((seen > 0).astype(float), begin), np.add.reduceat(np.log10(seen + 1.0), begin),

@@ -15,25 +15,26 @@ from collections.abc import Iterator
 import numpy as np
 
 HIDDEN = 16
-CLASS = 32  # words per class
+CLASS = 32  # words per class, unless stated
 LANES = 512  # at most; fewer if a long document would keep the others waiting
 SCORED = 16_384  # words scored at a time
 STEPS = 12  # words that a gradient looks back
+UPDATES = 200  # windows to learn from at least; few words come in narrower ones
 
 Weights = dict[str, np.ndarray]
 
 
-def initial(counts: np.ndarray, rare: float, seed: int = 0) -> Weights:
-    """Weights that predict every word by its frequency; ``counts`` by word number, a multiple of ``CLASS`` long."""
+def initial(counts: np.ndarray, rare: float, seed: int = 0, size: int = CLASS) -> Weights:
+    """Weights that predict every word by its frequency; ``counts`` by word number, a multiple of ``size`` long."""
     draw = np.random.default_rng(seed)
-    by_class = (counts + 1.0).reshape(-1, CLASS)
+    by_class = (counts + 1.0).reshape(-1, size)
     totals = np.append(by_class.sum(axis=1), rare + 1)
     return {
         "word_in": draw.normal(0, 0.3, (len(counts) + 1, 3 * HIDDEN)).astype(np.float32),
         "state": draw.normal(0, HIDDEN ** -0.5, (HIDDEN, 3 * HIDDEN)).astype(np.float32),
         "class_out": np.zeros((HIDDEN, len(totals)), np.float32),
         "class_bias": np.log(totals / totals.sum()).astype(np.float32),
-        "word_out": np.zeros((len(by_class), HIDDEN, CLASS), np.float32),
+        "word_out": np.zeros((len(by_class), HIDDEN, size), np.float32),
         "word_bias": np.log(by_class / by_class.sum(axis=1, keepdims=True)).astype(np.float32),
     }
 
@@ -46,6 +47,8 @@ def windows(words: np.ndarray, lengths: np.ndarray, steps: int | None = None) ->
     have ``steps`` steps, or by default about ``SCORED`` words.
     """
     lanes = max(32, min(LANES, len(words) // max(lengths.max(initial=1), 1)))
+    if steps:
+        lanes = max(32, min(lanes, len(words) // (steps * UPDATES)))
     ends = np.cumsum(lengths)
     lane = (ends - lengths) * lanes // max(len(words), 1)
     first = np.flatnonzero(np.diff(lane, prepend=-1))
@@ -90,7 +93,8 @@ def softmax(scores: np.ndarray, chosen: np.ndarray, slopes: bool) -> np.ndarray:
 
 def predict(w: Weights, words: np.ndarray, states: np.ndarray, slopes: Weights | None = None) -> tuple[np.ndarray, np.ndarray | None]:
     """Log probability of each word given the state before it; with ``slopes``, adds gradients and returns that of the states."""
-    group, back = words // CLASS, None
+    size = w["word_out"].shape[2]
+    group, back = words // size, None
     odds = states @ w["class_out"] + w["class_bias"]
     found = softmax(odds, group, slopes is not None)
     if slopes is not None:
@@ -101,7 +105,7 @@ def predict(w: Weights, words: np.ndarray, states: np.ndarray, slopes: Weights |
     cuts = np.searchsorted(group[order], np.arange(len(w["word_out"]) + 1))
     for c in np.flatnonzero(np.diff(cuts)):
         own = order[cuts[c]:cuts[c + 1]]
-        here, place = states[own], words[own] % CLASS
+        here, place = states[own], words[own] % size
         odds = here @ w["word_out"][c] + w["word_bias"][c]
         found[own] += softmax(odds, place, slopes is not None)
         if slopes is not None:
@@ -143,15 +147,18 @@ def gradients(w: Weights, words: np.ndarray, state: np.ndarray, end: int) -> tup
 
 
 def learn(w: Weights, words: np.ndarray, lengths: np.ndarray, end: int, rate: float) -> Weights:
-    """Weights after one pass of Adam over the documents."""
+    """Weights after one pass of Adam over the documents; a word's input weights move only in windows that hold it."""
     w = {k: v.copy() for k, v in w.items()}
     mean, square = ({k: np.zeros_like(v) for k, v in w.items()} for _ in range(2))
     state = np.zeros((LANES, HIDDEN), np.float32)
     for step, (at, lanes) in enumerate(windows(words, lengths, STEPS), 1):
         _, state, slopes = gradients(w, words[at], state[:lanes], end)
         for k, slope in slopes.items():
-            slope /= at.size
-            mean[k] += 0.1 * (slope - mean[k])
-            square[k] += 0.01 * (slope * slope - square[k])
-            w[k] -= rate * (mean[k] / (1 - 0.9 ** step)) / (np.sqrt(square[k] / (1 - 0.99 ** step)) + 1e-6)
+            rows = np.unique(words[at]) if k == "word_in" else slice(None)
+            slope = slope[rows] / at.size
+            m, v = mean[k][rows], square[k][rows]
+            m += 0.1 * (slope - m)
+            v += 0.01 * (slope * slope - v)
+            mean[k][rows], square[k][rows] = m, v
+            w[k][rows] -= rate * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.99 ** step)) + 1e-6)
     return w

@@ -292,6 +292,16 @@ def test_lm_counts(docs):
         assert r.score < 0
 
 
+def test_lm_learns_from_context_beyond_frequent_words(spark):
+    # every text draws on one half of 4,000 equally frequent words, so its first words tell which half follows
+    draw = np.random.default_rng(8)
+    rows = [(i, " ".join(f"w{x}" for x in draw.integers(0, 2000, 60) * 2 + i % 2)) for i in range(6000)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string").repartition(2)
+    found = lm_scores.score_documents(texts.filter("doc_id < 200"), texts.filter("doc_id >= 200"))
+    gain = found.agg((F.sum("score") - F.sum("base_score")) / F.sum("n_tokens")).first()[0]
+    assert gain > 0.15  # knowing the half is worth 0.3
+
+
 def test_empty_tables(docs, tokenizer_file):
     none = docs.limit(0)
     vectors = none.select(F.col("doc_id").alias("vec_id"), F.array(F.lit(1.0)).alias("embedding"))
