@@ -15,9 +15,8 @@ from pagetide.session import new_run_dir, table_path
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops documents without a recognisable language: null texts and texts without a letter."""
-    found = langid.identify(docs, langid.train(docs))
-    return keep_rows(docs, found.filter(F.col("lang_pred") != langid.NONE))
+    """Drops documents that read like no language of the corpus, and those without a letter."""
+    return langid.in_known_language(docs)
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

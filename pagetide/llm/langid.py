@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pagetide.llm.texts import utf8
+from pagetide.llm.texts import keep_rows, stored, utf8
 from pagetide.session import table_path
 
 ORDER = 3  # bytes of context; with the byte itself they fill a 32-bit integer
@@ -30,6 +30,8 @@ TRAIN_DOCS = 3000  # expected number of labelled texts learned from per language
 TREE_STRINGS = 500_000  # most frequent four-byte strings kept per language; bounds the model
 CHUNK = 2_000_000  # bytes priced at a time
 NONE = "und"
+FAR = 2  # a text is foreign to a language if it costs this many times what the language's own texts do
+START_BITS = 64  # that any text may cost besides, so that short ones aren't judged by a few bytes
 
 
 def pieces(texts: list[bytes | None]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -193,8 +195,15 @@ def identify(docs: DataFrame, trees: dict[str, ContextTree], id_col: str = "doc_
     language was learned, are ``und`` with score 0.  Ties go to the language
     first in the alphabet.  Repeated rows are each answered.
     """
+    return priced(docs, trees, F.lit(None), id_col, text_col).select(id_col, "lang_pred", "score")
+
+
+def priced(docs: DataFrame, trees: dict[str, ContextTree], label: Column, id_col: str = "doc_id",
+           text_col: str = "text") -> DataFrame:
+    """``identify`` with each document's ``label``, its code length in bits under lang_pred, and its bytes."""
     schema = T.StructType([
         docs.schema[id_col], T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()),
+        T.StructField("label", T.StringType()), T.StructField("bits", T.DoubleType()), T.StructField("n_bytes", T.LongType()),
     ])
     names = np.array([*trees, NONE], object)
     shared = docs.sparkSession.sparkContext.broadcast(list(trees.values()))
@@ -204,16 +213,37 @@ def identify(docs: DataFrame, trees: dict[str, ContextTree], id_col: str = "doc_
         for batch in batches:
             readable = batch.column(2).to_numpy(zero_copy_only=False).astype(bool) & (len(names) > 1)
             best, score = np.full(len(readable), len(names) - 1), np.zeros(len(readable))
+            spent = np.zeros(len(readable))
             if readable.any():
                 bits = pricer.lengths(utf8(batch.column(1)))[readable]
-                best[readable] = bits.argmin(axis=1)
+                best[readable], spent[readable] = bits.argmin(axis=1), bits.min(axis=1)
                 score[readable] = 1 / np.exp2(bits.min(axis=1, keepdims=True) - bits).sum(axis=1)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(names[best], pa.string()), pa.array(score)], names=schema.names
+                [batch.column(0), pa.array(names[best], pa.string()), pa.array(score), batch.column(3), pa.array(spent), batch.column(4)],
+                names=schema.names,
             )
 
     has_letter = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
-    return docs.select(id_col, text_col, has_letter.alias("readable")).mapInArrow(predict, schema)
+    return docs.select(
+        id_col, text_col, has_letter.alias("readable"), label.cast("string").alias("label"),
+        F.octet_length(text_col).cast("long").alias("n_bytes"),
+    ).mapInArrow(predict, schema)
+
+
+def in_known_language(docs: DataFrame, lang_col: str = "lang", id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Documents, columns unchanged, that read like the labelled texts of some language.
+
+    A text is dropped if even its best language needs ``FAR`` times the bits a
+    byte of that language's median labelled text, or if it has no letter.
+    Without any label, all texts with a letter stay.
+    """
+    trees = train(docs, lang_col=lang_col, text_col=text_col, id_col=id_col)
+    if not trees:
+        return docs.filter(F.col(text_col).rlike(r"\p{L}"))
+    found = stored(priced(docs, trees, F.col(lang_col), id_col, text_col), "languages").filter(F.col("lang_pred") != NONE)
+    usual = found.filter("label = lang_pred").groupBy("lang_pred").agg(F.percentile_approx(F.col("bits") / F.col("n_bytes"), 0.5).alias("usual"))
+    near = F.col("bits") <= START_BITS + FAR * F.col("usual") * F.col("n_bytes")
+    return keep_rows(docs, found.join(F.broadcast(usual), "lang_pred", "left").filter(F.coalesce(near, F.lit(True))), id_col)
 
 
 def held_out(id_col: str = "doc_id") -> Column:

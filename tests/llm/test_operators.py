@@ -148,6 +148,18 @@ def test_language_id(docs):
     assert langid.identify(docs, {}).filter("lang_pred = 'und'").count() == docs.count()
 
 
+def test_only_known_languages_stay(spark):
+    # texts 100 to 102 are made up: letters at random, a language without labelled texts, and no letters
+    german, english = "der die und nicht ein schön über straße ", "the and of with that this hence water "
+    rows = [(i, (german if i % 2 else english) * (1 + i % 3), "de" if i % 2 else "en") for i in range(40)]
+    rows += [(100, "xkqj zvwq pfgh qqzx jkwv bnmz xcvq " * 3, None), (101, "привет мир как дела сегодня " * 3, None), (102, "12 !", "en")]
+    texts = spark.createDataFrame([*rows, (103, "the water", None)], "doc_id long, text string, lang string")
+    left = langid.in_known_language(texts)
+    assert left.columns == texts.columns and sorted(r.doc_id for r in left.collect()) == [*range(40), 103]
+    unlabelled = texts.withColumn("lang", F.lit(None).cast("string"))
+    assert sorted(r.doc_id for r in langid.in_known_language(unlabelled).collect()) == [*range(40), 100, 101, 103]
+
+
 def test_context_tree_is_a_probability():
     strings = next(langid.pieces([b"abracadabra abracadabra banana"]))[0]
     tree = langid.ContextTree(*np.unique(strings, return_counts=True))
