@@ -25,11 +25,14 @@ def parse_once(df: DataFrame, text: Column, name: str = "doc") -> DataFrame:
 
     The parser stops after the first JSON value, so the text is parsed as the
     first element of an array that must go on with an end mark and nothing else;
-    text with anything after its value reads as null.
+    text with anything after its value reads as null.  The mark is the text's own
+    hash, which the text can't hold.
     """
-    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
-    parsed = df.select("*", F.inline(F.array(F.struct(framed.alias("_framed")))))
-    whole = (F.try_variant_get("_framed", "$[1]", "string") == "end") & F.try_variant_get("_framed", "$[2]", "variant").isNull()
+    mark = F.sha2(text, 256)
+    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')))
+    parsed = df.select("*", F.inline(F.array(F.struct(framed.alias("_framed"), mark.alias("_mark")))))
+    ends = F.try_variant_get("_framed", "$[1]", "string") == F.col("_mark")
+    whole = ends & F.try_variant_get("_framed", "$[2]", "variant").isNull()
     value = F.when(whole, F.try_variant_get("_framed", "$[0]", "variant"))
     return parsed.select(*df.columns, F.inline(F.array(F.struct(value.alias(name)))))
 

@@ -110,7 +110,11 @@ def hour_bounds(date_hour) -> dict:
 
 def domains_by_hour_report(pages: DataFrame) -> DataFrame:
     """One document per stored hour: a one-entry {domain: count} map per domain, by domain."""
-    counts = domain_hour_counts(pages)
+    return hour_documents(domain_hour_counts(pages))
+
+
+def hour_documents(counts: DataFrame) -> DataFrame:
+    """``domains_by_hour_report`` from counts per (date_hour, domain)."""
     per_hour = counts.groupBy("date_hour").agg(
         F.array_sort(F.collect_list(F.struct("domain", "count_pages"))).alias("entries")
     )
@@ -125,14 +129,22 @@ def bots_report(window_pages: DataFrame, as_of) -> DataFrame:
 
     No bot page in the window gives no row, with the same schema.
     """
-    counts = bot_domain_counts(window_pages, as_of)
+    return bot_documents(bot_domain_counts(window_pages, as_of))
+
+
+def bot_documents(counts: DataFrame) -> DataFrame:
+    """``bots_report`` from bot-created pages per domain, stamped with their window."""
     entry = F.struct(F.col("domain"), F.col("count_bots").alias("created_by_bots"))
     return counts.groupBy("time_start", "time_end").agg(F.array_sort(F.collect_list(entry)).alias("statistics"))
 
 
 def top_users_report(window_pages: DataFrame, as_of, k: int = TOP_USERS) -> DataFrame:
     """One document for the window: the top-k list in rank order, count as total."""
-    ranked = top_users(window_pages, as_of, k)
+    return top_user_documents(top_users(window_pages, as_of, k))
+
+
+def top_user_documents(ranked: DataFrame) -> DataFrame:
+    """``top_users_report`` from a window's top users, stamped with the window."""
     entry = F.struct(
         (-F.col("page_count")).alias("neg"),
         F.col("user_id"), F.col("user_name"), F.col("page_titles"), F.col("page_count"),

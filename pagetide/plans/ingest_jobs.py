@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from pagetide import session
 from pagetide.operators import audits, ingest, reports, tables
-from pagetide.plans import page_store_jobs
 from pagetide.plans.inputs import feed_frames
-from pagetide.sources import logtables
+from pagetide.sources import logtables, page_tables
 
 
 
@@ -99,7 +98,7 @@ def frames_to_page_tables(spark: SparkSession, tables_dir: str, store_dir: str |
         logtables.append(rejected, f"{target}/rejections")
         arrivals = outcome.where(F.col("reason").isNull()).withColumn(
             "arrival", F.struct(F.lit(1).alias("tier"), F.col("seq")))
-        page_store_jobs.write_page_tables(arrivals, target)
+        page_tables.write_page_tables(arrivals, target)
     finally:
         outcome.unpersist()
-    return page_store_jobs.read_page_tables_long(spark, target)
+    return page_tables.read_page_tables_long(spark, target)

@@ -1,20 +1,12 @@
-"""The writer's four page tables, upserts into them, and audits of the store.
-
-Each page table is an append-only log partitioned by its access key: hash
-buckets of page_id, user_id and domain for the first three (a lookup's bucket
-is a constant, so reads prune to one folder), and the day of date_hour for the
-hour-keyed table, whose files are range-sorted by date_hour so an hour lookup
-reads one day folder and skips row groups of other hours.
-
-Every row carries its arrival order; the latest arrival per key is the stored
-row.  Arrival order is (tier, log_time, topic_partition, topic_offset, seq):
-rows taken over from an existing table have tier 0 and always lose to newly
-merged records, which have tier 1.
+"""Filling the four page tables from clean records, and audits of the page store.
+
+Accepted records are appended with their arrival, so the latest arrival per key
+is the stored row whatever order batches are written in.
 """
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,204 +14,17 @@ from pyspark.sql import functions as F
 
 from pagetide import session
 from pagetide.functions.json_fields import materialize
-from pagetide.functions.times import iso_timestamp
-from pagetide.operators import audits, clean, tables
+from pagetide.functions.times import iso_timestamp, normalize_hour, to_utc
+from pagetide.operators import audits, clean, lookups
+from pagetide.operators.compare import matched_by_key
 from pagetide.plans import inputs
 from pagetide.schemas import PAGE_COLUMNS, PAGE_TABLE_KEYS, PAGE_TIME_KEY, STORED_PAGE_COLUMNS, TOPIC_ARRIVAL
 from pagetide.sources import logtables
-from pagetide.sources.store import latest_per_key, resolve_store
-
-BUCKETS = 16
-
-PAGE_LOG_SCHEMA = (
-    "page_id STRING, user_id STRING, user_name STRING, domain STRING, page_title STRING, "
-    "created_at TIMESTAMP, date_hour STRING, is_bot BOOLEAN, "
-    "arrival STRUCT<tier: INT, log_time: TIMESTAMP, topic_partition: INT, topic_offset: BIGINT, seq: BIGINT>"
+from pagetide.sources.page_tables import (
+    ALL_TABLES, arrival, compact_page_tables, current_rows, day_of, erase_user, read_page_table, read_page_tables_long,
+    write_page_tables,
 )
-
-# Lookup key whose hash bucket partitions each table into folders (the
-# hour-keyed table is partitioned by day instead).
-PARTITION_COLUMN = {
-    "pages_by_id": "page_id",
-    "pages_by_user": "user_id",
-    "pages_by_domain": "domain",
-}
-
-
-ALL_TABLES = tuple(PAGE_TABLE_KEYS)
-
-
-def bucket_of(value) -> F.Column:
-    """Hash bucket of a key value; constant-folds for a literal lookup value."""
-    return F.pmod(F.xxhash64(value), F.lit(BUCKETS)).cast("int")
-
-
-def arrival(tier: int, log_time=None, partition=None, offset=None, seq=None) -> F.Column:
-    """The arrival-order struct of a row."""
-    def part(value, kind):
-        return (value if value is not None else F.lit(None)).cast(kind)
-
-    return F.struct(
-        F.lit(tier).alias("tier"),
-        part(log_time, "timestamp").alias("log_time"),
-        part(partition, "int").alias("topic_partition"),
-        part(offset, "bigint").alias("topic_offset"),
-        part(seq, "bigint").alias("seq"),
-    )
-
-
-def write_page_tables(rows: DataFrame, target: str, commit: str | None = None, names: tuple[str, ...] = ALL_TABLES) -> str:
-    """Append stored-page rows with their arrival to the named tables (all four) under ``target``.
-
-    The rows are computed once and reused by the writes.
-    """
-    commit = commit or logtables.new_commit_id()
-    cached = rows.select(*PAGE_COLUMNS, "date_hour", "is_bot", "arrival").persist()
-    try:
-        for table in names:
-            write_page_table(cached, target, table, commit)
-    finally:
-        cached.unpersist()
-    done = rows.sparkSession.range(1).select(F.lit(len(names)).alias("tables"))
-    logtables.append(done, f"{target}/{FINISHED}", commit=commit)
-    return commit
-
-
-def day_of(date_hour) -> F.Column:
-    """Folder partition of the hour-keyed table: the 'yyyy-MM-dd' day of an hour bucket."""
-    return F.substring(date_hour, 1, 10)
-
-
-def page_table_log(spark: SparkSession, target: str, table: str) -> DataFrame:
-    """Every row appended to one page table."""
-    folder = "day STRING" if table == "pages_by_time" else "bucket INT"
-    return logtables.read_log(spark, f"{target}/{table}", f"{PAGE_LOG_SCHEMA}, {folder}")
-
-
-def _latest_first() -> list:
-    return [F.col("arrival").desc(), F.col("commit").desc()]
-
-
-def _table_columns(table: str) -> list[str]:
-    return [*PAGE_COLUMNS, "date_hour", "is_bot"] if table == "pages_by_time" else list(PAGE_COLUMNS)
-
-
-def resolve_page_table(log: DataFrame, table: str) -> DataFrame:
-    """The latest arrival per key of a page table's log."""
-    return latest_per_key(log, PAGE_TABLE_KEYS[table], _latest_first()).select(*_table_columns(table))
-
-
-# ----- snapshots: resolved copies of the page tables, so reads resolve only newer writes -----
-
-SNAPSHOTS = "snapshots"
-FINISHED = "finished_commits"
-
-
-def finished_commits(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Commits whose rows are in every table they were meant for."""
-    return logtables.read_log(spark, f"{store_dir}/{FINISHED}", "tables INT").select("commit").distinct()
-
-
-def snapshot_commits(spark: SparkSession, store_dir: str, snapshot: str) -> DataFrame:
-    """The commits that a snapshot contains."""
-    return spark.read.schema("commit STRING").parquet(f"{store_dir}/{SNAPSHOTS}/{snapshot}/_complete")
-
-
-def _snapshot_rows(spark: SparkSession, store_dir: str, snapshot: str, table: str) -> DataFrame:
-    folder = "day STRING" if table == "pages_by_time" else "bucket INT"
-    return spark.read.schema(f"{PAGE_LOG_SCHEMA}, commit STRING, {folder}").parquet(
-        f"{store_dir}/{SNAPSHOTS}/{snapshot}/{table}")
-
-
-def compact_page_tables(spark: SparkSession, store_dir: str) -> str | None:
-    """Write a resolved snapshot of all four tables from the previous one and the commits finished since.
-
-    A snapshot lists the commits it contains, and readers add every other one,
-    so writes that are under way, or that other machines' clocks date earlier,
-    are never lost.  Rows keep their arrival, which settles keys written again.
-    Each attempt has a folder of its own that counts once its list is written;
-    nothing is deleted.  Returns the newest snapshot, or None without a
-    finished commit.
-    """
-    before = latest_snapshot(spark, store_dir)
-    finished = finished_commits(spark, store_dir)
-    new = finished if before is None else finished.join(snapshot_commits(spark, store_dir, before), "commit", "left_anti")
-    new = session.checkpointed(new)
-    if new.isEmpty():
-        return before
-    number = 1 + int(before.split("-")[0]) if before else 1
-    name = f"{number:012d}-{uuid.uuid4().hex[:8]}"
-    base = f"{store_dir}/{SNAPSHOTS}/{name}"
-    for table, keys in PAGE_TABLE_KEYS.items():
-        folder = "day" if table == "pages_by_time" else "bucket"
-        rows = page_table_log(spark, store_dir, table).join(new, "commit", "left_semi")
-        if before:
-            rows = rows.unionByName(_snapshot_rows(spark, store_dir, before, table))
-        resolved = latest_per_key(rows, keys, _latest_first())
-        resolved.repartitionByRange(folder, *keys).sortWithinPartitions(folder, *keys).write.partitionBy(folder).parquet(
-            f"{base}/{table}")
-    covered = new.union(snapshot_commits(spark, store_dir, before)) if before else new
-    covered.coalesce(1).write.parquet(f"{base}/_complete")
-    return name
-
-
-def latest_snapshot(spark: SparkSession, store_dir: str) -> str | None:
-    """The newest complete snapshot, if any."""
-    root = f"{store_dir}/{SNAPSHOTS}"
-    if not logtables.path_exists(spark, root):
-        return None
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = [status.getPath().getName() for status in fs.listStatus(path) if status.isDirectory()]
-    complete = [n for n in names if logtables.path_exists(spark, f"{root}/{n}/_complete/_SUCCESS")]
-    return max(complete) if complete else None
-
-
-def current_rows(spark: SparkSession, target: str, table: str, condition=None) -> DataFrame:
-    """A stored page table's current rows, optionally only those matching ``condition``.
-
-    Without a snapshot the whole log is resolved.  With one, only commits that it
-    lacks are resolved; snapshot rows whose key was not written again pass
-    through an anti-join (broadcast by adaptive execution when the new writes
-    are few), and the few contested keys are settled by arrival.
-    """
-    log = page_table_log(spark, target, table)
-    if condition is not None:
-        log = log.where(condition)
-    name = latest_snapshot(spark, target)
-    if name is None:
-        return resolve_page_table(log, table)
-    snapshot = _snapshot_rows(spark, target, name, table)
-    if condition is not None:
-        snapshot = snapshot.where(condition)
-    keys = PAGE_TABLE_KEYS[table]
-    log = log.join(snapshot_commits(spark, target, name), "commit", "left_anti")
-    newer = latest_per_key(log, keys, _latest_first())
-    newer_keys = newer.select(*keys)
-    untouched = snapshot.join(newer_keys, keys, "left_anti")
-    contested = snapshot.join(newer_keys, keys, "left_semi").unionByName(newer)
-    settled = latest_per_key(contested, keys, _latest_first())
-    columns = _table_columns(table)
-    return untouched.select(*columns).unionByName(settled.select(*columns))
-
-
-def read_page_table(spark: SparkSession, target: str, table: str, lookup=None) -> DataFrame:
-    """One stored page table; ``lookup`` (a value of its partition key) prunes to one folder."""
-    condition = None
-    if lookup is not None:
-        if table == "pages_by_time":
-            condition = (F.col("day") == day_of(F.lit(lookup))) & (F.col("date_hour") == F.lit(lookup))
-        else:
-            key = PARTITION_COLUMN[table]
-            condition = (F.col("bucket") == bucket_of(F.lit(lookup))) & (F.col(key) == F.lit(lookup))
-    return current_rows(spark, target, table, condition)
-
-
-def read_page_tables_long(spark: SparkSession, target: str) -> DataFrame:
-    """All four stored tables in one frame, tagged by table name."""
-    parts = [tables.as_long_rows(t, read_page_table(spark, target, t)) for t in PAGE_TABLE_KEYS]
-    return reduce(DataFrame.unionByName, parts)
+from pagetide.sources.store import latest_per_key, resolve_store
 
 
 # ----- the writer: clean-topic records into the four tables ---------------------------------
@@ -241,30 +46,29 @@ def record_rows(accepted: DataFrame) -> DataFrame:
 
 
 def store_records(
-    records: DataFrame, target: str, batch_id: int = 0, after_write=None, names: tuple[str, ...] = ALL_TABLES,
+    records: DataFrame, target: str, batch_id: int = 0, names: tuple[str, ...] = ALL_TABLES,
+    after_table: Callable[[str], None] | None = None, count_hours: bool = False,
 ) -> dict:
     """Store one batch of clean-topic records into the named tables (all four) under ``target``.
 
     Rows offered to each table and records rejected (null id, domain, hour or
-    time) are counted and logged per batch.  The batch is decoded once and
-    kept for the writes, the counts and ``after_write``, which receives
-    the accepted records once they are stored.
+    time) are counted and logged per batch.  The batch is decoded once and kept for
+    the writes and the counts.  ``after_table`` and ``count_hours`` are those of
+    ``write_page_tables``.
     """
     decoded = accepted_records(records).persist()
     try:
         counts = decoded.agg(
             F.count_if(F.col("accepted")).alias("offered"), F.count_if(~F.col("accepted")).alias("rejected")
         ).collect()[0]
-        commit = write_page_tables(record_rows(decoded), target, names=names)
+        number = write_page_tables(record_rows(decoded), target, names, after_table=after_table, count_hours=count_hours)
         spark = records.sparkSession
         stats = [(table, batch_id, int(counts["offered"])) for table in names]
         stats.append(("rejected", batch_id, int(counts["rejected"])))
         logtables.append(
             spark.createDataFrame(stats, "table_name STRING, batch_id BIGINT, rows BIGINT"),
-            f"{target}/batch_row_counts", commit=commit,
+            f"{target}/batch_row_counts", commit=f"{number:012d}",
         )
-        if after_write is not None:
-            after_write(decoded.where(F.col("accepted")))
         return {name: rows for name, _, rows in stats}
     finally:
         decoded.unpersist()
@@ -278,8 +82,8 @@ def batch_row_counts(spark: SparkSession, target: str) -> DataFrame:
     )
 
 
-def seed_from_store(spark: SparkSession, tables_dir: str, target: str, table: str) -> str:
-    """Start a page table from the page store's writes, as rows that any merged record replaces.
+def seed_from_store(spark: SparkSession, tables_dir: str, target: str, names: tuple[str, ...] = ALL_TABLES) -> int:
+    """Start page tables from the page store's writes, as rows that any merged record replaces.
 
     The raw writes are appended as they are, ordered by write_seq; readers
     resolve keys, so seeding needs no shuffle.
@@ -287,12 +91,12 @@ def seed_from_store(spark: SparkSession, tables_dir: str, target: str, table: st
     writes = inputs.store_writes(spark, tables_dir).select(
         *PAGE_COLUMNS, "date_hour", "is_bot", arrival(0, seq=F.col("write_seq")).alias("arrival")
     )
-    return write_page_table(writes, target, table)
+    return write_page_tables(writes, target, names)
 
 
-def merge_records(records: DataFrame, target: str, table: str) -> str:
-    """Merge a batch of clean-topic records into one stored page table: an append."""
-    return write_page_table(record_rows(accepted_records(records)), target, table)
+def merge_records(records: DataFrame, target: str, names: tuple[str, ...] = ALL_TABLES) -> int:
+    """Merge a batch of clean-topic records into stored page tables: an append."""
+    return write_page_tables(record_rows(accepted_records(records)), target, names)
 
 
 def upsert_pages(spark: SparkSession, tables_dir: str, table: str, store_dir: str | None = None) -> DataFrame:
@@ -302,27 +106,76 @@ def upsert_pages(spark: SparkSession, tables_dir: str, table: str, store_dir: st
     records replace existing rows, and among themselves the latest arrival wins.
     """
     target = store_dir or session.new_run_dir(spark, f"upsert_{table}")
-    seed_from_store(spark, tables_dir, target, table)
-    merge_records(inputs.topic(spark, tables_dir, "processed"), target, table)
+    seed_from_store(spark, tables_dir, target, (table,))
+    merge_records(inputs.topic(spark, tables_dir, "processed"), target, (table,))
     return read_page_table(spark, target, table)
 
 
-def write_page_table(rows: DataFrame, target: str, table: str, commit: str | None = None) -> str:
-    """Append rows to one page table under ``target``, in its folder partitions.
+def tables_after_snapshot(spark: SparkSession, tables_dir: str, cut: str, store_dir: str | None = None) -> DataFrame:
+    """The page tables when a snapshot lies between the clean topic's later records and its earlier ones.
+
+    Records appended at or after ``cut`` (UTC) are stored first, as after an outage
+    whose backlog is worked off last; the tables are the same for any cut.
+    """
+    target = store_dir or session.new_run_dir(spark, "tables_after_snapshot")
+    records, late = inputs.topic(spark, tables_dir, "processed"), F.col("log_time") >= F.lit(to_utc(cut))
+    store_records(records.where(late), target, 0)
+    compact_page_tables(spark, target)
+    store_records(records.where(~late), target, 1)
+    return read_page_tables_long(spark, target)
+
+
+def tables_without_user(spark: SparkSession, tables_dir: str, user_id: str, run_dir: str | None = None) -> DataFrame:
+    """The page tables of the page store, copied without one user's pages."""
+    target = run_dir or session.new_run_dir(spark, "tables_without_user")
+    seed_from_store(spark, tables_dir, f"{target}/store")
+    erase_user(spark, f"{target}/store", user_id, f"{target}/erased")
+    return read_page_tables_long(spark, f"{target}/erased")
+
+
+def compare_stores(spark: SparkSession, store: str, other: str, name: str) -> DataFrame:
+    """Every key of the four tables of two stores: ``store``'s row, and under ``name`` whether both hold it alike."""
+    ours, theirs = read_page_tables_long(spark, store), read_page_tables_long(spark, other)
+    return reduce(DataFrame.unionByName, (
+        matched_by_key(ours.where(F.col("table_name") == table), theirs.where(F.col("table_name") == table), ["table_name", *keys], name)
+        for table, keys in PAGE_TABLE_KEYS.items()))
+
+
+def writer_table_requests(spark: SparkSession, tables_dir: str, user_id: str, domain: str, from_hour: str, to_hour: str,
+                          store_dir: str | None = None) -> DataFrame:
+    """``page_requests`` on tables filled from the clean topic."""
+    store = store_dir or session.new_run_dir(spark, "writer_table_requests")
+    store_records(inputs.topic(spark, tables_dir, "processed"), store)
+    return page_requests(spark, store, user_id, domain, from_hour, to_hour)
+
+
+def page_requests(spark: SparkSession, store: str, user_id: str, domain: str, from_hour: str, to_hour: str,
+                  page_id: str | None = None) -> DataFrame:
+    """The five requests of a page browser, each answered from the stored table that is keyed for it.
 
-    Rows are range-partitioned on (folder column, key) before the write, so each
-    task writes a few folders and a large hour or bucket is split evenly across
-    tasks instead of every task writing a sliver of every folder.
+    ``page_id`` defaults to the user's newest page.  Rows are tagged by ``request``:
+    every domain, the user's pages, the domain's page count, the page of that id,
+    and pages per user from ``from_hour`` to ``to_hour``.
     """
-    base = rows.select(*PAGE_COLUMNS, "date_hour", "is_bot", "arrival")
-    if table == "pages_by_time":
-        folder = "day"
-        base = base.withColumn("day", day_of(F.col("date_hour")))
-    else:
-        folder = "bucket"
-        base = base.withColumn("bucket", bucket_of(F.col(PARTITION_COLUMN[table])))
-    ranged = base.repartitionByRange(folder, *PAGE_TABLE_KEYS[table])
-    return logtables.append(ranged, f"{target}/{table}", [folder], commit, task_commit=True)
+    def answer(request: str, rows: DataFrame) -> DataFrame:
+        kinds = {**dict.fromkeys(PAGE_COLUMNS, "string"), "created_at": "timestamp", "count": "bigint"}
+        return rows.select(F.lit(request).alias("request"), *(
+            (F.col(c) if c in rows.columns else F.lit(None).cast(kind)).alias(c) for c, kind in kinds.items()))
+
+    of_user = lookups.pages_of_user(read_page_table(spark, store, "pages_by_user", user_id), user_id)
+    if page_id is None:
+        newest = of_user.first()
+        page_id = newest.page_id if newest else ""
+    low, high = normalize_hour(from_hour), normalize_hour(to_hour)
+    in_range = current_rows(spark, store, "pages_by_time", F.col("day").between(low[:10], high[:10]))
+    answers = {
+        "domains": lookups.distinct_domains(read_page_table(spark, store, "pages_by_domain")),
+        "pages_by_user": of_user,
+        "domain_count": lookups.domain_page_count(read_page_table(spark, store, "pages_by_domain", domain), domain),
+        "page_by_id": read_page_table(spark, store, "pages_by_id", page_id),
+        "time_range": lookups.user_activity(in_range, from_hour, to_hour),
+    }
+    return reduce(DataFrame.unionByName, (answer(request, rows) for request, rows in answers.items()))
 
 
 # ----- maintenance and audits of the page store ---------------------------------------------

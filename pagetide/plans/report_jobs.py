@@ -2,10 +2,12 @@
 
 Report tables are append-only logs like the page tables.  A run appends its
 rows plus one marker row per hour (hourly table) or per window (bot and
-top-user tables), tagged with the run's order (as_of, run_id, commit).  On
-read, each hour or window shows the rows of the latest run that covered it,
-so a rerun replaces its window, a window without rows comes back empty, and
-a repeated as_of changes nothing.
+top-user tables), tagged with a number that the store hands out, so their order
+needs no clocks.  On read, each hour or window shows the rows of the run stored
+last that covered it: a rerun replaces its window, a window without rows comes
+back empty, and a repeated as_of changes nothing.  A catalogue lists the stored
+windows with their number of rows, so readers find the latest one without
+reading the tables.
 
 Replaying many runs is one Spark job rather than one job per run: pages are
 counted per hour first, then joined to each run's six window hours on the
@@ -14,6 +16,9 @@ hour (an equi-join against a table bounded by the number of runs).
 
 from __future__ import annotations
 
+from datetime import timedelta
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,7 +26,8 @@ from pagetide import session
 from pagetide.functions.times import format_bound, hour_bucket, report_window, to_utc
 from pagetide.operators import reports
 from pagetide.plans import inputs, page_store_jobs
-from pagetide.sources import logtables
+from pagetide.schemas import PAGE_TIME_KEY, TOPIC_ARRIVAL
+from pagetide.sources import commits, logtables, page_tables
 from pagetide.sources.store import stored_pages
 
 RUN_ORDER = "run_order STRUCT<as_of: TIMESTAMP, run_id: BIGINT>"
@@ -33,6 +39,7 @@ TOP_USERS_SCHEMA = (
     "time_start STRING, time_end STRING, user_id STRING, user_name STRING, page_titles ARRAY<STRING>, "
     f"page_count BIGINT, is_marker BOOLEAN, {RUN_ORDER}"
 )
+WINDOWS_SCHEMA = f"table_name STRING, time_start STRING, rows BIGINT, {RUN_ORDER}"
 WINDOW_HOURS = 6
 
 
@@ -60,13 +67,35 @@ def read_top_users_stats(spark: SparkSession, store: str) -> DataFrame:
     return _latest(logtables.read_log(spark, f"{store}/top_users_stats", TOP_USERS_SCHEMA), "time_start")
 
 
+def next_run(spark: SparkSession, store: str) -> str:
+    """The number under which a run stores its rows; larger than that of every run before."""
+    return f"{commits.claim(spark, store):012d}"
+
+
+def _store_windows(rows: DataFrame, store: str, table: str, commit: str) -> None:
+    """Appends rows of a window table, and their windows to the catalogue."""
+    spark = rows.sparkSession
+    logtables.append(rows, f"{store}/{table}", commit=commit)
+    schema = BOT_DOMAIN_SCHEMA if table == "bot_domain_stats" else TOP_USERS_SCHEMA
+    stored = logtables.read_log(spark, f"{store}/{table}", schema).where(F.col("commit") == commit)
+    windows = stored.groupBy("time_start", "run_order").agg(F.count_if(~F.col("is_marker")).alias("rows"))
+    logtables.append(windows.withColumn("table_name", F.lit(table)), f"{store}/windows", commit=commit)
+
+
+def latest_window(spark: SparkSession, store: str, table: str) -> str | None:
+    """time_start of the latest window that has rows in a window table, from the catalogue alone."""
+    windows = logtables.read_log(spark, f"{store}/windows", WINDOWS_SCHEMA).where(F.col("table_name") == table)
+    latest = windows.groupBy("time_start").agg(F.max_by("rows", F.struct("commit", "run_order")).alias("rows"))
+    return latest.where(F.col("rows") > 0).agg(F.max("time_start")).first()[0]
+
+
 # ----- one run --------------------------------------------------------------------------------
 
 def store_report_run(spark: SparkSession, window_pages: DataFrame, as_of, store: str, run_id: int = 0) -> None:
     """Compute the three reports of one run and append them, replacing its window on read."""
     start, end = report_window(as_of)
     order = _run_order(F.lit(to_utc(as_of)), F.lit(run_id))
-    commit = logtables.new_commit_id()
+    commit = next_run(spark, store)
     hours = [hour_bucket(F.lit(start) + F.make_interval(hours=F.lit(i))) for i in range(WINDOW_HOURS)]
     markers = spark.range(1).select(F.explode(F.array(*hours)).alias("date_hour"))
     hourly = reports.domain_hour_counts(window_pages).select(
@@ -81,14 +110,14 @@ def store_report_run(spark: SparkSession, window_pages: DataFrame, as_of, store:
     bots = bots.unionByName(spark.range(1).select(
         *[v.alias(k) for k, v in bounds.items()], F.lit(None).cast("string").alias("domain"),
         F.lit(None).cast("bigint").alias("count_bots"), F.lit(True).alias("is_marker")))
-    logtables.append(bots.withColumn("run_order", order), f"{store}/bot_domain_stats", commit=commit)
+    _store_windows(bots.withColumn("run_order", order), store, "bot_domain_stats", commit)
 
     top = reports.top_users(window_pages, as_of).withColumn("is_marker", F.lit(False))
     top = top.unionByName(spark.range(1).select(
         *[v.alias(k) for k, v in bounds.items()], F.lit(None).cast("string").alias("user_id"),
         F.lit(None).cast("string").alias("user_name"), F.lit(None).cast("array<string>").alias("page_titles"),
         F.lit(None).cast("bigint").alias("page_count"), F.lit(True).alias("is_marker")))
-    logtables.append(top.withColumn("run_order", order), f"{store}/top_users_stats", commit=commit)
+    _store_windows(top.withColumn("run_order", order), store, "top_users_stats", commit)
 
 
 def stored_report_rows(spark: SparkSession, store: str, as_of) -> DataFrame:
@@ -111,6 +140,49 @@ def stored_report_rows(spark: SparkSession, store: str, as_of) -> DataFrame:
     return hourly.unionByName(bots).unionByName(top)
 
 
+def all_report_rows(spark: SparkSession, store: str) -> DataFrame:
+    """Every row of the three stored report tables, tagged by table."""
+    tables = {"domain_hour_stats": read_domain_hour_stats, "bot_domain_stats": read_bot_domain_stats, "top_users_stats": read_top_users_stats}
+    kinds = dict.fromkeys(["time_start", "time_end", "date_hour", "domain", "user_id", "user_name"], "string")
+    kinds |= {"page_titles": "array<string>", "count": "bigint"}
+    parts = []
+    for name, read in tables.items():
+        rows = read(spark, store)
+        rows = rows.withColumnsRenamed(dict.fromkeys(["count_pages", "count_bots", "page_count"], "count"))
+        parts.append(rows.select(F.lit(name).alias("table_name"), *(
+            (F.col(c) if c in rows.columns else F.lit(None).cast(kind)).alias(c) for c, kind in kinds.items())))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def stored_documents(spark: SparkSession, store: str, window: str | None = None) -> DataFrame:
+    """The three report documents, built from the stored report tables alone.
+
+    ``domains_by_hour`` has a row per stored hour.  ``bots`` and ``top_users`` show the
+    window that starts at ``window``, or each table's latest window with rows.
+    """
+    def of_window(table: str, read) -> DataFrame:
+        start = window or latest_window(spark, store, table)
+        return read(spark, store).where(F.col("time_start") == F.lit(start))
+
+    hours = reports.hour_documents(read_domain_hour_stats(spark, store))
+    bots = reports.bot_documents(of_window("bot_domain_stats", read_bot_domain_stats))
+    top = reports.top_user_documents(of_window("top_users_stats", read_top_users_stats))
+    documents = [
+        hours.select(F.lit("domains_by_hour").alias("report"), "time_start", "time_end", F.col("statistics").alias("domains")),
+        bots.select(F.lit("bots").alias("report"), "time_start", "time_end", F.col("statistics").alias("bots")),
+        top.select(F.lit("top_users").alias("report"), "time_start", "time_end", "top_users"),
+    ]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), documents)
+
+
+def replayed_documents(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """The report documents as served after all report runs."""
+    store = store_dir or session.new_run_dir(spark, "replayed_documents")
+    for backfill in (domain_hour_stats_backfill, bot_stats_backfill, top_users_backfill):
+        backfill(spark, tables_dir, store)
+    return stored_documents(spark, store)
+
+
 def page_reports(spark: SparkSession, tables_dir: str, as_of, store_dir: str | None = None) -> DataFrame:
     """The report job over the page store: compute, store and return the three reports."""
     session.configure(spark)
@@ -142,7 +214,7 @@ def report_on_store(spark: SparkSession, store_dir: str, as_of, reports_dir: str
     session.configure(spark)
     start, end = report_window(as_of)
     in_window = (F.col("created_at") >= F.lit(start)) & (F.col("created_at") < F.lit(end))
-    window_pages = page_store_jobs.current_rows(spark, store_dir, "pages_by_time", in_window).persist()
+    window_pages = page_tables.current_rows(spark, store_dir, "pages_by_time", in_window).persist()
     try:
         store_report_run(spark, window_pages, as_of, reports_dir)
     finally:
@@ -150,6 +222,77 @@ def report_on_store(spark: SparkSession, store_dir: str, as_of, reports_dir: str
     return stored_report_rows(spark, reports_dir, as_of)
 
 
+def reports_around_merge(spark: SparkSession, tables_dir: str, as_of, run_dir: str | None = None) -> DataFrame:
+    """The report tables after a run over the page store at ``as_of``, a merge of the clean topic, and a run one hour later."""
+    session.configure(spark)
+    target = run_dir or session.new_run_dir(spark, "reports_around_merge")
+    pages, stored = f"{target}/pages", f"{target}/reports"
+    page_store_jobs.seed_from_store(spark, tables_dir, pages, ("pages_by_time",))
+    report_on_store(spark, pages, as_of, stored)
+    page_store_jobs.merge_records(inputs.topic(spark, tables_dir, "processed"), pages, ("pages_by_time",))
+    report_on_store(spark, pages, to_utc(as_of) + timedelta(hours=1), stored)
+    return all_report_rows(spark, stored)
+
+
+# ----- hours that late pages made wrong --------------------------------------------------------------
+
+def page_history(records: DataFrame) -> DataFrame:
+    """Each version of the pages in clean-topic records, with the time it was replaced (null while it is stored)."""
+    accepted = page_store_jobs.accepted_records(records).where("accepted")
+    next_version = F.lead("log_time").over(Window.partitionBy(*PAGE_TIME_KEY).orderBy(*TOPIC_ARRIVAL))
+    return accepted.select(*PAGE_TIME_KEY, "domain", "log_time", next_version.alias("replaced_at"))
+
+
+def counts_when_reported(history: DataFrame, runs: DataFrame) -> DataFrame:
+    """Pages per hour and domain as the last report run (by as_of) that covered the hour saw them.
+
+    A run sees the versions that were appended before it and not yet replaced.
+    """
+    last = run_windows(runs).groupBy(hour_bucket(F.col("hour_start")).alias("date_hour")).agg(
+        F.max("run_order.as_of").alias("seen_at"))
+    replaced = F.coalesce(F.col("replaced_at") < F.col("seen_at"), F.lit(False))
+    seen = history.join(last, "date_hour").where((F.col("log_time") < F.col("seen_at")) & ~replaced)
+    return seen.groupBy("date_hour", "domain").agg(F.count("*").alias("count_pages"))
+
+
+def stale_hours(spark: SparkSession, store: str, counts: DataFrame) -> DataFrame:
+    """Hours and domains whose stored count differs from ``counts``; a missing count is 0."""
+    stored = read_domain_hour_stats(spark, store).select("date_hour", "domain", F.col("count_pages").alias("reported_pages"), F.lit(0).alias("actual_pages"))
+    actual = counts.select("date_hour", "domain", F.lit(0).alias("reported_pages"), F.col("count_pages").alias("actual_pages"))
+    both = stored.unionByName(actual).groupBy("date_hour", "domain").agg(
+        F.sum("reported_pages").alias("reported_pages"), F.sum("actual_pages").alias("actual_pages"))
+    return both.where("reported_pages != actual_pages")
+
+
+def store_hour_counts(counts: DataFrame, hours: DataFrame, store: str) -> None:
+    """Stores ``counts`` per hour and domain as a run of their own that replaces the given ``hours`` (date_hour)."""
+    rows = counts.select("date_hour", "domain", "count_pages", F.lit(False).alias("is_marker"))
+    markers = hours.select("date_hour", F.lit(None).cast("string").alias("domain"), F.lit(None).cast("bigint").alias("count_pages"), F.lit(True).alias("is_marker"))
+    order = _run_order(F.current_timestamp(), F.lit(0))
+    logtables.append(rows.unionByName(markers).withColumn("run_order", order), f"{store}/domain_hour_stats", commit=next_run(counts.sparkSession, store))
+
+
+def correct_stale_hours(spark: SparkSession, store: str, counts: DataFrame) -> DataFrame:
+    """Replaces the stored hours that differ from ``counts``; returns what differed."""
+    stale = session.checkpointed(stale_hours(spark, store, counts))
+    hours = stale.select("date_hour").distinct()
+    store_hour_counts(counts.join(hours, "date_hour", "left_semi"), hours, store)
+    return stale
+
+
+def late_page_corrections(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Stored hourly counts that pages of the clean topic made wrong after the hour's last report run, now corrected."""
+    store = store_dir or session.new_run_dir(spark, "late_page_corrections")
+    history = page_history(inputs.topic(spark, tables_dir, "processed")).persist()
+    try:
+        reported = counts_when_reported(history, inputs.report_runs(spark, tables_dir))
+        store_hour_counts(reported, reported.select("date_hour").distinct(), store)
+        current = history.where("replaced_at IS NULL").groupBy("date_hour", "domain").agg(F.count("*").alias("count_pages"))
+        return correct_stale_hours(spark, store, current)
+    finally:
+        history.unpersist()
+
+
 # ----- replaying past runs ----------------------------------------------------------------------
 
 def run_windows(runs: DataFrame) -> DataFrame:
@@ -194,7 +337,7 @@ def domain_hour_stats_backfill(
     markers = windows.select(
         F.date_format("hour_start", "yyyy-MM-dd-HH").alias("date_hour"), F.lit(None).cast("string").alias("domain"),
         F.lit(None).cast("bigint").alias("count_pages"), F.lit(True).alias("is_marker"), "run_order")
-    logtables.append(rows.unionByName(markers), f"{store}/domain_hour_stats")
+    logtables.append(rows.unionByName(markers), f"{store}/domain_hour_stats", commit=next_run(spark, store))
     return read_domain_hour_stats(spark, store)
 
 
@@ -210,7 +353,7 @@ def bot_stats_backfill(
     markers = windows.select("run_order", "time_start", "time_end").distinct().select(
         "time_start", "time_end", F.lit(None).cast("string").alias("domain"),
         F.lit(None).cast("bigint").alias("count_bots"), F.lit(True).alias("is_marker"), "run_order")
-    logtables.append(rows.unionByName(markers), f"{store}/bot_domain_stats")
+    _store_windows(rows.unionByName(markers), store, "bot_domain_stats", next_run(spark, store))
     return read_bot_domain_stats(spark, store)
 
 
@@ -250,6 +393,6 @@ def top_users_backfill(
         "time_start", "time_end", F.lit(None).cast("string").alias("user_id"),
         F.lit(None).cast("string").alias("user_name"), F.lit(None).cast("array<string>").alias("page_titles"),
         F.lit(None).cast("bigint").alias("page_count"), F.lit(True).alias("is_marker"), "run_order")
-    logtables.append(rows.unionByName(markers), f"{store}/top_users_stats")
+    _store_windows(rows.unionByName(markers), store, "top_users_stats", next_run(spark, store))
     return read_top_users_stats(spark, store)
 

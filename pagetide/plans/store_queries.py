@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pagetide.plans import inputs
 from pagetide.plans.inputs import store_writes
-from pagetide.operators import lookups, reports
+from pagetide.operators import lookups, reports, retention
 from pagetide.sources.store import page_table_from_store, stored_pages
 
 
@@ -133,3 +133,8 @@ def table_preview(spark: SparkSession, tables_dir: str, table: str) -> DataFrame
         "page_id", "user_id", "user_name", "domain", "page_title", "created_at", "date_hour", "is_bot"
     )
 
+
+
+def creator_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many users still create pages in the weeks after their first."""
+    return retention.creator_retention(inputs.stored(spark, tables_dir))

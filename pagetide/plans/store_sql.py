@@ -157,3 +157,28 @@ SELECT page_id, user_id, user_name, domain, page_title, created_at FROM page_sto
 WHERE domain = '{domain}'
 QUALIFY row_number() OVER (PARTITION BY domain, created_at, page_id ORDER BY write_seq DESC) = 1
 ORDER BY created_at DESC, page_id"""
+
+CREATOR_RETENTION_SQL = "WITH" + STORED_PAGES_CTE + """,
+active AS (
+  SELECT user_id, date_trunc('week', created_at)::DATE AS week, count(*) AS n FROM stored GROUP BY ALL
+),
+weeks AS (SELECT *, min(week) OVER (PARTITION BY user_id) AS cohort_week FROM active)
+SELECT w.cohort_week, w.week,
+       (SELECT count(DISTINCT user_id) FROM weeks c WHERE c.cohort_week = w.cohort_week) AS cohort_users,
+       count(*) AS active_users, sum(n)::BIGINT AS pages
+FROM weeks w GROUP BY w.cohort_week, w.week"""
+
+_SIX = "page_id, user_id, user_name, domain, page_title, created_at"
+
+TABLES_WITHOUT_USER_SQL = "\nUNION ALL\n".join(
+    f"""SELECT * FROM (
+  SELECT '{table}' AS table_name, {_SIX}, {extra} FROM page_store
+  QUALIFY row_number() OVER (PARTITION BY {keys} ORDER BY write_seq DESC) = 1
+) WHERE user_id <> '{{erased_user}}'"""
+    for table, keys, extra in [
+        ("pages_by_id", "page_id", "NULL::VARCHAR AS date_hour, NULL::BOOLEAN AS is_bot"),
+        ("pages_by_user", "user_id, created_at, page_id", "NULL, NULL"),
+        ("pages_by_domain", "domain, created_at, page_id", "NULL, NULL"),
+        ("pages_by_time", "date_hour, user_id, created_at, page_id", "date_hour, is_bot"),
+    ]
+)

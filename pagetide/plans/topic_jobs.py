@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 
 from pagetide import session
 from pagetide.operators import audits, clean
-from pagetide.plans import page_store_jobs
 from pagetide.schemas import TOPIC_ARRIVAL
-from pagetide.sources import logtables
+from pagetide.sources import logtables, page_tables
 from pagetide.plans.inputs import topic as read_topic_table
 from pagetide.sources.topics import decode_topic
 
@@ -86,12 +85,12 @@ def raw_topic_to_page_tables(spark: SparkSession, tables_dir: str, store_dir: st
         logtables.append(rejected.select(F.lit("bad_time").alias("reason"), "rows"), f"{target}/rejections")
         pages = clean.stored_page_rows(timed).select(
             "page_id", "user_id", "user_name", "domain", "page_title", "created_at", "date_hour", "is_bot",
-            page_store_jobs.arrival(1, F.col("log_time"), F.col("topic_partition"), F.col("topic_offset")).alias("arrival"),
+            page_tables.arrival(1, F.col("log_time"), F.col("topic_partition"), F.col("topic_offset")).alias("arrival"),
         )
-        page_store_jobs.write_page_tables(pages, target)
+        page_tables.write_page_tables(pages, target)
     finally:
         timed.unpersist()
-    return page_store_jobs.read_page_tables_long(spark, target)
+    return page_tables.read_page_tables_long(spark, target)
 
 
 def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -214,3 +214,21 @@ UPSERT_PAGES_BY_USER_SQL = _UPSERT_TEMPLATE.replace("{{keys}}", "user_id, create
 UPSERT_PAGES_BY_DOMAIN_SQL = _UPSERT_TEMPLATE.replace("{{keys}}", "domain, created_at, page_id").replace("{{columns}}", _SIX)
 UPSERT_PAGES_BY_TIME_SQL = _UPSERT_TEMPLATE.replace(
     "{{keys}}", "date_hour, user_id, created_at, page_id").replace("{{columns}}", _SIX + ", date_hour, is_bot")
+
+WRITER_TABLE_REQUESTS_SQL = """
+WITH stored AS (""" + STORE_PROCESSED_RECORDS_SQL + """),
+by_user AS (SELECT * FROM stored WHERE table_name = 'pages_by_user' AND user_id = '{asked_user}'),
+by_domain AS (SELECT * FROM stored WHERE table_name = 'pages_by_domain'),
+in_range AS (SELECT * FROM stored WHERE table_name = 'pages_by_time' AND date_hour BETWEEN '{low}' AND '{high}')
+SELECT DISTINCT 'domains' AS request, NULL::VARCHAR AS page_id, NULL::VARCHAR AS user_id, NULL::VARCHAR AS user_name, domain,
+       NULL::VARCHAR AS page_title, NULL::TIMESTAMPTZ AS created_at, NULL::BIGINT AS count FROM by_domain
+UNION ALL
+SELECT 'pages_by_user', page_id, user_id, user_name, domain, page_title, created_at, NULL FROM by_user
+UNION ALL
+SELECT 'domain_count', NULL, NULL, NULL, '{domain}', NULL, NULL, count(*) FROM by_domain WHERE domain = '{domain}'
+UNION ALL
+SELECT 'page_by_id', page_id, user_id, user_name, domain, page_title, created_at, NULL FROM stored
+WHERE table_name = 'pages_by_id' AND page_id = (SELECT page_id FROM by_user ORDER BY created_at DESC, page_id LIMIT 1)
+UNION ALL
+SELECT 'time_range', NULL, user_id, first(user_name ORDER BY date_hour, created_at DESC, page_id), NULL, NULL, NULL, count(*)
+FROM in_range GROUP BY user_id"""

@@ -60,19 +60,26 @@ def read_kafka_topic(
     )
 
 
-def newest_file_at_first_start(spark: SparkSession, path: str, checkpoint: str) -> int | None:
-    """When the file topic's newest file was written (microseconds), as of the subscription's first start.
+SETTLED = 3_600_000_000  # microseconds after which no file with that time can still appear
 
-    The value is saved beside the checkpoint, so a restart still delivers what
-    was appended while the subscription was down.  None for a topic that was empty.
+
+def files_at_first_start(spark: SparkSession, path: str, checkpoint: str) -> DataFrame:
+    """The file topic's newest files (file, written in microseconds) as of the subscription's first start.
+
+    They are saved beside the checkpoint, so a restart still delivers what was
+    appended while the subscription was down.  Files are told apart by name, since
+    one appended later can carry the same time, or an earlier one where a store
+    dates files by the start of their upload.  Only files an hour older than the
+    newest need no name.  A topic that was empty gives one row of nulls.
     """
-    saved = f"{checkpoint.rstrip('/')}-start"
-    starts = logtables.read_log(spark, saved, "newest BIGINT")
-    if starts.isEmpty():
-        written = F.unix_micros("_metadata.file_modification_time").alias("written")
-        logtables.append(read_topic(spark, path).select(written).agg(F.max("written").alias("newest")), saved)
-        starts = logtables.read_log(spark, saved, "newest BIGINT")
-    return starts.orderBy("commit").first().newest
+    saved, schema = f"{checkpoint.rstrip('/')}-start", "file STRING, written BIGINT"
+    if logtables.read_log(spark, saved, schema).isEmpty():
+        files = read_topic(spark, path).select(
+            F.col("_metadata.file_path").alias("file"), F.unix_micros("_metadata.file_modification_time").alias("written")).distinct()
+        newest = files.agg(F.max("written").alias("newest"))
+        recent = newest.join(files, F.col("written") > F.col("newest") - SETTLED, "left")
+        logtables.append(recent.select("file", "written"), saved)
+    return logtables.read_log(spark, saved, schema).drop("commit")
 
 
 def topic_stream(
@@ -94,9 +101,12 @@ def topic_stream(
     if starting == "latest":
         if not checkpoint:
             raise ValueError("a file topic read from 'latest' needs the subscription's checkpoint")
-        newest = newest_file_at_first_start(spark, location, checkpoint)
+        old = files_at_first_start(spark, location, checkpoint)
+        newest = old.agg(F.max("written")).first()[0]
         if newest is not None:
-            records = records.where(F.unix_micros("_metadata.file_modification_time") > newest)
+            recent = records.where(F.unix_micros("_metadata.file_modification_time") > newest - SETTLED)
+            files = old.select(F.col("file").alias("_file"))
+            records = recent.withColumn("_file", F.col("_metadata.file_path")).join(files, "_file", "left_anti").drop("_file")
     return records
 
 

@@ -1,69 +1,41 @@
 """Writer job: the clean topic into the four page tables, one checkpoint for all.
 
-Each micro-batch is decoded once, counted, and appended to all four tables in
-one callback, so the tables advance together; a replayed batch appends an
-identical copy that resolves to the same tables.  Records without a page id,
+Each micro-batch is decoded once, counted, and appended to all four tables as one
+commit, so the tables advance together; a batch that stopped in between leaves no
+trace, and one that is replayed appends rows that resolve to the same tables.  Records without a page id,
 user id, domain, hour or parsable time are counted as rejected, not stored.
-Rows offered to each table are logged per batch.  Optionally, running page
-counts per hour and domain are refreshed for the hours each batch touched, and
-a resolved snapshot of the tables is written every few batches.
+Rows offered to each table are logged per batch.  Optionally, each batch also
+adds what it changes in the pages per hour and domain, and a resolved snapshot
+of the tables is written every few batches.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pagetide import session
 from pagetide.plans import page_store_jobs
-from pagetide.sources import logtables
+from pagetide.sources import page_tables
 from pagetide.sources.topics import topic_stream
 from pagetide.streaming.common import with_trigger
 
 LOG = logging.getLogger("pagetide.writer")
-HOUR_COUNTS_SCHEMA = "date_hour STRING, domain STRING, count_pages BIGINT"
-
-
-def refresh_hour_counts(spark: SparkSession, store_dir: str, hours: list[str], commit: str) -> None:
-    """Recount stored pages per domain for the given hours and append them as one commit.
-
-    The hours a micro-batch touches are few, so they are passed as literals:
-    the scan of the hour-keyed table prunes to their day folders.
-    """
-    if not hours:
-        return
-    days = sorted({hour[:10] for hour in hours})
-    touched = F.col("day").isin(days) & F.col("date_hour").isin(hours)
-    stored = page_store_jobs.current_rows(spark, store_dir, "pages_by_time", touched)
-    counts = stored.groupBy("date_hour", "domain").agg(F.count(F.lit(1)).alias("count_pages"))
-    logtables.append(counts, f"{store_dir}/domain_hour_counts", commit=commit)
-
-
-def hour_counts(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Current page counts per (date_hour, domain): each hour's latest recount."""
-    log = logtables.read_log(spark, f"{store_dir}/domain_hour_counts", HOUR_COUNTS_SCHEMA)
-    latest = log.groupBy("date_hour").agg(F.max("commit").alias("commit"))
-    return log.join(latest, ["date_hour", "commit"]).select("date_hour", "domain", "count_pages")
 
 
 def process_batch(
     batch: DataFrame, batch_id: int, store_dir: str, keep_hour_counts: bool, compact_every: int | None = None,
-    names: tuple[str, ...] = page_store_jobs.ALL_TABLES,
+    names: tuple[str, ...] = page_tables.ALL_TABLES, on_table: Callable[[int, str], None] | None = None,
 ) -> None:
-    spark = batch.sparkSession
-
-    def recount(accepted: DataFrame) -> None:
-        hours = [row.date_hour for row in accepted.select("date_hour").distinct().collect()]
-        refresh_hour_counts(spark, store_dir, hours, logtables.new_commit_id())
-
-    stats = page_store_jobs.store_records(batch, store_dir, batch_id, recount if keep_hour_counts else None, names)
+    after_table = (lambda table: on_table(batch_id, table)) if on_table else None
+    stats = page_store_jobs.store_records(batch, store_dir, batch_id, names, after_table, keep_hour_counts)
     LOG.info("batch %s: %s", batch_id, stats)
     if compact_every and (batch_id + 1) % compact_every == 0:
-        upto = page_store_jobs.compact_page_tables(spark, store_dir)
-        LOG.info("batch %s: snapshot up to commit %s", batch_id, upto)
+        number = page_tables.compact_page_tables(batch.sparkSession, store_dir)
+        LOG.info("batch %s: snapshot %s", batch_id, number)
 
 
 def start_writer(
@@ -71,19 +43,21 @@ def start_writer(
     available_now: bool = True, interval: str | None = None,
     keep_hour_counts: bool = False, max_files_per_trigger: int | None = None, kafka_servers: str | None = None,
     compact_every: int | None = None, starting: str = "earliest",
-    names: tuple[str, ...] = page_store_jobs.ALL_TABLES,
+    names: tuple[str, ...] = page_tables.ALL_TABLES, on_table: Callable[[int, str], None] | None = None,
 ) -> StreamingQuery:
     """Stream the clean topic at ``topic_path`` (or the Kafka topic of that name)
     into the page tables under ``store_dir``: all four, or those in ``names``.
     Hour counts need ``pages_by_time``.
 
     ``compact_every`` writes a resolved snapshot of the tables after every that
-    many micro-batches, so reads keep resolving only recent writes.
+    many micro-batches, so reads keep resolving only recent writes.  ``on_table`` is
+    called with the batch id and the table's name after each table write; if it
+    raises, the stream stops there.
     """
     session.configure(spark)
     records = topic_stream(spark, topic_path, kafka_servers, starting, max_files_per_trigger, checkpoint)
     writer = records.writeStream.foreachBatch(
-        lambda batch, batch_id: process_batch(batch, batch_id, store_dir, keep_hour_counts, compact_every, names)
+        lambda batch, batch_id: process_batch(batch, batch_id, store_dir, keep_hour_counts, compact_every, names, on_table)
     ).option("checkpointLocation", checkpoint)
     return with_trigger(writer, available_now, interval).start()
 
@@ -92,7 +66,7 @@ def _run(spark: SparkSession, tables_dir: str, job: str, run_dir: str | None, ke
     target = run_dir or session.new_run_dir(spark, job)
     query = start_writer(
         spark, session.table_path(tables_dir, "processed_topic"), f"{target}/store", f"{target}/checkpoint",
-        keep_hour_counts=keep_hour_counts, names=("pages_by_time",) if keep_hour_counts else page_store_jobs.ALL_TABLES,
+        keep_hour_counts=keep_hour_counts, names=("pages_by_time",) if keep_hour_counts else page_tables.ALL_TABLES,
     )
     query.awaitTermination()
     return f"{target}/store"
@@ -101,7 +75,7 @@ def _run(spark: SparkSession, tables_dir: str, job: str, run_dir: str | None, ke
 def store_processed_records(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Run the writer over the whole clean topic; returns the four tables' rows by table."""
     store = _run(spark, tables_dir, "store_processed_records", run_dir, False)
-    return page_store_jobs.read_page_tables_long(spark, store)
+    return page_tables.read_page_tables_long(spark, store)
 
 
 def batch_row_counts(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
@@ -113,5 +87,5 @@ def batch_row_counts(spark: SparkSession, tables_dir: str, run_dir: str | None =
 def stream_domain_hour_counts(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Run the writer with running hour counts; returns the counts it keeps."""
     store = _run(spark, tables_dir, "stream_domain_hour_counts", run_dir, True)
-    return hour_counts(spark, store)
+    return page_tables.hour_counts(spark, store)
 

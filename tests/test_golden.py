@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from pagetide.functions.keys import user_hash
 from pagetide.operators import audits, lookups, reports, tables
-from pagetide.plans import page_store_jobs, report_jobs
+from pagetide.plans import report_jobs
+from pagetide.sources import page_tables
 
 AS_OF = "2024-12-01 17:20:00"
 
@@ -109,8 +110,8 @@ def stored(spark, batches):
     store = tempfile.mkdtemp(prefix="run-", dir=spark.conf.get("spark.checkpoint.dir"))
     for rows in batches:
         pages = audits.valid_pages(audits.frame_checks(frames_df(spark, rows)))
-        page_store_jobs.write_page_tables(pages.withColumn("arrival", page_store_jobs.arrival(1, seq=F.col("seq"))), store)
-    result = page_store_jobs.read_page_tables_long(spark, store).collect()
+        page_tables.write_page_tables(pages.withColumn("arrival", page_tables.arrival(1, seq=F.col("seq"))), store)
+    result = page_tables.read_page_tables_long(spark, store).collect()
     return sorted(tuple(r) for r in result), store
 
 
@@ -119,13 +120,13 @@ def test_split_and_reordered_delivery_give_the_same_tables(spark):
     split, _ = stored(spark, [EVENTS[0:4], EVENTS[4:8], EVENTS[8:12]])
     late_first, store = stored(spark, [[EVENTS[8]], EVENTS[:8] + EVENTS[9:]])
     assert whole == split == late_first
-    kept = page_store_jobs.read_page_table(spark, store, "pages_by_id", lookup="102").collect()
+    kept = page_tables.read_page_table(spark, store, "pages_by_id", lookup="102").collect()
     assert [r.page_title for r in kept] == ["Beta_v2"]
 
 
 def test_consecutive_report_runs(spark):
     _, store = stored(spark, [EVENTS])
-    pages = page_store_jobs.current_rows(spark, store, "pages_by_time")
+    pages = page_tables.current_rows(spark, store, "pages_by_time")
     reports_dir = os.path.join(store, "reports")
     for as_of in [AS_OF, "2024-12-01 18:20:00", "2024-12-01 18:20:00"]:
         report_jobs.store_report_run(spark, reports.window_filter(pages, as_of), as_of, reports_dir)
@@ -143,10 +144,10 @@ def test_late_event_replaces_its_users_top_row(spark):
     without, store = stored(spark, [[e for e in EVENTS if e[0] != 8]])
     reports_dir = os.path.join(store, "reports")
     def run():
-        pages = page_store_jobs.current_rows(spark, store, "pages_by_time")
+        pages = page_tables.current_rows(spark, store, "pages_by_time")
         report_jobs.store_report_run(spark, reports.window_filter(pages, AS_OF), AS_OF, reports_dir)
         return report_jobs.read_top_users_stats(spark, reports_dir).where("user_id = '9'").collect()
     assert [r.page_count for r in run()] == [1]
     late = audits.valid_pages(audits.frame_checks(frames_df(spark, [EVENTS[7]])))
-    page_store_jobs.write_page_tables(late.withColumn("arrival", page_store_jobs.arrival(1, seq=F.col("seq"))), store)
+    page_tables.write_page_tables(late.withColumn("arrival", page_tables.arrival(1, seq=F.col("seq"))), store)
     assert [r.page_count for r in run()] == [2]

@@ -8,6 +8,7 @@ import tempfile
 import pytest
 from pagetide.operators import audits
 from pagetide.plans import ingest_jobs, inputs, page_store_jobs, report_jobs, store_queries, topic_jobs
+from pagetide.sources import page_tables
 
 AS_OF = "2026-03-17 12:34:56"
 
@@ -49,14 +50,14 @@ def test_key_resolution_limits_before_the_shuffle(spark, sf_dir):
 def test_stored_table_lookup_prunes_to_one_folder(spark, sf_dir):
     store = tempfile.mkdtemp(prefix="run-", dir=spark.conf.get("spark.checkpoint.dir"))
     rows = page_store_jobs.record_rows(page_store_jobs.accepted_records(inputs.topic(spark, sf_dir, "processed")))
-    page_store_jobs.write_page_tables(rows, store)
+    page_tables.write_page_tables(rows, store, bucket_rows=200)
     for table, value in [("pages_by_id", "40000624"), ("pages_by_user", "7300002"), ("pages_by_time", "2026-03-10-14")]:
-        df = page_store_jobs.read_page_table(spark, store, table, lookup=value)
+        df = page_tables.read_page_table(spark, store, table, lookup=value)
         df.collect()
         text = plan_text(df)
         folder = "day" if table == "pages_by_time" else "bucket"
         assert f"PartitionFilters: [isnotnull({folder}" in text
-    folders = [f for f in os.listdir(f"{store}/pages_by_id") if f.startswith("bucket=")]
+    folders = [f for f in os.listdir(f"{store}/pages_by_id/commit=1") if f.startswith("bucket=")]
     assert len(folders) > 1
 
 
@@ -105,3 +106,21 @@ def test_snapshot_is_read_without_a_shuffle(spark, sf_dir):
     df.collect()
     final = df._jdf.queryExecution().executedPlan().toString().split("\n   Union")[0]
     assert final.count("Exchange") == 1
+
+
+def test_page_tables_open_the_snapshot_and_newer_commits_only(spark, sf_dir):
+    store = tempfile.mkdtemp(prefix="run-", dir=spark.conf.get("spark.checkpoint.dir"))
+    records = inputs.topic(spark, sf_dir, "processed")
+    for part in range(3):
+        page_store_jobs.store_records(records.where(f"topic_partition % 3 = {part}"), store, part)
+    snapshot = page_tables.compact_page_tables(spark, store)
+    newer = page_store_jobs.merge_records(records.where("topic_partition = 0"), store)
+    for table in page_tables.ALL_TABLES:
+        files = page_tables.read_page_table(spark, store, table).inputFiles()
+        assert {f.split("commit=")[1].split("/")[0] for f in files} == {str(snapshot), str(newer)}
+
+
+def test_documents_are_served_without_reading_pages(spark, sf_dir):
+    run = tempfile.mkdtemp(prefix="run-", dir=spark.conf.get("spark.checkpoint.dir"))
+    files = report_jobs.replayed_documents(spark, sf_dir, run).inputFiles()
+    assert files and all(f"{run}/" in f and "_stats/" in f for f in files)

@@ -8,8 +8,10 @@ import time
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
-from pagetide.plans import ingest_sql, inputs, page_store_jobs, topic_sql
+from pagetide.plans import ingest_jobs, ingest_sql, inputs, page_store_jobs, topic_sql
+from pagetide.sources import commits, page_tables
 from pagetide.streaming import cleaner, producer, topic_reader, writer
 from tests.compare import assert_same, norm, sort_key
 from tests.conftest import duck
@@ -106,7 +108,7 @@ def test_producer_cleaner_and_writer_store_what_the_direct_job_stores(spark, sf_
     producer.feed_to_input_topic(spark, sf_dir, run)
     cleaner.start_cleaner(spark, f"{run}/input_topic", f"{run}/clean", f"{run}/cleaner").awaitTermination()
     writer.start_writer(spark, f"{run}/clean", f"{run}/store", f"{run}/writer").awaitTermination()
-    assert_same(page_store_jobs.read_page_tables_long(spark, f"{run}/store"), duck(sf_dir),
+    assert_same(page_tables.read_page_tables_long(spark, f"{run}/store"), duck(sf_dir),
                 ingest_sql.FRAMES_TO_PAGE_TABLES_SQL.format())
 
 
@@ -136,21 +138,21 @@ def test_writer_tables_do_not_depend_on_batching_or_replay(spark, sf_dir):
     query.awaitTermination()
     counts = page_store_jobs.batch_row_counts(spark, f"{run}/store").collect()
     assert len({row.batch_id for row in counts}) == 4
-    assert page_store_jobs.latest_snapshot(spark, f"{run}/store") is not None
+    assert commits.current(spark, f"{run}/store")[0] is not None
     con = duck(sf_dir)
-    stored = page_store_jobs.read_page_tables_long(spark, f"{run}/store")
+    stored = page_tables.read_page_tables_long(spark, f"{run}/store")
     assert_same(stored, con, topic_sql.STORE_PROCESSED_RECORDS_SQL.format())
-    assert_same(writer.hour_counts(spark, f"{run}/store"), con, topic_sql.STREAM_DOMAIN_HOUR_COUNTS_SQL.format())
+    assert_same(page_tables.hour_counts(spark, f"{run}/store"), con, topic_sql.STREAM_DOMAIN_HOUR_COUNTS_SQL.format())
     # Replaying the whole topic into the same tables (a lost checkpoint) changes nothing.
     again = writer.start_writer(spark, topic, f"{run}/store", f"{run}/checkpoint-replay", keep_hour_counts=True)
     again.awaitTermination()
-    assert_same(page_store_jobs.read_page_tables_long(spark, f"{run}/store"), con,
+    assert_same(page_tables.read_page_tables_long(spark, f"{run}/store"), con,
                 topic_sql.STORE_PROCESSED_RECORDS_SQL.format())
-    assert_same(writer.hour_counts(spark, f"{run}/store"), con, topic_sql.STREAM_DOMAIN_HOUR_COUNTS_SQL.format())
+    assert_same(page_tables.hour_counts(spark, f"{run}/store"), con, topic_sql.STREAM_DOMAIN_HOUR_COUNTS_SQL.format())
     # Restarting on the original checkpoint with no new input writes nothing.
-    before = page_store_jobs.page_table_log(spark, f"{run}/store", "pages_by_id").count()
+    before = commits.current(spark, f"{run}/store")
     writer.start_writer(spark, topic, f"{run}/store", f"{run}/checkpoint").awaitTermination()
-    assert page_store_jobs.page_table_log(spark, f"{run}/store", "pages_by_id").count() == before
+    assert commits.current(spark, f"{run}/store") == before
 
 
 def test_running_hour_counts(spark, sf_dir):
@@ -172,8 +174,8 @@ def test_upserts_match_reference_and_are_idempotent(spark, sf_dir, table, query)
     batch = page_store_jobs.record_rows(
         page_store_jobs.accepted_records(inputs.topic(spark, sf_dir, "processed"))
     )
-    page_store_jobs.write_page_table(batch, run, table)
-    assert_same(page_store_jobs.read_page_table(spark, run, table), con, query.format())
+    page_tables.write_page_tables(batch, run, (table,))
+    assert_same(page_tables.read_page_table(spark, run, table), con, query.format())
 
 
 def test_frames_read_as_a_stream_equal_the_batch_read(spark, sf_dir):
@@ -229,14 +231,14 @@ def test_snapshots_keep_tables_exact_when_older_arrivals_come_later(spark, sf_di
     con = duck(sf_dir)
     want = topic_sql.STORE_PROCESSED_RECORDS_SQL.format()
     page_store_jobs.store_records(later, store, 0)
-    assert page_store_jobs.compact_page_tables(spark, store) == page_store_jobs.latest_snapshot(spark, store)
+    assert page_tables.compact_page_tables(spark, store) == commits.current(spark, store)[0].number
     page_store_jobs.store_records(earlier, store, 1)
-    assert_same(page_store_jobs.read_page_tables_long(spark, store), con, want)
-    page_store_jobs.compact_page_tables(spark, store)
+    assert_same(page_tables.read_page_tables_long(spark, store), con, want)
+    page_tables.compact_page_tables(spark, store)
     page_store_jobs.store_records(earlier, store, 2)
-    assert_same(page_store_jobs.read_page_tables_long(spark, store), con, want)
-    one = page_store_jobs.read_page_table(spark, store, "pages_by_user", lookup="7300002").count()
-    assert one == page_store_jobs.read_page_table(spark, store, "pages_by_user").where("user_id = '7300002'").count()
+    assert_same(page_tables.read_page_tables_long(spark, store), con, want)
+    one = page_tables.read_page_table(spark, store, "pages_by_user", lookup="7300002").count()
+    assert one == page_tables.read_page_table(spark, store, "pages_by_user").where("user_id = '7300002'").count()
     from pagetide.functions.times import format_bound, report_window
     from pagetide.plans import report_jobs, report_sql
 
@@ -246,12 +248,53 @@ def test_snapshots_keep_tables_exact_when_older_arrivals_come_later(spark, sf_di
     assert_same(reported, con, report_sql.CLEAN_TOPIC_TO_REPORTS_SQL.format(start=start, end=end))
 
 
-def test_writer_recovers_from_a_stop_between_table_writes(spark, sf_dir):
+@pytest.mark.parametrize("stop_after", [1, 4])
+def test_writer_recovers_from_a_stop_between_table_writes(spark, sf_dir, stop_after):
+    topic = split_topic(spark, sf_dir, 3)
+    run = fresh(spark)
+    written = []
+
+    def stop(batch_id: int, table: str) -> None:
+        written.append(table)
+        if len(written) == 4 + stop_after:
+            raise RuntimeError("stopped by the test")
+
+    def start(on_table=None) -> None:
+        writer.start_writer(spark, topic, f"{run}/store", f"{run}/checkpoint", max_files_per_trigger=1,
+                            keep_hour_counts=True, on_table=on_table).awaitTermination()
+
+    with pytest.raises(StreamingQueryException, match="stopped by the test"):
+        start(stop)
+    assert len(commits.current(spark, f"{run}/store")[1]) == 1  # the stopped batch shows in no table
+    start()
+    con = duck(sf_dir)
+    assert_same(page_tables.read_page_tables_long(spark, f"{run}/store"), con, topic_sql.STORE_PROCESSED_RECORDS_SQL.format())
+    assert_same(page_tables.hour_counts(spark, f"{run}/store"), con, topic_sql.STREAM_DOMAIN_HOUR_COUNTS_SQL.format())
+
+
+def test_latest_reads_a_file_written_in_the_same_moment(spark, sf_dir):
+    topic = split_topic(spark, sf_dir, 1, "input_topic")
+    run = fresh(spark)
+    moment = os.stat(f"{topic}/part-000.parquet")
+
+    def delivered() -> int:
+        topic_reader.start_subscription(spark, topic, f"{run}/records", f"{run}/checkpoint", starting="latest").awaitTermination()
+        return spark.read.schema(topic_reader.TEXT_TOPIC_SCHEMA).parquet(f"{run}/records").count()
+
+    assert delivered() == 0
+    pq.write_table(pq.read_table(topic).slice(0, 5), f"{topic}/part-later.parquet")
+    os.utime(f"{topic}/part-later.parquet", ns=(moment.st_atime_ns, moment.st_mtime_ns - 1_000_000_000))
+    assert delivered() == 5 and delivered() == 5
+
+
+def test_whole_chain_serves_the_documents_of_the_direct_jobs(spark, sf_dir):
+    from pagetide.plans import report_jobs
+    from pagetide.streaming import whole_chain
+
+    got = whole_chain.feed_to_documents(spark, sf_dir, "2026-03-17 12:34:56", fresh(spark))
     run = fresh(spark)
-    store = f"{run}/store"
-    rows = page_store_jobs.record_rows(page_store_jobs.accepted_records(inputs.topic(spark, sf_dir, "processed")))
-    for table in ["pages_by_id", "pages_by_user"]:
-        page_store_jobs.write_page_table(rows, store, table)
-    # The batch stopped after two of its four writes; the restarted stream runs it again.
-    writer.start_writer(spark, os.path.join(sf_dir, "processed_topic.parquet"), store, f"{run}/checkpoint").awaitTermination()
-    assert_same(page_store_jobs.read_page_tables_long(spark, store), duck(sf_dir), topic_sql.STORE_PROCESSED_RECORDS_SQL.format())
+    ingest_jobs.frames_to_page_tables(spark, sf_dir, f"{run}/store")
+    report_jobs.report_on_store(spark, f"{run}/store", "2026-03-17 12:34:56", f"{run}/reports")
+    want = report_jobs.stored_documents(spark, f"{run}/reports")
+    rows = [sorted(map(str, df.collect())) for df in (got, want)]
+    assert rows[0] == rows[1] and {r.report for r in got.collect()} == {"domains_by_hour", "bots", "top_users"}
