@@ -148,11 +148,11 @@ def trained(docs: DataFrame, start: recurrent.Weights, numbering: Numbering, rat
             yield pa.RecordBatch.from_pydict({"lot": [0], "words": [seen], "weights": [pickle.dumps(total)]})
 
     schema = "lot long, words long, weights binary"
-    found = docs.select(id_col, text_col).mapInArrow(learn, schema).repartition(16, "lot").mapInArrow(add, schema).collect()
+    lots = docs.select(id_col, text_col).mapInArrow(learn, schema).repartition(16, "lot").mapInArrow(add, schema)
+    found = lots.repartition(1).mapInArrow(add, schema).first()  # the driver gets one set of weights
     if not found:
         return start
-    sums, seen = [pickle.loads(r.weights) for r in found], sum(r.words for r in found)
-    return {k: (sum(s[k] for s in sums) / seen).astype(np.float32) for k in start}
+    return {k: (v / found.words).astype(np.float32) for k, v in pickle.loads(found.weights).items()}
 
 
 def score_documents(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
