@@ -38,7 +38,7 @@ ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}} | {
 HOLDS_ITEMS = frozenset("ul ol dl table".split())
 SPACED = frozenset("br td th img input button option".split())  # inline, but they part words
 
-TAG = re.compile(r"""<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^<>"'])*)>|<[!?][^>]*>""", re.S)
+TAG = re.compile(r"""<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*+)((?:"[^"]*"|'[^']*'|[^<>"'])*+)>|<[!?][^>]*>""", re.S)
 NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 WORD = re.compile(r"[a-z]+")
 
@@ -58,6 +58,11 @@ def parse(html: str) -> list[Node]:
     texts: list[str] = []
     linked = in_link = 0
     at = 0
+    inside: Counter[str] = Counter()  # open elements by tag, so a stray closing tag is told at once
+
+    def leave(i: int) -> None:
+        inside.subtract(nodes[j].tag for j in open_[i:])
+        del open_[i:]
 
     def flush() -> None:
         nonlocal linked
@@ -91,14 +96,14 @@ def parse(html: str) -> list[Node]:
         elif tag in BLOCKS:
             flush()
             if closing:
-                for i in range(len(open_) - 1, 0, -1):
+                for i in range(len(open_) - 1, 0, -1) if inside[tag] else ():
                     if nodes[open_[i]].tag == tag:
-                        del open_[i:]
+                        leave(i)
                         break
             else:
                 for i in range(len(open_) - 1, 0, -1):
                     if nodes[open_[i]].tag in ENDS.get(tag, ()):
-                        del open_[i:]
+                        leave(i)
                         break
                     if nodes[open_[i]].tag in HOLDS_ITEMS or (tag not in ("li", "dt", "dd", "tr")):
                         break
@@ -106,6 +111,7 @@ def parse(html: str) -> list[Node]:
                 nodes.append(Node(open_[-1], tag, [f"tag {tag}", *(f"name {n}" for n in sorted(names))]))
                 if tag != "hr":
                     open_.append(len(nodes) - 1)
+                    inside[tag] += 1
     texts.append(html[at:])
     flush()
     return nodes
@@ -131,6 +137,25 @@ def marked_article(nodes: list[Node]) -> list[bool] | None:
     return labels if any(labels) else None
 
 
+def likely_article(nodes: list[Node]) -> list[bool] | None:
+    """Labels for pages that mark no article: unlinked sentences of ten words or more outside menus and the like.
+
+    An element is content if most words in it are.
+    """
+    apart, words, content = [], [0] * len(nodes), [0] * len(nodes)
+    for i, node in enumerate(nodes):
+        names = (x[5:] for x in node.looks if x.startswith("name "))
+        apart.append((node.parent >= 0 and apart[node.parent]) or node.tag in APART or any(n in APART_NAMES for n in names))
+        if node.text:
+            words[i] = node.text.count(" ") + 1
+            if words[i] >= 10 and not apart[i] and {"linked 0", "stop True"} <= set(node.looks):
+                content[i] = words[i]
+    for i in range(len(nodes) - 1, 0, -1):  # children come after their parents
+        words[nodes[i].parent] += words[i]
+        content[nodes[i].parent] += content[i]
+    return [2 * c > w for c, w in zip(content, words, strict=True)] if any(content) else None
+
+
 class PageModel:
     """Log odds of content by feature, and the chance of content under a parent that is or isn't."""
 
@@ -213,5 +238,8 @@ def extract(pages: DataFrame, model: PageModel, html_col: str = "html") -> DataF
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every page and its length, by a model trained on pages that mark their article."""
     pages = spark.read.parquet(table_path(tables_dir, "pages"))
-    texts = extract(pages.select("page_id", "url", "html"), train(pages))
+    model = train(pages)
+    if not model.odds:  # no page marks its article
+        model = train(pages, likely_article)
+    texts = extract(pages.select("page_id", "url", "html"), model)
     return texts.select("page_id", "url", F.col("html").alias("text"), F.length("html").cast("long").alias("n_chars"))
