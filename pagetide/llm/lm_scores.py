@@ -32,7 +32,7 @@ CLASS = 256  # words per class of the network's output
 FIRST_DOCS = 300  # expected number of documents for the common start
 BATCH = 3_000_000  # words scored together
 END = np.uint64(1)  # stands for the end of a text
-RATES = 0.02, 0.005  # step sizes for the common start and for the shares
+RATE = 0.02  # step size of learning
 
 
 def batches_of_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, pa.DataType, np.ndarray, np.ndarray]]:
@@ -183,8 +183,8 @@ def score_documents(docs: DataFrame, training: DataFrame, id_col: str = "doc_id"
         first = FIRST_DOCS / max(ended, 1)
         drawn = F.pmod(F.xxhash64(F.lit(7), id_col), F.lit(1_000_003)) < first * 1_000_003
         common = training.select(id_col, text_col).filter(drawn).repartition(1).sortWithinPartitions(id_col, text_col)
-        weights = trained(common, weights, numbering, RATES[0], id_col, text_col)
-        weights = trained(training, weights, numbering, RATES[1], id_col, text_col)
+        weights = trained(common, weights, numbering, RATE, id_col, text_col)
+        weights = trained(training, weights, numbering, RATE, id_col, text_col)
     model = spark.sparkContext.broadcast((weights, numbering, numbers))
 
     kind = T.ArrayType(docs.schema[id_col].dataType)

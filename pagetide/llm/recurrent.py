@@ -5,7 +5,8 @@ classes of one size, and a word's probability is its class's times its own
 within the class.  One more class stands for all words outside the vocabulary.
 Documents run back to back in parallel lanes; the state starts at zero with each
 document and is carried across windows, so a text is scored as a whole however
-long it is.
+long it is.  Learning cuts the same run of words into equal lanes, so that one
+long document doesn't leave the other lanes idle.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import numpy as np
 
 HIDDEN = 16
 CLASS = 32  # words per class, unless stated
-LANES = 512  # at most; fewer if a long document would keep the others waiting
+LANES = 512  # at most; fewer in scoring if a long document would keep the others waiting
 SCORED = 16_384  # words scored at a time
 STEPS = 12  # words that a gradient looks back
 UPDATES = 200  # windows to learn from at least; few words come in narrower ones
@@ -42,17 +43,19 @@ def initial(counts: np.ndarray, rare: float, seed: int = 0, size: int = CLASS) -
 def windows(words: np.ndarray, lengths: np.ndarray, steps: int | None = None) -> Iterator[tuple[np.ndarray, int]]:
     """Positions in ``words`` as (steps, lanes) arrays with the number of lanes, most at first.
 
-    ``lengths`` are those of the documents.  Lanes hold whole documents; the
-    longest come first, and the last window of a lane may be shorter.  Windows
-    have ``steps`` steps, or by default about ``SCORED`` words.
+    ``lengths`` are those of the documents.  By default lanes hold whole
+    documents and windows about ``SCORED`` words.  With ``steps`` windows have
+    that many steps, and lanes are equally long.  The longest lanes come first,
+    and the last window of a lane may be shorter.
     """
-    lanes = max(32, min(LANES, len(words) // max(lengths.max(initial=1), 1)))
     if steps:
-        lanes = max(32, min(lanes, len(words) // (steps * UPDATES)))
-    ends = np.cumsum(lengths)
-    lane = (ends - lengths) * lanes // max(len(words), 1)
-    first = np.flatnonzero(np.diff(lane, prepend=-1))
-    starts = (ends - lengths)[first]
+        lanes = max(32, min(LANES, len(words) // (steps * UPDATES)))
+        starts = np.unique(np.arange(lanes) * len(words) // lanes)
+    else:
+        lanes = max(32, min(LANES, len(words) // max(lengths.max(initial=1), 1)))
+        begin = np.cumsum(lengths) - lengths
+        lane = begin * lanes // max(len(words), 1)
+        starts = begin[np.flatnonzero(np.diff(lane, prepend=-1))]
     sizes = np.diff(np.append(starts, len(words)))
     order = np.argsort(-sizes, kind="stable")
     starts, sizes = starts[order], sizes[order]
