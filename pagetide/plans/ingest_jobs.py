@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide import session
-from pagetide.operators import audits, ingest, reports, tables
+from pagetide.operators import audits, clean, ingest, recovery, reports, tables
 from pagetide.plans.inputs import feed_frames
 from pagetide.sources import logtables, page_tables
+from pagetide.streaming.common import as_topic_records
 
 
 
@@ -57,6 +58,23 @@ def rejected_records(spark: SparkSession, tables_dir: str, quarantine_dir: str |
     return written.where(F.col("commit") == commit).select("seq", "reason")
 
 
+def recover_rejected_frames(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Repair rejected frames and publish them as clean records; returns the records with what was repaired.
+
+    Under ``run_dir``, ``clean_topic`` takes the records and ``quarantine`` the frames
+    that stay rejected, with the first check they fail.
+    """
+    target = run_dir or session.new_run_dir(spark, "recover_rejected_frames")
+    checks = audits.frame_checks(feed_frames(spark, tables_dir))
+    repaired = recovery.repaired_frames(checks.withColumn("reason", audits.first_failure(checks)))
+    rejected = session.stored(repaired.where(F.col("reason").isNotNull()), "repaired_frames")
+    records = recovery.recovered_records(rejected)
+    encoded = clean.encode_clean_records(records, keep=["seq"])
+    as_topic_records(encoded, F.col("seq"), F.current_timestamp()).write.mode("append").parquet(f"{target}/clean_topic")
+    logtables.append(rejected.where(~F.col("recovered")).select("seq", "reason"), f"{target}/quarantine", partition_by=["reason"])
+    return records
+
+
 def stored_frame_pages(frames: DataFrame, as_of=None) -> DataFrame:
     """The hour-keyed table the frames leave (highest seq per key), optionally for one window.
 

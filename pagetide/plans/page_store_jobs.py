@@ -21,8 +21,8 @@ from pagetide.plans import inputs
 from pagetide.schemas import PAGE_COLUMNS, PAGE_TABLE_KEYS, PAGE_TIME_KEY, STORED_PAGE_COLUMNS, TOPIC_ARRIVAL
 from pagetide.sources import logtables
 from pagetide.sources.page_tables import (
-    ALL_TABLES, arrival, compact_page_tables, current_rows, day_of, erase_user, read_page_table, read_page_tables_long,
-    write_page_tables,
+    ALL_TABLES, arrival, compact_page_tables, current_rows, day_of, erase_user, key_places, outgrown, read_page_table,
+    read_page_tables_long, write_page_tables,
 )
 from pagetide.sources.store import latest_per_key, resolve_store
 
@@ -125,6 +125,27 @@ def tables_after_snapshot(spark: SparkSession, tables_dir: str, cut: str, store_
     return read_page_tables_long(spark, target)
 
 
+def tables_after_growth(spark: SparkSession, tables_dir: str, batches: int, bucket_rows: int, store_dir: str | None = None) -> DataFrame:
+    """Rows and bucket of each page, user and domain after the clean topic was stored batch by batch.
+
+    Batches follow the order of arrival.  Once a table has more than
+    ``bucket_rows`` rows a bucket, its buckets are divided.
+    """
+    target = store_dir or session.new_run_dir(spark, "tables_after_growth")
+    records, arrived = inputs.topic(spark, tables_dir, "processed"), F.unix_micros("log_time")
+    shares = [i / batches for i in range(1, batches)]
+    cuts = sorted({*records.select(arrived.alias("at")).approxQuantile("at", shares, 0.01)}) if shares else []
+    names = tuple(table for table in ALL_TABLES if table != "pages_by_time")
+    for after, upto in zip([None, *cuts], [*cuts, None], strict=True):
+        batch = records if after is None else records.where(arrived > int(after))
+        batch = batch if upto is None else batch.where(arrived <= int(upto))
+        write_page_tables(record_rows(accepted_records(batch)), target, names, bucket_rows)
+        if outgrown(spark, target, bucket_rows):
+            compact_page_tables(spark, target, bucket_rows)
+    compact_page_tables(spark, target, bucket_rows)
+    return key_places(spark, target)
+
+
 def tables_without_user(spark: SparkSession, tables_dir: str, user_id: str, run_dir: str | None = None) -> DataFrame:
     """The page tables of the page store, copied without one user's pages."""
     target = run_dir or session.new_run_dir(spark, "tables_without_user")

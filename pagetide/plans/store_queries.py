@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pagetide.plans import inputs
 from pagetide.plans.inputs import store_writes
-from pagetide.operators import lookups, reports, retention
+from pagetide.operators import baseline, identities, lookups, reports, retention, spread, versions
 from pagetide.sources.store import page_table_from_store, stored_pages
 
 
@@ -138,3 +138,23 @@ def table_preview(spark: SparkSession, tables_dir: str, table: str) -> DataFrame
 def creator_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many users still create pages in the weeks after their first."""
     return retention.creator_retention(inputs.stored(spark, tables_dir))
+
+
+def page_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each stored page looked like, from which write to which."""
+    return versions.page_versions(store_writes(spark, tables_dir))
+
+
+def user_identities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Renamed and split accounts as one creator each."""
+    return identities.user_identities(inputs.stored(spark, tables_dir))
+
+
+def domain_hour_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each domain's pages per hour next to its usual number, to spot floods and outages."""
+    return baseline.domain_hour_baseline(inputs.stored(spark, tables_dir), store_writes(spark, tables_dir))
+
+
+def title_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which domains take up titles that started on another, and how much later."""
+    return spread.title_spread(inputs.stored(spark, tables_dir))

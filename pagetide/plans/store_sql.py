@@ -182,3 +182,61 @@ TABLES_WITHOUT_USER_SQL = "\nUNION ALL\n".join(
         ("pages_by_time", "date_hour, user_id, created_at, page_id", "date_hour, is_bot"),
     ]
 )
+
+PAGE_VERSIONS_SQL = """
+WITH ordered AS (
+  SELECT *, row_number() OVER w AS n,
+         row_number() OVER (PARTITION BY date_hour, user_id, created_at, page_id, user_name, domain, page_title, is_bot
+                            ORDER BY write_seq) AS same
+  FROM page_store WINDOW w AS (PARTITION BY date_hour, user_id, created_at, page_id ORDER BY write_seq)
+),
+versions AS (
+  SELECT date_hour, user_id, created_at, page_id, user_name, domain, page_title, is_bot,
+         min(write_seq) AS from_seq, count(*) AS writes
+  FROM ordered GROUP BY date_hour, user_id, created_at, page_id, user_name, domain, page_title, is_bot, n - same
+)
+SELECT * EXCLUDE (writes),
+       lead(from_seq) OVER (PARTITION BY date_hour, user_id, created_at, page_id ORDER BY from_seq) AS to_seq, writes
+FROM versions"""
+
+USER_IDENTITIES_SQL = "WITH RECURSIVE" + STORED_PAGES_CTE + """,
+names AS (SELECT DISTINCT user_id, user_name FROM stored),
+pairs AS (SELECT DISTINCT a.user_id AS a, b.user_id AS b FROM names a JOIN names b USING (user_name) WHERE user_name <> ''),
+reach AS (
+  SELECT DISTINCT user_id AS a, user_id AS b FROM names
+  UNION
+  SELECT r.a, p.b FROM reach r JOIN pairs p ON p.a = r.b
+),
+roots AS (SELECT a AS user_id, min(b) AS identity FROM reach GROUP BY a)
+SELECT identity, list_sort(list(DISTINCT user_id)) AS user_ids, list_sort(list(DISTINCT user_name)) AS user_names,
+       count(*) AS pages
+FROM stored JOIN roots USING (user_id) GROUP BY identity"""
+
+DOMAIN_HOUR_BASELINE_SQL = "WITH" + STORED_PAGES_CTE + """,
+counts AS (SELECT domain, date_trunc('hour', created_at) AS hour, count(*) AS n FROM stored GROUP BY ALL),
+span AS (SELECT min(hour) AS first, max(hour) AS last FROM counts),
+grid AS (
+  SELECT domain, hour FROM (SELECT DISTINCT domain FROM counts),
+  (SELECT unnest(generate_series(first + INTERVAL 168 HOUR, last, INTERVAL 1 HOUR)) AS hour FROM span)
+),
+compared AS (
+  SELECT g.hour, g.domain, coalesce(sum(n) FILTER (WHERE c.hour = g.hour), 0)::BIGINT AS count_pages,
+         coalesce(sum(n) FILTER (WHERE c.hour < g.hour), 0) / 7.0::DOUBLE AS usual_pages
+  FROM grid g LEFT JOIN counts c ON c.domain = g.domain AND c.hour BETWEEN g.hour - INTERVAL 168 HOUR AND g.hour
+    AND hour(c.hour) = hour(g.hour)
+  GROUP BY ALL
+)
+SELECT strftime(hour, '%Y-%m-%d-%H') AS date_hour, domain, count_pages, usual_pages
+FROM compared WHERE count_pages > 0 OR usual_pages > 0"""
+
+TITLE_SPREAD_SQL = "WITH" + STORED_PAGES_CTE + """,
+titled AS (
+  SELECT trim(regexp_replace(nfc_normalize(page_title), '[ _]+', ' ', 'g'), ' ') AS title, domain, created_at FROM stored
+),
+reached AS (SELECT title, domain, min(created_at) AS first_page FROM titled WHERE title <> '' GROUP BY ALL),
+started AS (
+  SELECT *, first_value(domain) OVER w AS first_domain, first_value(first_page) OVER w AS started_at
+  FROM reached WINDOW w AS (PARTITION BY title ORDER BY first_page, domain)
+)
+SELECT first_domain, domain, count(*) AS titles, median((epoch_us(first_page) - epoch_us(started_at)) / 1e6) AS median_delay
+FROM started GROUP BY ALL"""

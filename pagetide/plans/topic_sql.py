@@ -232,3 +232,20 @@ WHERE table_name = 'pages_by_id' AND page_id = (SELECT page_id FROM by_user ORDE
 UNION ALL
 SELECT 'time_range', NULL, user_id, first(user_name ORDER BY date_hour, created_at DESC, page_id), NULL, NULL, NULL, count(*)
 FROM in_range GROUP BY user_id"""
+
+CREATION_SESSIONS_SQL = """
+WITH stored AS (""" + STORE_PROCESSED_RECORDS_SQL + """),
+pages AS (SELECT user_id, created_at FROM stored WHERE table_name = 'pages_by_user'),
+paused AS (
+  SELECT *, coalesce(created_at - lag(created_at) OVER w > INTERVAL 30 MINUTE, true)::INT AS new
+  FROM pages WINDOW w AS (PARTITION BY user_id ORDER BY created_at)
+),
+numbered AS (SELECT *, sum(new) OVER (PARTITION BY user_id ORDER BY created_at ROWS UNBOUNDED PRECEDING) AS session FROM paused)
+SELECT user_id, min(created_at) AS session_start, max(created_at) AS session_end, count(*) AS pages
+FROM numbered GROUP BY user_id, session"""
+
+KEY_SIZES_SQL = """
+WITH stored AS (""" + STORE_PROCESSED_RECORDS_SQL + """)
+SELECT table_name, CASE table_name WHEN 'pages_by_id' THEN page_id WHEN 'pages_by_user' THEN user_id ELSE domain END AS partition_key,
+       count(*) AS rows
+FROM stored WHERE table_name <> 'pages_by_time' GROUP BY ALL"""

@@ -62,6 +62,13 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/pagetide/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` computed once and read back from the shared checkpoint folder; lost executors lose nothing of it."""
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Location of one input table inside a folder of Parquet tables."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"

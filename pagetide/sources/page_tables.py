@@ -280,6 +280,18 @@ def outgrown(spark: SparkSession, store: str, bucket_rows: int = BUCKET_ROWS) ->
     return False
 
 
+def key_places(spark: SparkSession, store: str) -> DataFrame:
+    """Rows per page, user and domain of a compacted store, and the bucket that holds them."""
+    snapshot, newer = commits.current(spark, store)
+    if newer:
+        raise ValueError(f"{store} has commits that its snapshot lacks")
+    return reduce(DataFrame.unionByName, (
+        _rows(spark, store, table, [snapshot] if snapshot else [])
+        .groupBy(F.lit(table).alias("table_name"), F.col(LOOKUP_COLUMN[table]).alias("partition_key"), F.col("bucket").cast("bigint").alias("bucket"))
+        .agg(F.count("*").alias("rows")).select("table_name", "partition_key", "rows", "bucket")
+        for table in ALL_TABLES if table != "pages_by_time"))
+
+
 def erase_user(spark: SparkSession, store: str, user_id: str, target: str, bucket_rows: int = BUCKET_ROWS) -> None:
     """Copy a store to the new location ``target`` without a user's pages.
 

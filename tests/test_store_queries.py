@@ -39,6 +39,10 @@ CASES = [
     ("domain_page_count", lambda s, d: q.domain_page_count(s, d, "en.wikiverse.example"), sql.DOMAIN_PAGE_COUNT_SQL, False),
     ("user_activity", lambda s, d: q.user_activity(s, d, "2026-03-10-05", "2026-3-10-10"), sql.USER_ACTIVITY_SQL, False),
     ("table_preview", lambda s, d: q.table_preview(s, d, "pages_by_time"), sql.TABLE_PREVIEW_TIME_SQL, True),
+    ("page_versions", q.page_versions, sql.PAGE_VERSIONS_SQL, False),
+    ("user_identities", q.user_identities, sql.USER_IDENTITIES_SQL, False),
+    ("domain_hour_baseline", q.domain_hour_baseline, sql.DOMAIN_HOUR_BASELINE_SQL, False),
+    ("title_spread", q.title_spread, sql.TITLE_SPREAD_SQL, False),
 ]
 
 
