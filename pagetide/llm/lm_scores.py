@@ -28,7 +28,6 @@ from pagetide.llm.texts import stored, utf8
 from pagetide.session import table_path
 
 VOCABULARY = 32_768  # words the network knows at most, the end of a text included
-CLASS = 256  # words per class of the network's output
 FIRST_DOCS = 300  # expected number of documents for the common start
 BATCH = 3_000_000  # words scored together
 END = np.uint64(1)  # stands for the end of a text
@@ -172,13 +171,11 @@ def score_documents(docs: DataFrame, training: DataFrame, id_col: str = "doc_id"
     frequent = {np.uint64(r.top % 2**64): r.top_counts for r in top if r.top != int(END)}
     ended = next((r.top_counts for r in top if r.top == int(END)), 0)
     frequent = dict([(END, ended), *frequent.items()][:VOCABULARY])
-    numbers = np.array([*frequent.values(), *[0] * (-len(frequent) % CLASS)], np.int64)
+    numbers = np.array([*frequent.values()], np.int64)
     numbering = Numbering(np.array([*frequent], np.uint64), len(numbers))
     rare_tokens, rare_kinds = tokens - int(numbers.sum()), kinds - int((numbers > 0).sum())
 
-    # places without a word get next to no probability
-    held = np.where(np.arange(len(numbers)) < len(frequent), numbers, -0.999)
-    weights = recurrent.initial(held, rare_tokens, size=CLASS)
+    weights = recurrent.initial(numbers, rare_tokens)
     if tokens:
         first = FIRST_DOCS / max(ended, 1)
         drawn = F.pmod(F.xxhash64(F.lit(7), id_col), F.lit(1_000_003)) < first * 1_000_003

@@ -1,8 +1,9 @@
 """A gated recurrent network over word numbers, in numpy.
 
 The output softmax is factored: words of neighbouring frequency ranks form
-classes of one size, and a word's probability is its class's times its own
-within the class.  One more class stands for all words outside the vocabulary.
+classes, and a word's probability is its class's times its own within the class.
+Classes grow with the square root of the rank, which keeps frequent words cheap.
+One more class stands for all words outside the vocabulary.
 Documents run back to back in parallel lanes; the state starts at zero with each
 document and is carried across windows, so a text is scored as a whole however
 long it is.  Learning cuts the same run of words into equal lanes, so that one
@@ -16,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 
 HIDDEN = 16
-CLASS = 32  # words per class, unless stated
+CLASS = 2.5  # class k starts at this rank times k squared
 LANES = 512  # at most; fewer in scoring if a long document would keep the others waiting
 SCORED = 16_384  # words scored at a time
 STEPS = 12  # words that a gradient looks back
@@ -25,18 +26,25 @@ UPDATES = 200  # windows to learn from at least; few words come in narrower ones
 Weights = dict[str, np.ndarray]
 
 
-def initial(counts: np.ndarray, rare: float, seed: int = 0, size: int = CLASS) -> Weights:
-    """Weights that predict every word by its frequency; ``counts`` by word number, a multiple of ``size`` long."""
+def class_starts(size: int) -> np.ndarray:
+    """First word of each class in a vocabulary of ``size`` words."""
+    starts = (CLASS * np.arange(int((size / CLASS) ** 0.5) + 2) ** 2).astype(np.int64)
+    return starts[starts < size]
+
+
+def initial(counts: np.ndarray, rare: float, seed: int = 0) -> Weights:
+    """Weights that predict every word by its frequency; ``counts`` by word number."""
     draw = np.random.default_rng(seed)
-    by_class = (counts + 1.0).reshape(-1, size)
-    totals = np.append(by_class.sum(axis=1), rare + 1)
+    counts, starts = counts + 1.0, class_starts(len(counts))
+    by_class = np.add.reduceat(counts, starts)
+    totals = np.append(by_class, rare + 1)
     return {
         "word_in": draw.normal(0, 0.3, (len(counts) + 1, 3 * HIDDEN)).astype(np.float32),
         "state": draw.normal(0, HIDDEN ** -0.5, (HIDDEN, 3 * HIDDEN)).astype(np.float32),
         "class_out": np.zeros((HIDDEN, len(totals)), np.float32),
         "class_bias": np.log(totals / totals.sum()).astype(np.float32),
-        "word_out": np.zeros((len(by_class), HIDDEN, size), np.float32),
-        "word_bias": np.log(by_class / by_class.sum(axis=1, keepdims=True)).astype(np.float32),
+        "word_out": np.zeros((len(counts), HIDDEN), np.float32),
+        "word_bias": np.log(counts / np.repeat(by_class, np.diff(starts, append=len(counts)))).astype(np.float32),
     }
 
 
@@ -95,26 +103,28 @@ def softmax(scores: np.ndarray, chosen: np.ndarray, slopes: bool) -> np.ndarray:
 
 
 def predict(w: Weights, words: np.ndarray, states: np.ndarray, slopes: Weights | None = None) -> tuple[np.ndarray, np.ndarray | None]:
-    """Log probability of each word given the state before it; with ``slopes``, adds gradients and returns that of the states."""
-    size = w["word_out"].shape[2]
-    group, back = words // size, None
-    odds = states @ w["class_out"] + w["class_bias"]
+    """Log probability of each word given the state before it; with ``slopes``, sets gradients and returns that of the states."""
+    starts = np.append(class_starts(len(w["word_bias"])), len(w["word_bias"]))
+    group, back = np.searchsorted(starts, words, "right") - 1, None
+    odds = states @ w["class_out"]
+    odds += w["class_bias"]
     found = softmax(odds, group, slopes is not None)
     if slopes is not None:
-        slopes["class_out"] += states.T @ odds
-        slopes["class_bias"] += odds.sum(axis=0)
+        slopes["class_out"] = states.T @ odds
+        slopes["class_bias"] = odds.sum(axis=0)
         back = odds @ w["class_out"].T
-    order = np.argsort(group, kind="stable")
-    cuts = np.searchsorted(group[order], np.arange(len(w["word_out"]) + 1))
+    order = np.argsort(words, kind="stable")
+    cuts = np.searchsorted(words[order], starts)
     for c in np.flatnonzero(np.diff(cuts)):
-        own = order[cuts[c]:cuts[c + 1]]
-        here, place = states[own], words[own] % size
-        odds = here @ w["word_out"][c] + w["word_bias"][c]
-        found[own] += softmax(odds, place, slopes is not None)
+        own, members = order[cuts[c]:cuts[c + 1]], slice(starts[c], starts[c + 1])
+        here = states[own]
+        odds = here @ w["word_out"][members].T
+        odds += w["word_bias"][members]
+        found[own] += softmax(odds, words[own] - starts[c], slopes is not None)
         if slopes is not None:
-            slopes["word_out"][c] += here.T @ odds
-            slopes["word_bias"][c] += odds.sum(axis=0)
-            back[own] += odds @ w["word_out"][c].T
+            slopes["word_out"][members] = odds.T @ here
+            slopes["word_bias"][members] = odds.sum(axis=0)
+            back[own] += odds @ w["word_out"][members]
     return found, back
 
 
@@ -129,8 +139,11 @@ def score(w: Weights, words: np.ndarray, lengths: np.ndarray, end: int) -> np.nd
 
 
 def gradients(w: Weights, words: np.ndarray, state: np.ndarray, end: int) -> tuple[float, np.ndarray, Weights]:
-    """Summed loss of a window, the state after it, and gradients by truncated backpropagation."""
-    slopes = {k: np.zeros_like(v) for k, v in w.items()}
+    """Summed loss of a window, the state after it, and gradients by truncated backpropagation.
+
+    Those of ``word_in`` are for the window's distinct words alone, in order.
+    """
+    slopes = {k: np.zeros_like(w[k]) for k in ("state", "word_out", "word_bias")}
     states, after, kept = run(w, words, state, end)
     logs, back = predict(w, words.ravel(), states.reshape(-1, HIDDEN), slopes)
     back, later = back.reshape(states.shape), np.zeros_like(state)
@@ -145,7 +158,9 @@ def gradients(w: Weights, words: np.ndarray, state: np.ndarray, end: int) -> tup
         through = np.concatenate([to_keep, to_reset, to_new * reset], axis=1)
         slopes["state"] += states[t].T @ through
         later = later * keep + through @ w["state"].T + back[t]
-    np.add.at(slopes["word_in"], words.ravel(), inputs.reshape(-1, 3 * HIDDEN))
+    order = np.argsort(words, axis=None, kind="stable")
+    first = np.flatnonzero(np.diff(words.ravel()[order], prepend=-1))
+    slopes["word_in"] = np.add.reduceat(inputs.reshape(-1, 3 * HIDDEN)[order], first)
     return -float(logs.sum()), after, slopes
 
 
@@ -158,10 +173,16 @@ def learn(w: Weights, words: np.ndarray, lengths: np.ndarray, end: int, rate: fl
         _, state, slopes = gradients(w, words[at], state[:lanes], end)
         for k, slope in slopes.items():
             rows = np.unique(words[at]) if k == "word_in" else slice(None)
-            slope = slope[rows] / at.size
+            slope /= at.size
             m, v = mean[k][rows], square[k][rows]
             m += 0.1 * (slope - m)
-            v += 0.01 * (slope * slope - v)
-            mean[k][rows], square[k][rows] = m, v
-            w[k][rows] -= rate * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.99 ** step)) + 1e-6)
+            slope *= slope
+            v += 0.01 * (slope - v)
+            if k == "word_in":  # the rows are copies
+                mean[k][rows], square[k][rows] = m, v
+            size = np.sqrt(v, out=slope)
+            size += 1e-6
+            np.divide(m, size, out=size)
+            size *= rate * (1 - 0.99 ** step) ** 0.5 / (1 - 0.9 ** step)
+            w[k][rows] -= size
     return w

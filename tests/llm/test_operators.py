@@ -275,6 +275,9 @@ def test_recurrent_gradients_and_scores():
     weights = {k: v + draw.normal(0, 0.2, v.shape) for k, v in weights.items()}
     window, state = draw.integers(0, 65, (4, 3)), draw.normal(size=(3, recurrent.HIDDEN))
     slopes = recurrent.gradients(weights, window, state, 0)[2]
+    every = np.zeros_like(weights["word_in"])
+    every[np.unique(window)] = slopes["word_in"]  # given for the window's words alone
+    slopes["word_in"] = every
     for name, slope in slopes.items():
         at = np.unravel_index(np.abs(slope).argmax(), slope.shape)
         losses = []
