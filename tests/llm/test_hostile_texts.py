@@ -45,3 +45,26 @@ def test_crowds_larger_than_one_square(spark, monkeypatch):
     met = near_dups.shared_blocks(docs, "text")
     sets = near_dups.document_sets(docs, "doc_id", "text").select("key", "n", "sketch")
     assert near_dups.close_pairs(met, sets).agg(F.count("*")).first()[0] <= 70
+
+
+def test_documents_that_quote_one_passage_seldom_meet(spark):
+    # all texts are made up for the test
+    passage = " ".join(f"quoted{i}" for i in range(60))
+    own = [" ".join(f"w{d}x{i}" for i in range(100)) for d in range(800)]
+    rows = [(d, f"{text} {passage}") for d, text in enumerate(own)] + [(800 + d, f"{own[d]} changed {passage}") for d in range(5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    met = near_dups.shared_blocks(docs, "text", near_dups.common_blocks(docs, "doc_id", "text"))
+    assert met.agg(F.max("total")).first()[0] < 50
+    found = {r.doc_id: r.component_id for r in near_dups.near_duplicates(docs).collect()}
+    assert found == {d: d % 800 for d in range(805)}
+
+
+def test_near_copies_are_compared_in_few_blocks(spark):
+    # all texts are made up for the test
+    base = [f"w{i}" for i in range(150)]
+    rows = [(d, " ".join([*base[:d % 150], f"changed{d}", *base[d % 150 + 1:]])) for d in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    met = near_dups.shared_blocks(docs, "text")
+    taken = near_dups.meetings(met, 0)
+    assert met.count() > 30 * 300 and taken.count() <= near_dups.MEETINGS * 300
+    assert {r.component_id for r in near_dups.near_duplicates(docs).collect()} == {0}
