@@ -1,7 +1,7 @@
 """Audits how the word use of each source differs from the other sources of its language.
 
-Texts are indexed in a single pass: a task counts terms in memory until a block
-is full and hands it on as a run sorted by term.  Runs meet in the hash shard of
+Texts are indexed in a single pass: a task counts the terms of a block of texts
+in memory and hands them on as a run sorted by term.  Runs meet in the hash shard of
 their terms, where Spark's external sort merges them and one walk over the
 merged rows yields each term's frequencies.
 
@@ -13,8 +13,6 @@ for terms that both use, which are streamed from the index.
 
 from __future__ import annotations
 
-import re
-from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,13 +21,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pagetide.llm.texts import stored
+from pagetide.llm.texts import stored, utf8
 from pagetide.session import table_path
 
-TERM = re.compile(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
-LOWER = {i: i + 32 for i in range(65, 91)}
+# What each byte of a text is in a term: A-Z lower-cased, a-z and all bytes of other alphabets as they are, 0 outside terms.
+LETTERS = np.array([b + 32 if 65 <= b <= 90 else b if b >= 128 or 97 <= b <= 122 else 0 for b in range(256)], np.uint8)
 MIN_DOCUMENTS = 10
-BLOCK_ENTRIES = 300_000  # (language, source, term) entries a task holds before it hands on a run
+BLOCK_ENTRIES = 4_000_000  # (language, source, term) entries that the texts of a run may have at most, if each has two bytes
 PAIRS = 500_000  # pairs of sources compared at a time
 SCALE = 1_000_000_000
 
@@ -37,32 +35,51 @@ RUN = "lang string, term string, source string, n long, docs long"
 POSTINGS = "lang string, term string, source array<string>, n array<long>"
 
 
+def _terms(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
+    """All terms of some texts, lower-cased, and the number of the text that each is from."""
+    data = LETTERS[np.frombuffer(b"\n".join(texts) + b"\n", np.uint8)]
+    edges = np.flatnonzero(np.diff(data > 0, prepend=False))
+    starts, ends = edges[::2], edges[1::2]
+    offsets = np.append(0, np.cumsum(ends - starts))
+    terms = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data[data > 0])])
+    return terms, np.searchsorted(np.cumsum([len(t) + 1 for t in texts]), starts, "right")
+
+
+def _run(texts: list[bytes], owners: list[tuple[str, str]]) -> pa.RecordBatch:
+    """(lang, term, source) of some texts, uses and the documents that hold it, sorted by term."""
+    terms, document = _terms(texts)
+    terms = terms.dictionary_encode()
+    order = pc.sort_indices(terms.dictionary).to_numpy()
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    groups = sorted(set(owners))
+    numbers = {own: i for i, own in enumerate(groups)}
+    group = np.array([numbers[own] for own in owners], np.int64)
+    held, uses = np.unique(document * len(order) + place[terms.indices.to_numpy()], return_counts=True)
+    document, term = np.divmod(held, max(len(order), 1))
+    entry = term * len(groups) + group[document]
+    by_entry = np.argsort(entry, kind="stable")
+    entry, first, docs = np.unique(entry[by_entry], return_index=True, return_counts=True)
+    uses = np.add.reduceat(uses[by_entry], first) if len(first) else uses
+    term, own = np.divmod(entry, max(len(groups), 1))
+    lang, source = (pa.array([g[i] for g in groups], pa.string()).take(pa.array(own)) for i in (0, 1))
+    names = terms.dictionary.take(pa.array(order[term])).cast(pa.binary()).view(pa.string())
+    return pa.RecordBatch.from_arrays([lang, names, source, pa.array(uses), pa.array(docs)], names=["lang", "term", "source", "n", "docs"])
+
+
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of one task: (lang, term, source), its uses and the documents that hold it, sorted by term."""
-    uses, holders = defaultdict(Counter), defaultdict(Counter)
-
-    def run() -> pa.RecordBatch:
-        entries = sorted((lang, term, source, n, holders[lang, source][term])
-                         for (lang, source), counts in uses.items() for term, n in counts.items())
-        columns = zip(*entries, strict=True) if entries else [[]] * 5
-        kinds = [pa.string()] * 3 + [pa.int64()] * 2
-        return pa.RecordBatch.from_arrays(
-            [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["lang", "term", "source", "n", "docs"])
-
-    held = 0
+    """Runs of one task, each counted from a block of its texts."""
+    texts, owners, held = [], [], 0
     for batch in batches:
-        for text, lang, source in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            terms, own = TERM.findall(text.translate(LOWER)), (lang, source)
-            held -= len(uses[own])
-            uses[own].update(terms)
-            holders[own].update(set(terms))
-            held += len(uses[own])
+        for text, *own in zip(utf8(batch.column(0)), *(c.to_pylist() for c in batch.columns[1:]), strict=True):
+            texts.append(text)
+            owners.append(tuple(own))
+            held += len(text) // 2 + 1
             if held >= BLOCK_ENTRIES:
-                yield run()
-                uses.clear()
-                holders.clear()
-                held = 0
-    yield run()
+                yield _run(texts, owners)
+                texts, owners, held = [], [], 0
+    if texts:
+        yield _run(texts, owners)
 
 
 def _merged(min_documents: int):
@@ -98,7 +115,7 @@ def index(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     ``docs`` has the columns text, lang and source, without nulls.
     """
     runs = docs.select("text", "lang", "source").mapInArrow(_runs, RUN)
-    return runs.repartition("lang", "term").sortWithinPartitions("lang", "term").mapInArrow(_merged(min_documents), POSTINGS)
+    return runs.repartition("lang", "term").sortWithinPartitions("term", "lang").mapInArrow(_merged(min_documents), POSTINGS)
 
 
 def _share(n: str, total: str) -> Column:

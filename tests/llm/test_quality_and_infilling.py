@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter, defaultdict
+from itertools import islice, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -96,6 +98,13 @@ def test_divergence_equals_brute_force(docs, monkeypatch, block, pairs):
         assert len(found) == len(want) and set(map(tuple, found)) == want
 
 
+def test_texts_with_many_terms_share_a_run():
+    text = " ".join(map("".join, islice(product("abcdefghij", repeat=6), 310_000)))
+    batch = pa.RecordBatch.from_pydict({"text": [text, text.upper()], "lang": ["en"] * 2, "source": ["web"] * 2})
+    (run,) = divergence._runs(iter([batch]))
+    assert run.num_rows == 310_000 and set(run["n"].to_pylist()) == set(run["docs"].to_pylist()) == {2}
+
+
 def brute_measures(text: str) -> tuple:
     found = re.findall(r"[^\x20\x09-\x0D]+", text)
     windows = Counter(zip(found, found[1:], found[2:], strict=False))
