@@ -192,11 +192,42 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     )
 
 
+def owning_rows(rows: pa.RecordBatch, id_col: str, text_col: str) -> tuple[pa.RecordBatch, list[int], list[bytes]]:
+    """The row with the smallest identifier of each text, in order, with lengths and SHA-256 digests of the texts."""
+    trie, texts = PatriciaTrie(), [squeeze(t) for t in utf8(rows.column(text_col))]
+    for i, (doc, text) in enumerate(zip(rows.column(id_col).to_pylist(), texts, strict=True)):
+        trie.insert(text, (doc is None, doc, i))
+    kept = sorted(owner[2] for _, owner, _ in trie.take())
+    return rows.take(pa.array(kept, pa.int64())), [len(texts[i]) for i in kept], [sha256(texts[i]).digest() for i in kept]
+
+
 def distinct_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row of ``docs`` per text, columns unchanged: one with the smallest identifier."""
-    owners = text_owners(docs, id_col, text_col).select(F.struct(F.col("keep_id").alias("id"), "digest").alias("_row"))
-    rows = with_digests(docs, text_col).withColumn("_row", F.struct(F.col(id_col).alias("id"), F.col("_digest").alias("digest")))
-    return rows.dropDuplicates(["_row"]).join(owners, "_row", "left_semi").select(*docs.columns)
+    """One row of ``docs`` per text, columns unchanged: one with the smallest identifier.
+
+    Whole rows are shuffled once, without the copies that a task has met.
+    """
+    columns, keys = docs.columns, [T.StructField("_length", T.LongType()), T.StructField("_digest", T.BinaryType())]
+
+    def merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, lengths, digests = owning_rows(batch, id_col, text_col)
+            keyed = [*rows.columns, pa.array(lengths, pa.int64()), pa.array(digests, pa.binary())]
+            yield pa.RecordBatch.from_arrays(keyed, names=[*rows.schema.names, "_length", "_digest"])
+
+    def own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None  # rows of the last digest, which may go on in the next batch
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            rows, _, digests = owning_rows(batch if held is None else pa.concat_batches([held, batch]), id_col, text_col)
+            last = digests.index(digests[-1])
+            yield rows.slice(0, last).select(columns)
+            held = rows.take(pa.array(range(last, len(digests)), pa.int64()))
+        if held is not None:
+            yield held.select(columns)
+
+    distinct = docs.mapInArrow(merge_copies, T.StructType([*docs.schema, *keys]))
+    return distinct.repartition("_length", "_digest").sortWithinPartitions("_length", "_digest").mapInArrow(own, docs.schema)
 
 
 def document_owners(spark: SparkSession, tables_dir: str) -> DataFrame:

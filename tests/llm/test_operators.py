@@ -96,6 +96,12 @@ def test_repeated_rows_keep_one(docs):
     assert exact_dedup.distinct_documents(unnamed.union(unnamed)).count() == 1
 
 
+def test_distinct_documents_are_shuffled_once(spark):
+    left = exact_dedup.distinct_documents(spark.range(9).selectExpr("id AS doc_id", "string(id % 4) AS text"))
+    assert left._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert sorted(r.doc_id for r in left.collect()) == [0, 1, 2, 3]
+
+
 def test_trie_keeps_all_strings():
     trie, want, draw = exact_dedup.PatriciaTrie(), {}, random.Random(3)
     for i in range(2000):
