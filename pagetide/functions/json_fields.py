@@ -58,6 +58,12 @@ def json_type(doc: Column, path: str) -> Column:
     return F.schema_of_variant(node(doc, path))
 
 
+def lift(df: DataFrame, doc: str, names: list[str]) -> DataFrame:
+    """Replace the object ``doc`` by its top-level fields ``names``, each a variant, found in one pass."""
+    fields = F.try_variant_get(doc, "$", f"struct<{', '.join(f'{name}: variant' for name in names)}>")
+    return df.select(*(c for c in df.columns if c != doc), F.inline(F.array(fields)))
+
+
 def has_key(doc: Column, path: str) -> Column:
     """True when the path exists, even if its value is JSON null."""
     return node(doc, path).isNotNull()

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 ISO_DATETIME_REGEX = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
 _HAS_ZONE_REGEX = r"(Z|[+-]\d{2}:\d{2})$"
 _LONG_FRACTION_REGEX = r"(\.\d{9})\d+"
+_COMMON_REGEX = r"^[12]\d{3}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z\z"
 _PARSE_PATTERN = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX"
 
 HOUR_BUCKET_FORMAT = "yyyy-MM-dd-HH"
@@ -24,7 +25,11 @@ BOUND_FORMAT = "%Y-%m-%d %H:%M:%S"
 
 
 def iso_timestamp(text: Column) -> Column:
-    """UTC timestamp of ISO-8601 text, truncated to milliseconds; null otherwise."""
+    """UTC timestamp of ISO-8601 text, truncated to milliseconds; null otherwise.
+
+    A cast reads the common form much faster than a pattern does, but it also
+    takes forms that don't count, so all other text goes by the pattern.
+    """
     shaped = text.rlike(ISO_DATETIME_REGEX)
     with_t = F.translate(text, " ", "T")
     # Longer than 'yyyy-MM-ddTHH:mm:ss.fffffffff' (29 characters): may hold more
@@ -36,7 +41,8 @@ def iso_timestamp(text: Column) -> Column:
         F.concat(nine_digits, F.lit("Z"))
     )
     parsed = F.try_to_timestamp(zoned, F.lit(_PARSE_PATTERN))
-    return F.when(shaped, F.date_trunc("millisecond", parsed))
+    common = F.when(text.rlike(_COMMON_REGEX), text.try_cast("timestamp"))
+    return F.date_trunc("millisecond", F.coalesce(common, F.when(shaped, parsed)))
 
 
 def hour_bucket(ts: Column) -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.functions.json_fields import boolean_at, id_text_at, long_at, materialize, parse_once, string_at
+from pagetide.functions.json_fields import boolean_at, id_text_at, lift, long_at, materialize, parse_once, string_at
 from pagetide.functions.keys import user_hash, valid_text
 from pagetide.functions.times import hour_bucket, iso_timestamp
 from pagetide.schemas import CLEAN_RECORD_FIELDS
@@ -78,24 +78,26 @@ def encode_clean_records(clean: DataFrame, keep: list[str] | None = None) -> Dat
     return clean.select(*(keep if keep is not None else POSITION), "key", value.alias("value"))
 
 
-def decoded_fields(doc: Column) -> dict[str, Column]:
-    """The eight fields of a clean record, ids as text, the key field ignored."""
-    return {
-        "page_id": id_text_at(doc, "$.page_id"),
-        "page_title": string_at(doc, "$.page_title"),
-        "user_name": string_at(doc, "$.user_name"),
-        "user_id": id_text_at(doc, "$.user_id"),
-        "is_bot": boolean_at(doc, "$.is_bot"),
-        "domain": string_at(doc, "$.domain"),
-        "created_at": string_at(doc, "$.created_at"),
-        "date_hour": string_at(doc, "$.date_hour"),
-    }
+# The eight fields read from a clean record, ids as text; its key field is ignored.
+DECODED_FIELDS = {
+    "page_id": id_text_at,
+    "page_title": string_at,
+    "user_name": string_at,
+    "user_id": id_text_at,
+    "is_bot": boolean_at,
+    "domain": string_at,
+    "created_at": string_at,
+    "date_hour": string_at,
+}
 
 
 def decode_clean_records(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Clean-topic records as eight columns; nothing is filtered, repeats stay."""
-    parsed = parse_once(records, valid_text(F.col("value")), "doc")
-    return materialize(parsed, keep if keep is not None else POSITION, decoded_fields(F.col("doc")))
+    keep = keep if keep is not None else POSITION
+    parsed = parse_once(records, valid_text(F.col("value")), "doc").select(*keep, "doc")
+    return materialize(lift(parsed, "doc", [*DECODED_FIELDS]), keep, {
+        name: read(F.col(name), "$") for name, read in DECODED_FIELDS.items()
+    })
 
 
 def parse_created_at(decoded: DataFrame) -> DataFrame:

@@ -37,6 +37,13 @@ def test_iso_timestamps(spark):
     assert got == [want for _, want in TIMES]
 
 
+def test_common_times_are_cast_and_others_stay_as_strict(spark):
+    texts = ["2026-03-02T00:00:57.1239Z", "2026-03-02T00:00:57Z\n", " 2026-03-02T00:00:57Z", "2026-02-30T00:00:57Z"]
+    times = spark.createDataFrame([(t,) for t in texts], "t STRING").select(iso_timestamp(F.col("t")).alias("ts"))
+    assert "cast(t" in times._jdf.queryExecution().optimizedPlan().toString()
+    assert [r.ts for r in times.collect()] == [dt.datetime(2026, 3, 2, 0, 0, 57, 123000), None, None, None]
+
+
 def test_hour_buckets(spark):
     df = spark.createDataFrame([("2026-03-02T06:50:44+02:00",), ("bad",)], "t STRING")
     got = [r.h for r in df.select(hour_bucket(iso_timestamp(F.col("t"))).alias("h")).collect()]

@@ -42,6 +42,11 @@ def test_lookup_filters_reach_the_scan(spark, sf_dir, job, column):
     assert f"EqualTo({column}," in plan_text(job(spark, sf_dir))
 
 
+def test_clean_records_are_searched_for_their_fields_once(spark, sf_dir):
+    plan = plan_text(topic_jobs.decode_clean_records(spark, sf_dir))
+    assert "$.page_title" not in plan and "$.user_name" not in plan
+
+
 def test_key_resolution_limits_before_the_shuffle(spark, sf_dir):
     plan = plan_text(store_queries.page_store_scan(spark, sf_dir))
     assert "WindowGroupLimit" in plan
