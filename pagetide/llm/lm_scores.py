@@ -200,12 +200,13 @@ def score_documents(docs: DataFrame, training: DataFrame, id_col: str = "doc_id"
         # a row per batch with identifiers and what is known so far, and one per slice with its rare words
         weights, numbering, numbers = model.value
         batch = TaskContext.get().partitionId() << 32
+        seen = np.append(numbers, 0)
+        is_seen, log_seen = (seen > 0).astype(float), np.log10(seen + 1.0)
         for ids, kind, words, lengths in batches_of_words(batches):
             own = numbering.numbers(words)
             begin, rare = np.cumsum(lengths) - lengths, own == numbering.size
-            seen = np.append(numbers, 0)[own]
             known = np.array([
-                lengths, np.add.reduceat((seen > 0).astype(float), begin), np.add.reduceat(np.log10(seen + 1.0), begin),
+                lengths, np.add.reduceat(is_seen[own], begin), np.add.reduceat(log_seen[own], begin),
                 recurrent.score(weights, own, lengths, 0) / np.log(10), np.add.reduceat(rare.astype(float), begin),
             ])
             batch += 1

@@ -21,6 +21,8 @@ CLASS = 2.5  # class k starts at this rank times k squared
 LANES = 512  # at most; fewer in scoring if a long document would keep the others waiting
 SCORED = 16_384  # words scored at a time
 STEPS = 12  # words that a gradient looks back
+BLOCK = 16_384  # weights changed at a time
+ROWS = 512  # states whose odds are computed at a time
 UPDATES = 200  # windows to learn from at least; few words come in narrower ones
 
 Weights = dict[str, np.ndarray]
@@ -33,19 +35,23 @@ def class_starts(size: int) -> np.ndarray:
 
 
 def initial(counts: np.ndarray, rare: float, seed: int = 0) -> Weights:
-    """Weights that predict every word by its frequency; ``counts`` by word number."""
+    """Weights that predict every word by its frequency; ``counts`` by word number.
+
+    The last column of the output weights is what a word or class gets in any state.
+    """
     draw = np.random.default_rng(seed)
     counts, starts = counts + 1.0, class_starts(len(counts))
     by_class = np.add.reduceat(counts, starts)
     totals = np.append(by_class, rare + 1)
-    return {
+    weights = {
         "word_in": draw.normal(0, 0.3, (len(counts) + 1, 3 * HIDDEN)).astype(np.float32),
         "state": draw.normal(0, HIDDEN ** -0.5, (HIDDEN, 3 * HIDDEN)).astype(np.float32),
-        "class_out": np.zeros((HIDDEN, len(totals)), np.float32),
-        "class_bias": np.log(totals / totals.sum()).astype(np.float32),
-        "word_out": np.zeros((len(counts), HIDDEN), np.float32),
-        "word_bias": np.log(counts / np.repeat(by_class, np.diff(starts, append=len(counts)))).astype(np.float32),
+        "class_out": np.zeros((len(totals), HIDDEN + 1), np.float32),
+        "word_out": np.zeros((len(counts), HIDDEN + 1), np.float32),
     }
+    weights["class_out"][:, HIDDEN] = np.log(totals / totals.sum())
+    weights["word_out"][:, HIDDEN] = np.log(counts / np.repeat(by_class, np.diff(starts, append=len(counts))))
+    return weights
 
 
 def windows(words: np.ndarray, lengths: np.ndarray, steps: int | None = None) -> Iterator[tuple[np.ndarray, int]]:
@@ -75,114 +81,186 @@ def windows(words: np.ndarray, lengths: np.ndarray, steps: int | None = None) ->
         at = end
 
 
+def by_gate(values: np.ndarray) -> np.ndarray:
+    """(..., rows, 3 * HIDDEN) as (..., 3, rows, HIDDEN), so that each gate's numbers lie together."""
+    return np.ascontiguousarray(np.moveaxis(values.reshape(*values.shape[:-1], 3, HIDDEN), -2, -3))
+
+
 def run(w: Weights, words: np.ndarray, state: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray, list[tuple]]:
-    """States before each of the (steps, lanes) words, the state after them, and what learning needs."""
-    before, kept = np.empty((*words.shape, HIDDEN), np.float32), []
-    for t, now in enumerate(words):
-        before[t] = state
-        given, past = w["word_in"][now], state @ w["state"]
-        gates = 1 / (1 + np.exp(-(given[:, :2 * HIDDEN] + past[:, :2 * HIDDEN])))
-        keep, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
-        new = np.tanh(given[:, 2 * HIDDEN:] + reset * past[:, 2 * HIDDEN:])
-        going = (now != end)[:, None]
-        kept.append((keep, reset, new, past[:, 2 * HIDDEN:], going))
-        state = (new + keep * (state - new)) * going
+    """States before each of the (steps, lanes) words with a final one, the state after them, and what learning needs."""
+    before, kept = np.ones((*words.shape, HIDDEN + 1), w["state"].dtype), []
+    given, through = by_gate(w["word_in"].take(words, axis=0)), by_gate(w["state"])
+    all_going = (words != end).astype(before.dtype)[..., None]
+    for t, going in enumerate(all_going):
+        before[t, :, :HIDDEN] = state
+        past = state @ through
+        gates = given[t, :2]
+        gates += past[:2]
+        np.negative(gates, out=gates)
+        np.exp(gates, out=gates)
+        gates += 1
+        keep, reset = np.reciprocal(gates, out=gates)
+        new = reset * past[2]
+        new += given[t, 2]
+        np.tanh(new, out=new)
+        kept.append((keep, reset, new, past[2], going))
+        state = state - new
+        state *= keep
+        state += new
+        state *= going
     return before, state, kept
 
 
-def softmax(scores: np.ndarray, chosen: np.ndarray, slopes: bool) -> np.ndarray:
-    """Log probability of each row's ``chosen`` column.  With ``slopes``, ``scores`` become the loss's gradients."""
-    rows = np.arange(len(scores))
-    own = scores[rows, chosen]
-    np.exp(np.minimum(scores, 80, out=scores), out=scores)
-    total = scores.sum(axis=1)
-    if slopes:
-        scores /= total[:, None]
-        scores[rows, chosen] -= 1
-    return own - np.log(total)
+def softmax(states: np.ndarray, weights: np.ndarray, slopes: np.ndarray | None) -> tuple[np.ndarray, np.ndarray | None]:
+    """Log of the summed odds of all rows of ``weights`` in each state; with ``slopes``, sets its gradients and returns that of the states.
+
+    It goes block by block, so that a block's odds stay in the processor's cache.
+    """
+    total, ones = np.empty(len(states), states.dtype), np.ones(len(weights), states.dtype)
+    binary = (weights * np.log2(np.e).astype(weights.dtype)).T  # powers of two are quicker
+    back = None if slopes is None else np.empty_like(states)
+    for at in range(0, len(states), ROWS):
+        here = states[at:at + ROWS]
+        odds = here @ binary
+        np.exp2(odds, out=odds)
+        sums = np.matmul(odds, ones, out=total[at:at + ROWS])
+        if not np.isfinite(sums.sum()):
+            np.exp(np.minimum(here @ weights.T, 80), out=odds)
+            np.matmul(odds, ones, out=sums)
+        if slopes is not None:
+            share = 1 / sums[:, None]
+            if at:
+                slopes += odds.T @ (here * share)
+            else:
+                np.matmul(odds.T, here * share, out=slopes)
+            np.multiply(odds @ weights, share, out=back[at:at + ROWS])
+    return np.log(total), back
 
 
 def predict(w: Weights, words: np.ndarray, states: np.ndarray, slopes: Weights | None = None) -> tuple[np.ndarray, np.ndarray | None]:
-    """Log probability of each word given the state before it; with ``slopes``, sets gradients and returns that of the states."""
-    starts = np.append(class_starts(len(w["word_bias"])), len(w["word_bias"]))
-    group, back = np.searchsorted(starts, words, "right") - 1, None
-    odds = states @ w["class_out"]
-    odds += w["class_bias"]
-    found = softmax(odds, group, slopes is not None)
-    if slopes is not None:
-        slopes["class_out"] = states.T @ odds
-        slopes["class_bias"] = odds.sum(axis=0)
-        back = odds @ w["class_out"].T
-    order = np.argsort(words, kind="stable")
-    cuts = np.searchsorted(words[order], starts)
-    for c in np.flatnonzero(np.diff(cuts)):
-        own, members = order[cuts[c]:cuts[c + 1]], slice(starts[c], starts[c + 1])
-        here = states[own]
-        odds = here @ w["word_out"][members].T
-        odds += w["word_bias"][members]
-        found[own] += softmax(odds, words[own] - starts[c], slopes is not None)
+    """Log probability of each word given the state before it; with ``slopes``, sets gradients and returns that of the states.
+
+    ``words`` are in order, so those of a class lie together.
+    """
+    size = len(w["word_out"])
+    starts = np.append(class_starts(size), size)
+    cuts = np.searchsorted(words, starts)
+    sizes = np.diff(cuts, append=len(words))
+    known = cuts[-1]  # the words from here on are outside the vocabulary
+    own = np.repeat(w["class_out"], sizes, axis=0)
+    own[:known] += w["word_out"].take(words[:known], axis=0)
+    found = np.einsum("ij,ij->i", states, own)
+    logs, back = softmax(states, w["class_out"], None if slopes is None else slopes["class_out"])
+    found -= logs
+    for c in np.flatnonzero(sizes[:-1]):
+        here, members = slice(cuts[c], cuts[c + 1]), slice(starts[c], starts[c + 1])
+        logs, more = softmax(states[here], w["word_out"][members], None if slopes is None else slopes["word_out"][members])
+        found[here] -= logs
         if slopes is not None:
-            slopes["word_out"][members] = odds.T @ here
-            slopes["word_bias"][members] = odds.sum(axis=0)
-            back[own] += odds @ w["word_out"][members]
+            back[here] += more
+    if slopes is not None:
+        back -= own
+        filled = np.flatnonzero(sizes)
+        slopes["class_out"][filled] -= np.add.reduceat(states, cuts[filled])
+        if known:
+            first = np.flatnonzero(np.diff(words[:known].astype(np.int64), prepend=-1))
+            slopes["word_out"][words[first]] -= np.add.reduceat(states[:known], first)
     return found, back
 
 
+@np.errstate(over="ignore")
 def score(w: Weights, words: np.ndarray, lengths: np.ndarray, end: int) -> np.ndarray:
     """Natural log probability of each document; ``words`` are all documents' words, each document closed by ``end``."""
-    found = np.zeros(len(words))
+    found, words = np.zeros(len(words)), compact(words, w)
     state = np.zeros((LANES, HIDDEN), np.float32)
     for at, lanes in windows(words, lengths):
         states, state, _ = run(w, words[at], state[:lanes], end)
-        found[at.ravel()] = predict(w, words[at].ravel(), states.reshape(-1, HIDDEN))[0]
+        at = at.ravel()
+        order = np.argsort(words[at], kind="stable")
+        at = at[order]
+        found[at] = predict(w, words[at], states.reshape(-1, HIDDEN + 1).take(order, axis=0))[0]
     return np.add.reduceat(found, np.cumsum(lengths) - lengths) if len(lengths) else np.zeros(0)
 
 
+def compact(words: np.ndarray, w: Weights) -> np.ndarray:
+    """Word numbers in as few bytes as the vocabulary allows, which sort faster."""
+    return words.astype(np.min_scalar_type(len(w["word_out"])))
+
+
 def gradients(w: Weights, words: np.ndarray, state: np.ndarray, end: int) -> tuple[float, np.ndarray, Weights]:
     """Summed loss of a window, the state after it, and gradients by truncated backpropagation.
 
     Those of ``word_in`` are for the window's distinct words alone, in order.
     """
-    slopes = {k: np.zeros_like(w[k]) for k in ("state", "word_out", "word_bias")}
+    slopes = {"class_out": np.empty_like(w["class_out"]), "word_out": np.zeros_like(w["word_out"])}
     states, after, kept = run(w, words, state, end)
-    logs, back = predict(w, words.ravel(), states.reshape(-1, HIDDEN), slopes)
-    back, later = back.reshape(states.shape), np.zeros_like(state)
-    inputs = np.empty((*words.shape, 3 * HIDDEN), np.float32)
+    order = np.argsort(words, axis=None, kind="stable")
+    ordered = words.ravel()[order]
+    logs, sorted_back = predict(w, ordered, states.reshape(-1, HIDDEN + 1).take(order, axis=0), slopes)
+    back = np.empty((*words.shape, HIDDEN), sorted_back.dtype)
+    back.reshape(-1, HIDDEN)[order] = sorted_back[:, :HIDDEN]
+    later, backward = np.zeros_like(back[0]), by_gate(w["state"]).swapaxes(1, 2)
+    inputs = np.empty((len(words), 3, *back.shape[1:]), back.dtype)
+    through = np.empty_like(inputs)
     for t in range(len(words) - 1, -1, -1):
         keep, reset, new, past, going = kept[t]
-        later = later * going
-        to_new = later * (1 - keep) * (1 - new * new)
-        to_keep = later * (states[t] - new) * keep * (1 - keep)
-        to_reset = to_new * past * reset * (1 - reset)
-        inputs[t] = np.concatenate([to_keep, to_reset, to_new], axis=1)
-        through = np.concatenate([to_keep, to_reset, to_new * reset], axis=1)
-        slopes["state"] += states[t].T @ through
-        later = later * keep + through @ w["state"].T + back[t]
-    order = np.argsort(words, axis=None, kind="stable")
-    first = np.flatnonzero(np.diff(words.ravel()[order], prepend=-1))
-    slopes["word_in"] = np.add.reduceat(inputs.reshape(-1, 3 * HIDDEN)[order], first)
+        later *= going
+        to_keep, to_reset, to_new = inputs[t]
+        held = later * keep
+        np.subtract(later, held, out=to_new)
+        np.subtract(states[t, :, :HIDDEN], new, out=to_keep)
+        to_keep *= held
+        to_keep *= 1 - keep
+        to_new *= 1 - new * new
+        np.multiply(to_new, reset, out=through[t, 2])
+        np.multiply(through[t, 2], past, out=to_reset)
+        to_reset *= 1 - reset
+        through[t, :2] = inputs[t, :2]
+        later = np.matmul(through[t], backward).sum(axis=0)
+        later += held
+        later += back[t]
+    flat = np.moveaxis(through, 1, 2).reshape(-1, 3 * HIDDEN)
+    slopes["state"] = states.reshape(-1, HIDDEN + 1)[:, :HIDDEN].T @ flat
+    first = np.flatnonzero(np.diff(ordered.astype(np.int64), prepend=-1))
+    slopes["word_in"] = np.add.reduceat(np.moveaxis(inputs, 1, 2).reshape(-1, 3 * HIDDEN).take(order, axis=0), first)
     return -float(logs.sum()), after, slopes
 
 
+def adam(weights: np.ndarray, slopes: np.ndarray, mean: np.ndarray, square: np.ndarray, size: int, rate: float) -> None:
+    """One step of Adam in place, for gradients summed over ``size`` words; uses up ``slopes``.
+
+    It goes block by block, so that a block's numbers stay in the processor's cache.
+    """
+    arrays = [x.reshape(-1) for x in (weights, slopes, mean, square)]
+    for at in range(0, weights.size, BLOCK):
+        w, slope, m, v = (x[at:at + BLOCK] for x in arrays)
+        slope *= 0.1 / size
+        m *= 0.9
+        m += slope
+        slope *= slope
+        v *= 0.99
+        v += slope
+        np.sqrt(v, out=slope)
+        slope += 1e-6
+        np.divide(m, slope, out=slope)
+        slope *= rate
+        w -= slope
+
+
+@np.errstate(over="ignore")
 def learn(w: Weights, words: np.ndarray, lengths: np.ndarray, end: int, rate: float) -> Weights:
     """Weights after one pass of Adam over the documents; a word's input weights move only in windows that hold it."""
-    w = {k: v.copy() for k, v in w.items()}
+    w, words = {k: v.copy() for k, v in w.items()}, compact(words, w)
     mean, square = ({k: np.zeros_like(v) for k, v in w.items()} for _ in range(2))
     state = np.zeros((LANES, HIDDEN), np.float32)
     for step, (at, lanes) in enumerate(windows(words, lengths, STEPS), 1):
         _, state, slopes = gradients(w, words[at], state[:lanes], end)
+        now = float(rate * (1 - 0.99 ** step) ** 0.5 / (1 - 0.9 ** step))
+        rows = np.flatnonzero(np.bincount(words[at].ravel()))
+        own = [x["word_in"].take(rows, axis=0) for x in (w, mean, square)]  # copies
+        adam(own[0], slopes.pop("word_in"), *own[1:], at.size, now)
+        for x, values in zip((w, mean, square), own, strict=True):
+            x["word_in"][rows] = values
         for k, slope in slopes.items():
-            rows = np.unique(words[at]) if k == "word_in" else slice(None)
-            slope /= at.size
-            m, v = mean[k][rows], square[k][rows]
-            m += 0.1 * (slope - m)
-            slope *= slope
-            v += 0.01 * (slope - v)
-            if k == "word_in":  # the rows are copies
-                mean[k][rows], square[k][rows] = m, v
-            size = np.sqrt(v, out=slope)
-            size += 1e-6
-            np.divide(m, size, out=size)
-            size *= rate * (1 - 0.99 ** step) ** 0.5 / (1 - 0.9 ** step)
-            w[k][rows] -= size
+            adam(w[k], slope, mean[k], square[k], at.size, now)
     return w

@@ -297,6 +297,22 @@ def test_recurrent_gradients_and_scores():
     assert together[0] == pytest.approx(together[2]) == pytest.approx(recurrent.score(weights, one, np.array([4]), 0)[0])
 
 
+@pytest.mark.parametrize("size", [1, 30])
+def test_softmax_block_by_block_equals_the_whole(size):
+    draw = np.random.default_rng(2)
+    states, weights = draw.normal(0, size, (recurrent.ROWS * 2 + 5, 17)), draw.normal(size=(40, 17))
+    slopes = np.empty_like(weights)
+    with np.errstate(over="ignore"):
+        logs, back = recurrent.softmax(states, weights, slopes)
+    odds = states @ weights.T
+    top = odds.max(axis=1, keepdims=True)
+    shares = np.exp(odds - top)
+    total = shares.sum(axis=1, keepdims=True)
+    shares /= total
+    assert np.allclose(logs, (top + np.log(total)).ravel())
+    assert np.allclose(slopes, shares.T @ states) and np.allclose(back, shares @ weights)
+
+
 def test_lm_counts(docs):
     rows = lm_scores.score_documents(docs, docs.filter("doc_id % 2 = 0")).collect()
     tokens = {r.doc_id: [*re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), r.text or "")), None] for r in docs.collect()}
