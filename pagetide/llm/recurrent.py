@@ -12,6 +12,7 @@ long document doesn't leave the other lanes idle.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,11 +20,12 @@ import numpy as np
 HIDDEN = 16
 CLASS = 2.5  # class k starts at this rank times k squared
 LANES = 512  # at most; fewer in scoring if a long document would keep the others waiting
-SCORED = 16_384  # words scored at a time
+SCORED = 65_536  # words scored at a time
 STEPS = 12  # words that a gradient looks back
-BLOCK = 16_384  # weights changed at a time
+BLOCK = 32_768  # weights changed at a time
 ROWS = 512  # states whose odds are computed at a time
 UPDATES = 200  # windows to learn from at least; few words come in narrower ones
+LOG2_E = math.log2(math.e)  # turns powers of e into those of two, which are quicker
 
 Weights = dict[str, np.ndarray]
 
@@ -81,62 +83,85 @@ def windows(words: np.ndarray, lengths: np.ndarray, steps: int | None = None) ->
         at = end
 
 
-def by_gate(values: np.ndarray) -> np.ndarray:
-    """(..., rows, 3 * HIDDEN) as (..., 3, rows, HIDDEN), so that each gate's numbers lie together."""
-    return np.ascontiguousarray(np.moveaxis(values.reshape(*values.shape[:-1], 3, HIDDEN), -2, -3))
+def by_gate(values: np.ndarray, scale: tuple[float, float, float] = (1, 1, 1)) -> np.ndarray:
+    """(..., rows, 3 * HIDDEN) as (..., 3, rows, HIDDEN), so that each gate's numbers lie together, times its scale."""
+    gates = values.reshape(*values.shape[:-1], 3, HIDDEN).swapaxes(-2, -3)
+    return np.multiply(gates, np.array(scale, values.dtype)[:, None, None], out=np.empty(gates.shape, values.dtype))
 
 
-def run(w: Weights, words: np.ndarray, state: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray, list[tuple]]:
-    """States before each of the (steps, lanes) words with a final one, the state after them, and what learning needs."""
-    before, kept = np.ones((*words.shape, HIDDEN + 1), w["state"].dtype), []
-    given, through = by_gate(w["word_in"].take(words, axis=0)), by_gate(w["state"])
+def run(w: Weights, words: np.ndarray, state: np.ndarray, end: int, kept: list[tuple] | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """States before each of the (steps, lanes) words and the state after them; ``kept`` receives what learning needs."""
+    before = np.ones((*words.shape, HIDDEN + 1), w["state"].dtype)
+    scale = (-LOG2_E, -LOG2_E, 1)  # two gates are 1 / (1 + 2 ** x)
+    through = by_gate(w["state"], scale)
     all_going = (words != end).astype(before.dtype)[..., None]
     for t, going in enumerate(all_going):
         before[t, :, :HIDDEN] = state
-        past = state @ through
-        gates = given[t, :2]
+        past, given = state @ through, by_gate(w["word_in"].take(words[t], axis=0), scale)
+        gates = given[:2]
         gates += past[:2]
-        np.negative(gates, out=gates)
-        np.exp(gates, out=gates)
+        np.exp2(gates, out=gates)
         gates += 1
         keep, reset = np.reciprocal(gates, out=gates)
         new = reset * past[2]
-        new += given[t, 2]
+        new += given[2]
         np.tanh(new, out=new)
-        kept.append((keep, reset, new, past[2], going))
-        state = state - new
-        state *= keep
+        apart = state - new
+        if kept is not None:
+            kept.append((keep, reset, new, past[2], apart, going))
+        state = apart * keep
         state += new
         state *= going
-    return before, state, kept
+    return before, state
 
 
-def softmax(states: np.ndarray, weights: np.ndarray, slopes: np.ndarray | None) -> tuple[np.ndarray, np.ndarray | None]:
+def softmax(states: np.ndarray, weights: np.ndarray, slopes: np.ndarray | None, cuts: np.ndarray | None = None,
+            starts: np.ndarray | None = None, limit: float | None = None) -> tuple[np.ndarray, np.ndarray | None]:
     """Log of the summed odds of all rows of ``weights`` in each state; with ``slopes``, sets its gradients and returns that of the states.
 
-    It goes block by block, so that a block's odds stay in the processor's cache.
+    With ``cuts`` and ``starts``, the states from ``cuts[c]`` to the next cut meet only the weights from ``starts[c]``
+    to the next start, and slopes of weights without states stay.  It goes block by block, so that a block's odds stay in
+    the processor's cache.  Odds that overflow are computed again up to a ``limit``, a power of two.
     """
-    total, ones = np.empty(len(states), states.dtype), np.ones(len(weights), states.dtype)
-    binary = (weights * np.log2(np.e).astype(weights.dtype)).T  # powers of two are quicker
-    back = None if slopes is None else np.empty_like(states)
-    for at in range(0, len(states), ROWS):
-        here = states[at:at + ROWS]
-        odds = here @ binary
-        np.exp2(odds, out=odds)
-        sums = np.matmul(odds, ones, out=total[at:at + ROWS])
-        if not np.isfinite(sums.sum()):
-            np.exp(np.minimum(here @ weights.T, 80), out=odds)
-            np.matmul(odds, ones, out=sums)
-        if slopes is not None:
-            share = 1 / sums[:, None]
-            if at:
-                slopes += odds.T @ (here * share)
-            else:
-                np.matmul(odds.T, here * share, out=slopes)
-            np.multiply(odds @ weights, share, out=back[at:at + ROWS])
+    if cuts is None or starts is None:
+        cuts, starts = np.array([0, len(states)]), np.array([0, len(weights)])
+    binary, ones = states * LOG2_E, np.ones(len(weights), states.dtype)
+    total, back = np.ones(len(states), states.dtype), None if slopes is None else np.empty_like(states)
+    for c in np.flatnonzero(np.diff(cuts)):
+        begin, stop, members = int(cuts[c]), int(cuts[c + 1]), slice(starts[c], starts[c + 1])
+        own, one = weights[members], ones[members]
+        across = own.T.copy()
+        for at in range(begin, stop, ROWS):
+            here = slice(at, min(at + ROWS, stop))
+            odds = binary[here] @ across
+            if limit is not None:
+                np.minimum(odds, limit, out=odds)
+            np.exp2(odds, out=odds)
+            sums = np.matmul(odds, one, out=total[here])
+            if slopes is not None:
+                shares = states[here] / sums[:, None]
+                if at > begin:
+                    slopes[members] += odds.T @ shares
+                else:
+                    np.matmul(odds.T, shares, out=slopes[members])
+                np.matmul(odds, own, out=back[here])
+    if limit is None and not np.isfinite(total).all():
+        return softmax(states, weights, slopes, cuts, starts, 80 * LOG2_E)
+    if slopes is not None:
+        back /= total[:, None]
     return np.log(total), back
 
 
+def sums_of_runs(rows: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Sums of the runs of ``rows`` that start at ``first``; most runs are single rows, which are only copied."""
+    found, sizes = rows.take(first, axis=0), np.diff(first, append=len(rows))
+    several = sizes > 1
+    if several.any():
+        ends = np.cumsum(sizes[several])
+        found[several] = np.add.reduceat(rows[np.repeat(several, sizes)], ends - sizes[several])
+    return found
+
+
 def predict(w: Weights, words: np.ndarray, states: np.ndarray, slopes: Weights | None = None) -> tuple[np.ndarray, np.ndarray | None]:
     """Log probability of each word given the state before it; with ``slopes``, sets gradients and returns that of the states.
 
@@ -144,41 +169,50 @@ def predict(w: Weights, words: np.ndarray, states: np.ndarray, slopes: Weights |
     """
     size = len(w["word_out"])
     starts = np.append(class_starts(size), size)
-    cuts = np.searchsorted(words, starts)
+    cuts = np.searchsorted(words, starts.astype(words.dtype))
     sizes = np.diff(cuts, append=len(words))
     known = cuts[-1]  # the words from here on are outside the vocabulary
     own = np.repeat(w["class_out"], sizes, axis=0)
     own[:known] += w["word_out"].take(words[:known], axis=0)
     found = np.einsum("ij,ij->i", states, own)
-    logs, back = softmax(states, w["class_out"], None if slopes is None else slopes["class_out"])
+    by_class, by_word = (None, None) if slopes is None else (slopes["class_out"], slopes["word_out"])
+    logs, back = softmax(states, w["class_out"], by_class)
     found -= logs
-    for c in np.flatnonzero(sizes[:-1]):
-        here, members = slice(cuts[c], cuts[c + 1]), slice(starts[c], starts[c + 1])
-        logs, more = softmax(states[here], w["word_out"][members], None if slopes is None else slopes["word_out"][members])
-        found[here] -= logs
-        if slopes is not None:
-            back[here] += more
+    logs, more = softmax(states[:known], w["word_out"], by_word, cuts, starts)
+    found[:known] -= logs
     if slopes is not None:
+        back[:known] += more
         back -= own
         filled = np.flatnonzero(sizes)
-        slopes["class_out"][filled] -= np.add.reduceat(states, cuts[filled])
+        by_class[filled] -= np.add.reduceat(states, cuts[filled])
         if known:
             first = np.flatnonzero(np.diff(words[:known].astype(np.int64), prepend=-1))
-            slopes["word_out"][words[first]] -= np.add.reduceat(states[:known], first)
+            by_word[words[first]] -= sums_of_runs(states[:known], first)
     return found, back
 
 
+def visited(w: Weights, words: np.ndarray, lengths: np.ndarray, end: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions in ``words`` and the states before them, about ``SCORED`` at a time, since some windows are short."""
+    held, size, state = [], 0, np.zeros((LANES, HIDDEN), np.float32)
+    for at, lanes in windows(words, lengths):
+        states, state = run(w, words[at], state[:lanes], end)
+        held.append((at.ravel(), states.reshape(-1, HIDDEN + 1)))
+        size += at.size
+        if size >= SCORED:
+            yield tuple(map(np.concatenate, zip(*held, strict=True)))
+            held, size = [], 0
+    if held:
+        yield tuple(map(np.concatenate, zip(*held, strict=True)))
+
+
 @np.errstate(over="ignore")
 def score(w: Weights, words: np.ndarray, lengths: np.ndarray, end: int) -> np.ndarray:
     """Natural log probability of each document; ``words`` are all documents' words, each document closed by ``end``."""
     found, words = np.zeros(len(words)), compact(words, w)
-    state = np.zeros((LANES, HIDDEN), np.float32)
-    for at, lanes in windows(words, lengths):
-        states, state, _ = run(w, words[at], state[:lanes], end)
-        at = at.ravel()
+    for at, states in visited(w, words, lengths, end):
         order = np.argsort(words[at], kind="stable")
         at = at[order]
-        found[at] = predict(w, words[at], states.reshape(-1, HIDDEN + 1).take(order, axis=0))[0]
+        found[at] = predict(w, words[at], states.take(order, axis=0))[0]
     return np.add.reduceat(found, np.cumsum(lengths) - lengths) if len(lengths) else np.zeros(0)
 
 
@@ -193,36 +227,35 @@ def gradients(w: Weights, words: np.ndarray, state: np.ndarray, end: int) -> tup
     Those of ``word_in`` are for the window's distinct words alone, in order.
     """
     slopes = {"class_out": np.empty_like(w["class_out"]), "word_out": np.zeros_like(w["word_out"])}
-    states, after, kept = run(w, words, state, end)
+    kept = []
+    states, after = run(w, words, state, end, kept)
     order = np.argsort(words, axis=None, kind="stable")
     ordered = words.ravel()[order]
     logs, sorted_back = predict(w, ordered, states.reshape(-1, HIDDEN + 1).take(order, axis=0), slopes)
     back = np.empty((*words.shape, HIDDEN), sorted_back.dtype)
     back.reshape(-1, HIDDEN)[order] = sorted_back[:, :HIDDEN]
-    later, backward = np.zeros_like(back[0]), by_gate(w["state"]).swapaxes(1, 2)
-    inputs = np.empty((len(words), 3, *back.shape[1:]), back.dtype)
-    through = np.empty_like(inputs)
+    # by gate: what goes back through the new state's own past, then keep, reset and new as the words meet them
+    sent = np.empty((4, *back.shape), back.dtype)
+    later, backward = np.zeros_like(back[0]), by_gate(w["state"])[[2, 0, 1]].swapaxes(1, 2)
     for t in range(len(words) - 1, -1, -1):
-        keep, reset, new, past, going = kept[t]
+        keep, reset, new, past, apart, going = kept[t]
         later *= going
-        to_keep, to_reset, to_new = inputs[t]
+        through_new, to_keep, to_reset, to_new = sent[:, t]
         held = later * keep
         np.subtract(later, held, out=to_new)
-        np.subtract(states[t, :, :HIDDEN], new, out=to_keep)
-        to_keep *= held
+        np.multiply(apart, held, out=to_keep)
         to_keep *= 1 - keep
         to_new *= 1 - new * new
-        np.multiply(to_new, reset, out=through[t, 2])
-        np.multiply(through[t, 2], past, out=to_reset)
+        np.multiply(to_new, reset, out=through_new)
+        np.multiply(through_new, past, out=to_reset)
         to_reset *= 1 - reset
-        through[t, :2] = inputs[t, :2]
-        later = np.matmul(through[t], backward).sum(axis=0)
+        later = np.matmul(sent[:3, t], backward).sum(axis=0)
         later += held
         later += back[t]
-    flat = np.moveaxis(through, 1, 2).reshape(-1, 3 * HIDDEN)
-    slopes["state"] = states.reshape(-1, HIDDEN + 1)[:, :HIDDEN].T @ flat
+    sent = sent.reshape(4, -1, HIDDEN)
+    slopes["state"] = np.hstack([states.reshape(-1, HIDDEN + 1)[:, :HIDDEN].T @ sent[gate] for gate in (1, 2, 0)])
     first = np.flatnonzero(np.diff(ordered.astype(np.int64), prepend=-1))
-    slopes["word_in"] = np.add.reduceat(np.moveaxis(inputs, 1, 2).reshape(-1, 3 * HIDDEN).take(order, axis=0), first)
+    slopes["word_in"] = np.hstack([sums_of_runs(gate.take(order, axis=0), first) for gate in sent[1:]])
     return -float(logs.sum()), after, slopes
 
 
@@ -247,7 +280,7 @@ def adam(weights: np.ndarray, slopes: np.ndarray, mean: np.ndarray, square: np.n
         w -= slope
 
 
-@np.errstate(over="ignore")
+@np.errstate(over="ignore", invalid="ignore")
 def learn(w: Weights, words: np.ndarray, lengths: np.ndarray, end: int, rate: float) -> Weights:
     """Weights after one pass of Adam over the documents; a word's input weights move only in windows that hold it."""
     w, words = {k: v.copy() for k, v in w.items()}, compact(words, w)

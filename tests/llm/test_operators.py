@@ -313,6 +313,34 @@ def test_softmax_block_by_block_equals_the_whole(size):
     assert np.allclose(slopes, shares.T @ states) and np.allclose(back, shares @ weights)
 
 
+def test_softmax_by_groups_with_odds_beyond_single_precision():
+    draw = np.random.default_rng(3)
+    states, weights = draw.normal(0, 1, (50, 17)).astype(np.float32), draw.normal(size=(40, 17)).astype(np.float32)
+    states[30] = weights[25] * 5.5  # e to the power of about 90 overflows
+    cuts, starts, slopes = np.array([0, 20, 20, 50]), np.array([0, 10, 15, 40]), np.zeros_like(weights)
+    with np.errstate(over="ignore", invalid="ignore"):
+        logs, back = recurrent.softmax(states, weights, slopes, cuts, starts)
+    assert np.isfinite(logs).all() and np.isfinite(back).all() and np.isfinite(slopes).all()
+    assert not slopes[10:15].any()  # no state meets these
+    for rows, members in ((slice(0, 20), slice(0, 10)), (slice(20, 50), slice(15, 40))):
+        odds = np.exp(np.minimum(states[rows].astype(float) @ weights[members].T.astype(float), 80))
+        total = odds.sum(axis=1, keepdims=True)
+        assert np.allclose(logs[rows], np.log(total).ravel(), atol=1e-4)
+        assert np.allclose(slopes[members], (odds / total).T @ states[rows], atol=1e-3)
+        assert np.allclose(back[rows], odds / total @ weights[members], atol=1e-3)
+
+
+def test_documents_of_many_lengths_are_rated_together(monkeypatch):
+    calls, predict = [], recurrent.predict
+    monkeypatch.setattr(recurrent, "predict", lambda w, words, *rest: calls.append(len(words)) or predict(w, words, *rest))
+    lengths = np.arange(1, 200)
+    words = np.random.default_rng(4).integers(1, 65, lengths.sum())
+    words[np.cumsum(lengths) - 1] = 0
+    found = recurrent.score(recurrent.initial(np.arange(64), 9), words, lengths, 0)
+    assert calls == [len(words)]  # although the lanes of words end one after another
+    assert len(found) == len(lengths) and (found < 0).all()
+
+
 def test_lm_counts(docs):
     rows = lm_scores.score_documents(docs, docs.filter("doc_id % 2 = 0")).collect()
     tokens = {r.doc_id: [*re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), r.text or "")), None] for r in docs.collect()}
